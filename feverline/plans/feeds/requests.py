@@ -1,0 +1,62 @@
+"""The standing requests against the stored feeds."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feverline.functions.selectors import EVERY, Span
+from feverline.operators import feeds
+from feverline.operators.feeds import FeedRequest
+from feverline.operators.records import union_chunks
+from feverline.plans.inputs import Inputs
+from feverline.sources.responses import VIEW_FEED
+
+REQUESTED_WEEKS = [201453, Span(201510, 201530), Span(201620, 201525)]
+
+
+def feed_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the unrevised feeds for chosen weeks and signals, in all locations."""
+    scope = {"locations": EVERY, "epiweeks": REQUESTED_WEEKS}
+    return feeds.answer_requests(
+        Inputs(spark, data_dir).table("feed_records").drop("issue"),
+        FeedRequest(["gft", "cdc", "stateili", "nidss_dengue", "nowcast"], **scope),
+        FeedRequest("ght", query="velkar fever", **scope),
+        FeedRequest(["signals", "sensors"], names=["lookup", "pharmacy"], **scope),
+        FeedRequest("forecast", system="sys_a", epiweek=201601),
+    )
+
+
+def feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of every location feed's series and week, and how many were stored."""
+    records = Inputs(spark, data_dir).table("feed_records")
+    current = feeds.current_values(records, F.count("*").alias("n_versions"))
+    return current.select(*records.columns, "n_versions")
+
+
+def views_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of watched articles: by day for midnight and office hours, by week for evenings."""
+    inputs = Inputs(spark, data_dir)
+    hourly, watched = inputs.hourly_articles(), inputs.watchlist()
+    requests = (
+        {"dates": Span(20110101, 20140104), "hours": [0, Span(8, 17)]},
+        {"epiweeks": Span(200801, 201352), "hours": Span(18, 23)},
+    )
+    answers = (feeds.feed_at_grain(hourly, VIEW_FEED, articles=watched, **one) for one in requests)
+    return union_chunks(*answers)
+
+
+def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is stored of each feed: rows, null values, keys, weeks and the newest issue."""
+    inputs = Inputs(spark, data_dir)
+    views = inputs.table("weekly_views").select(
+        F.lit(VIEW_FEED).alias("feed"),
+        F.col("article").alias("location_code"),
+        "epiweek",
+        F.col("view_count").cast("double").alias("feed_value"),
+    )
+    tables = {
+        "weekly_views": views,
+        "ili_records": inputs.ili_as_feed(),
+        "feed_records": inputs.table("feed_records"),
+    }
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    return feeds.feed_meta(union_chunks(*named), ["table_name", "feed"])
