@@ -62,12 +62,12 @@ def rolling_predictions(
     """Add ``predicted`` from a line refitted to the ``weeks`` calendar weeks before each pair.
 
     Pairs with fewer than ``min_pairs`` in that window are dropped. A window's sums are differences
-    of running sums, so its length costs nothing. ``count`` must hold integers: they are summed as
-    decimals, which keeps the differences exact after a spike has left the window.
+    of running sums, so its length costs nothing. ``count`` must hold integers: all large terms are
+    summed as whole numbers, which keeps the differences exact after a spike has left the window.
     """
     in_order = Window.partitionBy(*by).orderBy("week_no")
     weekly = pairs.dropna(subset=[count, y]).withColumn("week_no", week_number())
-    weekly = weekly.withColumn("dx", F.col(count) - F.first(count).over(in_order))
+    weekly = weekly.withColumn("dx", F.col(count) - F.min(count).over(Window.partitionBy(*by)))
 
     def windowed(value: Column) -> Column:
         before, dropped = (
@@ -77,9 +77,16 @@ def rolling_predictions(
         return before - F.coalesce(dropped, F.lit(0))
 
     dx, exact = F.col("dx"), F.col("dx").cast("decimal(19, 0)")
-    terms = {"n": F.lit(1), "sx": dx, "sxx": exact * exact, "sy": F.col(y), "sxy": dx * F.col(y)}
-    sums = weekly.withColumns({name: windowed(term) for name, term in terms.items()})
-    n, sx, sxx, sy, sxy = map(F.col, terms)
+    product = dx * F.col(y)
+    sums = weekly.select(
+        "*",
+        windowed(F.lit(1)).alias("n"),
+        windowed(dx).alias("sx"),
+        windowed(exact * exact).alias("sxx"),
+        windowed(F.col(y)).alias("sy"),
+        (windowed(F.floor(product)) + windowed(product - F.floor(product))).alias("sxy"),
+    )
+    n, sx, sxx, sy, sxy = map(F.col, ("n", "sx", "sxx", "sy", "sxy"))
     spread = (sxx * n - sx.cast("decimal(19, 0)") * sx).cast("double")
     slope = F.coalesce(F.try_divide(sxy * n - sy * sx, spread), F.lit(0.0))
     predicted = (sy + slope * (dx * n - sx)) / n

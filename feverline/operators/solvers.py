@@ -29,14 +29,17 @@ def least_squares(features: np.ndarray, target: np.ndarray) -> tuple[float, np.n
     """
     columns = centred(features)
     lengths = np.linalg.norm(columns, axis=0)
-    left, strengths, right = np.linalg.svd(
-        columns / np.where(lengths > 0, lengths, 1), full_matrices=False
-    )
-    real = strengths > RANK_TOLERANCE
-    fitted = left[:, real].T @ centred(target) / strengths[real]
-    basis, triangle = np.linalg.qr((right[real] * lengths).T)
-    slopes = basis @ np.linalg.solve(triangle.T, fitted)
-    return _with_intercept(features, target, slopes)
+    lengths[lengths == 0] = 1
+    wide = columns.shape[0] < columns.shape[1]
+    left, strengths, right = np.linalg.svd(columns / lengths, full_matrices=wide)
+    rank = int((strengths > RANK_TOLERANCE).sum())
+    slopes = right[:rank].T @ (left[:, :rank].T @ centred(target) / strengths[:rank]) / lengths
+    # Moving along these directions leaves the fit as it is. Noise in them would grow when the
+    # units are restored, so columns that take no part are cleared first.
+    free = right[rank:].T
+    free = free * (np.linalg.norm(free, axis=1, keepdims=True) > RANK_TOLERANCE)
+    free = np.linalg.qr(free / lengths[:, np.newaxis]).Q
+    return _with_intercept(features, target, slopes - free @ (free.T @ slopes))
 
 
 def lasso(features: np.ndarray, target: np.ndarray, alpha: float) -> tuple[float, np.ndarray]:
