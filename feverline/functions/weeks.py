@@ -32,6 +32,15 @@ def day_stamp(day: ColumnOrName) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def stamp_day(stamp: ColumnOrName) -> Column:
+    """The date that an eight-digit number ``YYYYMMDD`` stands for, or null if there is none."""
+    stamp = as_column(stamp)
+    year, month, day = (stamp / 10_000).cast("int"), (stamp / 100).cast("int") % 100, stamp % 100
+    first = F.when((year >= 1000) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    found = F.date_add(first, day - 1)
+    return F.when(F.dayofmonth(found) == day, found)
+
+
 def week_ending(day: ColumnOrName, weekday: str) -> Column:
     """The first ``weekday`` (such as ``"Sat"``) on or after a date or zoneless timestamp."""
     return F.next_day(F.date_sub(as_column(day).cast("date"), 1), weekday)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.weeks import date_sequence
-from feverline.operators.panels import complete_grid, distinct_periods
+from feverline.operators.panels import complete_grid
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+SALT_SLICES = 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -22,19 +23,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Attach an aggregate with one row per key to rows in which a key may be hot.
+def with_group_size(rows: DataFrame, key: str, spread_by: str, size: str) -> DataFrame:
+    """Add the number of rows that share each row's ``key``, however large a group is.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle, which an aggregate on the same keys does not. Joining on a struct of the keys gives
-    the aggregate that shuffle, and matches null keys as well.
+    A group is salted into slices by the column ``spread_by``. Only the slices' counts meet in one
+    task, and the rows are joined to their own slice.
     """
-    key = F.struct(*keys).alias("join_key")
-    added = [name for name in summary.columns if name not in keys]
-    joined = rows.select("*", key).join(summary.select(key, *added), "join_key", how)
-    return joined.select(*rows.columns, *added)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALT_SLICES)))
+    whole = F.sum("count").over(Window.partitionBy(key)).alias(size)
+    sizes = salted.groupBy(key, "salt").count().select(key, "salt", whole)
+    return salted.join(sizes, [key, "salt"]).select(*rows.columns, size)
 
 
 def align_with_target(panel: DataFrame, target: DataFrame, how: str = "left") -> DataFrame:
@@ -50,7 +48,7 @@ def align_with_target(panel: DataFrame, target: DataFrame, how: str = "left") ->
 
 def on_target_weeks(panel: DataFrame, by: Sequence[str], target: DataFrame) -> DataFrame:
     """Give every series exactly the target's weeks, with the target attached."""
-    grid = complete_grid(panel, by, "epiweek", distinct_periods(target))
+    grid = complete_grid(panel, by, "epiweek", target.agg(F.collect_set("epiweek")).scalar())
     return align_with_target(grid, target, "inner")
 
 

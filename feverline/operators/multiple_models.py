@@ -6,18 +6,15 @@ names the columns that identify a model, such as a region or a forecast horizon.
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feverline.functions.selectors import Span
 from feverline.functions.statistics import Errors
 from feverline.operators import solvers
 from feverline.operators.correlation import correlate_series, top_correlated, well_defined
-from feverline.operators.joins import broadcast_if_small
 from feverline.operators.records import split_by_time
-from feverline.storage.scratch import pin
 
 
 def choose_articles(
@@ -36,7 +33,6 @@ def design_matrix(panel: DataFrame, x: str, choices: DataFrame) -> DataFrame:
     Columns that ``choices`` shares with the panel are matched; the others are carried along.
     """
     slots = choices.select("*", F.posexplode("articles").alias("slot", "article"))
-    slots = broadcast_if_small(pin(slots))
     shared = [name for name in choices.columns if name in panel.columns]
     cells = panel.select(*shared, "article", "epiweek", x).join(slots, [*shared, "article"])
     in_order = F.sort_array(F.collect_list(F.struct("slot", F.col(x).cast("double").alias("x"))))
@@ -50,39 +46,32 @@ def fit_multiple(design: DataFrame, by: Sequence[str], train: Span, y: str = "il
     Slopes that are not unique are the smallest in norm. Models are solved in parallel, each from
     at most one row per week.
     """
-
-    @F.pandas_udf("array<double>")
-    def solve(features: pd.Series, target: pd.Series) -> list[float]:
-        intercept, slopes = solvers.least_squares(np.stack(features), target.to_numpy(float))
-        return [intercept, *slopes]
-
     weeks = design.where(train.holds()).dropna(subset=["features", y])
-    solution = F.col("solution")
-    return (
-        weeks.groupBy(*by)
-        .agg(solve("features", y).alias("solution"))
-        .select(
-            *by,
-            solution[0].alias("intercept"),
-            F.slice(solution, 2, F.size(solution) - 1).alias("slopes"),
-        )
-    )
+    solved = weeks.groupBy(*by).agg(_least_squares(F.col(y)).alias("solution"))
+    return solved.select(*by, *_coefficients())
 
 
 def predict(models: DataFrame, design: DataFrame, by: Sequence[str]) -> DataFrame:
     """The design's rows that have a model, with its unclipped value as ``predicted``."""
-    terms = F.zip_with("slopes", "features", lambda slope, x: slope * x)
-    value = F.aggregate(terms, "intercept", lambda so_far, term: so_far + term)
     fitted = design.join(models.select(*by, "intercept", "slopes"), list(by))
-    return fitted.select(*design.columns, value.alias("predicted"))
+    return fitted.select(*design.columns, _prediction())
 
 
 def backtest(
     design: DataFrame, by: Sequence[str], train: Span, test: Span, y: str = "ili"
 ) -> DataFrame:
-    """Fit on ``train`` and predict the complete weeks of both ranges, labelled in ``split``."""
-    complete = pin(design.dropna(subset=["features", y]))
-    return split_by_time(predict(fit_multiple(complete, by, train, y), complete, by), train, test)
+    """``fit_multiple`` and ``predict`` in one shuffle, for the complete weeks of both ranges.
+
+    Each row gets its ``split`` and its model's ``intercept`` and ``slopes``.
+    """
+    weeks = split_by_time(design.dropna(subset=["features", y]), train, test)
+    solution = _least_squares(F.when(F.col("split") == "train", F.col(y)))
+    return (
+        weeks.withColumn("solution", solution.over(Window.partitionBy(*by)))
+        .where(F.isnotnull("solution"))
+        .select(*weeks.columns, *_coefficients())
+        .select("*", _prediction())
+    )
 
 
 def score(
@@ -105,7 +94,33 @@ def with_split_summary(predictions: DataFrame, by: Sequence[str], y: str = "ili"
     return predictions.select("*", *_split_scores(y, Window.partitionBy(*by)))
 
 
-def _split_scores(y: str, over) -> list[Column]:
+def _least_squares(target: Column) -> Column:
+    """An aggregate of the rows with a target: the intercept and then the slopes, or null."""
+
+    @F.arrow_udf("array<double>")
+    def solve(features: pa.Array, values: pa.Array) -> list[float] | None:
+        known = values.drop_null().to_numpy()
+        if not len(known):
+            return None
+        matrix = features.filter(values.is_valid()).flatten().to_numpy().reshape(len(known), -1)
+        intercept, slopes = solvers.least_squares(matrix, known)
+        return [intercept, *slopes]
+
+    return solve("features", target.cast("double"))
+
+
+def _coefficients() -> list[Column]:
+    solution = F.col("solution")
+    slopes = F.slice(solution, 2, F.size(solution) - 1)
+    return [solution[0].alias("intercept"), slopes.alias("slopes")]
+
+
+def _prediction() -> Column:
+    terms = F.zip_with("slopes", "features", lambda slope, x: slope * x)
+    return F.aggregate(terms, "intercept", lambda so_far, term: so_far + term).alias("predicted")
+
+
+def _split_scores(y: str, over: WindowSpec | None) -> list[Column]:
     train, test = (
         Errors.of("predicted", y, F.col("split") == split, over) for split in ("train", "test")
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column, literal_array
-from feverline.operators.joins import join_summary
 from feverline.storage.scratch import pin
 
 RANKING_DECIMALS = 9
@@ -65,12 +64,19 @@ def number_rows(
     sizes = dict(ranges.groupBy("range_no").count().collect())
     starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
     position = F.get(literal_array(starts, "bigint"), F.col("range_no")) + F.col("within")
-    numbered = ranges.select(*rows.columns, position.alias(number))
+    numbered = ranges.withColumn(number, position)
     if not by:
-        return numbered
-    offsets = numbered.groupBy(*by).agg((F.min(number) - 1).alias("before"))
-    restarted = (F.col(number) - F.col("before")).alias(number)
-    return join_summary(numbered, offsets, by).select(*rows.columns, restarted)
+        return numbered.select(*rows.columns, number)
+    # Joining on the range as well keeps a large group spread out; a struct matches null keys too.
+    piece = ["group", "range_no"]
+    numbered = numbered.withColumn("group", F.struct(*by))
+    offsets = (
+        numbered.groupBy(*piece)
+        .agg(F.min(number).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy("group")))
+    )
+    restarted = (F.col(number) - F.col("first") + 1).alias(number)
+    return numbered.join(offsets, piece).select(*rows.columns, restarted)
 
 
 def time_ordered(

@@ -7,43 +7,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.selectors import EVERY, Selector
-from feverline.functions.weeks import week_number
+from feverline.functions.weeks import date_sequence, week_number
 from feverline.operators.records import latest, select_series
 
 
-def distinct_periods(rows: DataFrame, period: str = "epiweek") -> Column:
-    """The weeks or days that occur in ``rows``, as an array for use in any other frame."""
-    return rows.agg(F.collect_set(period)).scalar()
-
-
 def complete_grid(
     panel: DataFrame,
     by: Sequence[str],
     period: str,
-    periods: Column | Callable[[Column], Column],
+    periods: Column | Callable[[Column], Column] = lambda seen: seen,
     fill: Mapping[str, Any] | None = None,
+    per_series: bool = False,
 ) -> DataFrame:
     """Give every series a row for each of ``periods``; ``fill`` replaces absent and null values.
 
-    ``periods`` is an array, or a function of the array of the series' own periods. A row whose
-    period is null only announces its series. The sparse rows are shuffled once and the dense ones
-    made in place, still partitioned by series, so later per-series steps need no shuffle.
+    ``periods`` is an array, or a function of the array of periods seen in the whole panel or, with
+    ``per_series``, in the series itself. A row whose period is null only announces its series.
+
+    The sparse rows are shuffled once and the dense ones made in place, still partitioned by
+    series, so later per-series steps need no shuffle.
     """
     values = [field for field in panel.schema if field.name not in (*by, period)]
     cell = F.when(F.col(period).isNotNull(), F.struct(period, *(field.name for field in values)))
     series = panel.groupBy(*by).agg(F.collect_list(cell).alias("cells"))
-    seen = F.col("cells")[period]
-    series = series.withColumn("wanted", periods if isinstance(periods, Column) else periods(seen))
+    own = F.col("cells")[period]
+    if isinstance(periods, Column):
+        wanted = periods
+    elif per_series or not by:
+        wanted = periods(own)
+    else:
+        # Taken from the packed series, this reads their shuffle again instead of the input.
+        seen = series.select(F.explode(own).alias(period)).agg(F.collect_set(period))
+        series = series.withColumn("seen", seen.scalar())
+        wanted = periods(F.col("seen"))
 
     def empty_cell(absent: Column) -> Column:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in values)
         return F.struct(absent.alias(period), *nulls)
 
-    gaps = F.transform(F.array_except("wanted", seen), empty_cell)
-    grid = series.select(*by, F.inline(F.concat("cells", gaps)))
+    gaps = F.transform(F.array_except("wanted", own), empty_cell)
+    grid = series.withColumn("wanted", wanted).select(*by, F.inline(F.concat("cells", gaps)))
     return grid.fillna(dict(fill)) if fill else grid
 
 
+def dates_between(step_days: int = 1) -> Callable[[Column], Column]:
+    """For ``complete_grid``: all dates from the first seen to the last, some days apart."""
+    return lambda seen: date_sequence(F.array_min(seen), F.array_max(seen), step_days)
+
+
 def build_panel(
     records: DataFrame,
     value: str,
@@ -57,7 +68,7 @@ def build_panel(
     """
     current = latest(records, [key, "epiweek"], order).select(key, "epiweek", value)
     cells = select_series(current, names, key)
-    return complete_grid(cells, [key], "epiweek", distinct_periods(cells))
+    return complete_grid(cells, [key], "epiweek")
 
 
 def with_series_stats(panel: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

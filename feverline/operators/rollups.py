@@ -9,15 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.selectors import EVERY, Span
-from feverline.functions.weeks import (
-    date_sequence,
-    epi_year,
-    epiweek_sequence,
-    to_epiweek,
-    week_ending,
-)
-from feverline.operators.panels import complete_grid
+from feverline.functions.columns import computed_once
+from feverline.functions.selectors import Span
+from feverline.functions.weeks import epi_year, epiweek_sequence, to_epiweek, week_ending
+from feverline.operators.panels import complete_grid, dates_between
 
 
 def total(column: str | Column) -> Column:
@@ -46,31 +41,26 @@ def daily_sums(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``n_hours`` counts the hours with a value, which tells a true 0 from a gap.
     """
-    day = F.col("hour_ts").cast("date")
-    time = F.when(F.col("view_count").isNotNull(), F.col("hour_ts"))
+    timed = computed_once(hourly, view_date=F.col("hour_ts").cast("date"), hour=F.hour("hour_ts"))
+    whole_hour = F.timestamp_add("HOUR", "hour", F.col("view_date").cast("timestamp_ntz"))
+    timed = computed_once(timed, on_the_hour=F.col("hour_ts") == whole_hour)
     # Whole hours fold into a bit mask before the shuffle; only other times need a distinct count.
-    on_the_hour = time == F.timestamp_add("HOUR", F.hour(time), day.cast("timestamp_ntz"))
-    mask = F.bit_or(F.when(on_the_hour, F.pow(F.lit(2), F.hour(time)).cast("int")).otherwise(0))
-    n_hours = F.bit_count(mask) + F.count_distinct(F.when(~on_the_hour, time))
-    sums = hourly.groupBy(*by, day.alias("view_date")).agg(
-        F.sum("view_count").alias("view_count"), n_hours.alias("n_hours")
+    mask = F.expr("bit_or(IF(on_the_hour AND view_count IS NOT NULL, shiftleft(1, hour), 0))")
+    others = F.expr("count(DISTINCT IF(NOT on_the_hour AND view_count IS NOT NULL, hour_ts, NULL))")
+    sums = timed.groupBy(*by, "view_date").agg(
+        F.sum("view_count").alias("view_count"), (F.bit_count(mask) + others).alias("n_hours")
     )
-    days = hourly.agg(date_sequence(F.min(day), F.max(day))).scalar()
-    return complete_grid(sums, by, "view_date", days, {"view_count": 0, "n_hours": 0})
+    return complete_grid(sums, by, "view_date", dates_between(), {"view_count": 0, "n_hours": 0})
 
 
-def weekly_sums(hourly: DataFrame, by: Sequence[str], week_ends: Span = EVERY) -> DataFrame:
+def weekly_sums(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every series' ``view_count`` in every Sunday-to-Saturday week, labelled by ``week_end``.
 
-    The weeks run from the first to the last in the data, as far as they end within ``week_ends``.
+    The weeks run from the first to the last in the data.
     """
-    saturday = week_ending("hour_ts", "Sat")
-    first, last = (week_ending(extreme("hour_ts"), "Sat") for extreme in (F.min, F.max))
-    weeks = hourly.agg(F.filter(date_sequence(first, last, 7), lambda end: week_ends.holds(end)))
-    sums = hourly.groupBy(*by, F.when(week_ends.holds(saturday), saturday).alias("week_end")).agg(
-        F.sum("view_count").alias("view_count")
-    )
-    return complete_grid(sums, by, "week_end", weeks.scalar(), {"view_count": 0})
+    saturday = week_ending("hour_ts", "Sat").alias("week_end")
+    sums = hourly.groupBy(*by, saturday).agg(F.sum("view_count").alias("view_count"))
+    return complete_grid(sums, by, "week_end", dates_between(7), {"view_count": 0})
 
 
 def epiweek_sums(hourly: DataFrame, by: Sequence[str], weeks: Span | None = None) -> DataFrame:
@@ -94,18 +84,14 @@ def yearly_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def years(seen: Column) -> Column:
         return F.sequence(F.array_min(seen), F.array_max(seen))
 
-    return complete_grid(counts, by, "year", years, {"year_total": 0})
+    return complete_grid(counts, by, "year", years, {"year_total": 0}, per_series=True)
 
 
 def weekly_counts(events: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Events in every Monday-to-Sunday week of a series' span, labelled by ``week_end``."""
     sunday = week_ending("day", "Sun").alias("week_end")
     counts = events.groupBy(*by, sunday).agg(F.count("*").alias(count))
-
-    def sundays(seen: Column) -> Column:
-        return date_sequence(F.array_min(seen), F.array_max(seen), 7)
-
-    return complete_grid(counts, by, "week_end", sundays, {count: 0})
+    return complete_grid(counts, by, "week_end", dates_between(7), {count: 0}, per_series=True)
 
 
 def epiweek_counts(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feverline.functions.columns import computed_once
 from feverline.functions.selectors import EVERY, Span
 from feverline.operators.panels import with_series_stats
 
@@ -52,5 +53,6 @@ def share_of_project(panel: DataFrame, totals: DataFrame) -> DataFrame:
 
 def relative_to_total(panel: DataFrame, total: str = PROJECT_TOTAL) -> DataFrame:
     """``share_of_project`` for a panel that holds the total as one of its articles, now dropped."""
-    is_total = F.col("article") == total
-    return share_of_project(panel.where(~is_total), panel.where(is_total))
+    # Neither filter reaches the scan, so a panel that comes from a shuffle is computed only once.
+    marked = computed_once(panel, is_total=F.col("article") == total)
+    return share_of_project(marked.where("NOT is_total").drop("is_total"), marked.where("is_total"))

@@ -62,16 +62,16 @@ class SignalMatrix:
     def best(
         self, merit: Callable[[np.ndarray], np.ndarray], count: int
     ) -> list[tuple[str, np.ndarray, float]]:
-        """Name, column and merit of the ``count`` best series, judged by their training weeks."""
+        """Name, column and merit of the ``count`` best series, rated on their training weeks."""
         training = self.training
 
         @F.arrow_udf("double")
-        def judge(values: pa.Array) -> pa.Array:
+        def rate(values: pa.Array) -> pa.Array:
             matrix = values.flatten().to_numpy().reshape(-1, len(training))
             return pa.array(merit(matrix.T[training]), pa.float64())
 
-        judged = self._columns.withColumn("merit", judge("x"))
-        leaders = judged.orderBy(*best_first("merit", "article")).limit(count).collect()
+        rated = self._columns.withColumn("merit", rate("x"))
+        leaders = rated.orderBy(*best_first("merit", "article")).limit(count).collect()
         return [(row.article, np.array(row.x), row.merit) for row in leaders]
 
     def stack(self, columns: dict[str, np.ndarray]) -> np.ndarray:

@@ -67,6 +67,18 @@ def comment_epiweek_shares(
     return epiweek_share_of_year(weeks.fillna({"n_comments": 0}), "n_comments", comments)
 
 
+def comment_whole_week_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments in each whole epiweek, Saturday's last hour included, and their year's share."""
+    comments = Inputs(spark, data_dir).comments()
+    counts = epiweek_counts(comments, "n_comments", weeks=weeks_of_years(STUDY_YEARS))
+    return epiweek_share_of_year(counts, "n_comments", comments)
+
+
+def forum_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forum's comments in every year of its life: the growth that shares correct for."""
+    return yearly_counts(Inputs(spark, data_dir).comments().where(F.isnotnull("forum")), ["forum"])
+
+
 def comment_ili_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment share and national illness from autumn 2014 through 2015, each scaled to 0-1."""
     target = slice_epiweeks(Inputs(spark, data_dir).national_ili(), OVERLAY_WEEKS)

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from feverline.functions.selectors import Span
 from feverline.operators.correlation import correlate_series
 from feverline.operators.feeds import current_values
-from feverline.operators.multiple_models import fit_multiple, predict, score, split_summary
-from feverline.operators.records import split_by_time
+from feverline.operators.multiple_models import backtest, score, split_summary
 from feverline.plans.inputs import Inputs
-from feverline.storage.scratch import pin
 
 LOCAL_ILI_FEED = "ilinet"
 ESTIMATE_FEEDS = ["nowcast", "stateili", "forecast"]
@@ -57,17 +55,15 @@ def sensor_fusion_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     weeks = (
         current_values(records)
+        .repartition("location_code")
         .groupBy(*LOCATION_WEEK)
         .agg(reading(is_target).alias("ili"), *(reading(name == one).alias(one) for one in SENSORS))
     )
-    design = pin(weeks.dropna().select(*LOCATION_WEEK, "ili", F.array(*SENSORS).alias("features")))
-    by = ["location_code"]
-    models = pin(fit_multiple(design, by, SENSOR_TRAIN_WEEKS))
-    predictions = split_by_time(predict(models, design, by), SENSOR_TRAIN_WEEKS, SENSOR_TEST_WEEKS)
-    slopes = (F.col("slopes")[slot].alias(f"{one}_slope") for slot, one in enumerate(SENSORS))
+    design = weeks.dropna().select(*LOCATION_WEEK, "ili", F.array(*SENSORS).alias("features"))
+    predictions = backtest(design, ["location_code"], SENSOR_TRAIN_WEEKS, SENSOR_TEST_WEEKS)
+    slopes = {f"{one}_slope": F.col("slopes")[slot] for slot, one in enumerate(SENSORS)}
     return (
-        split_summary(predictions, by)
+        split_summary(predictions.withColumns(slopes), ["location_code", "intercept", *slopes])
         .where((F.col("n_train") >= MIN_SENSOR_WEEKS) & (F.col("n_test") > 0))
-        .join(models, by)
-        .select(*by, "n_train", "n_test", "intercept", *slopes, "mse", "r2")
+        .select("location_code", "n_train", "n_test", "intercept", *slopes, "mse", "r2")
     )

@@ -1,18 +1,42 @@
-"""The standing requests against the stored feeds."""
+"""Requests against the stored feeds: any single one, and the standing ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.functions.selectors import EVERY, Span
+from feverline.functions.selectors import EVERY, Selector, Span
+from feverline.functions.weeks import utc_time
 from feverline.operators import feeds
 from feverline.operators.feeds import FeedRequest
 from feverline.operators.records import union_chunks
 from feverline.plans.inputs import Inputs
-from feverline.sources.responses import VIEW_FEED
+from feverline.sources.responses import ILI_FEED, VIEW_FEED
 
+POST_FEED = "twitter"
 REQUESTED_WEEKS = [201453, Span(201510, 201530), Span(201620, 201525)]
 
 
+def query_feed(spark: SparkSession, data_dir: str, feed: str, **selectors: Selector) -> DataFrame:
+    """Answer one request for any feed from the table that holds it.
+
+    Views and posts are summed at the requested grain, a forum being the location of a post. Other
+    feeds give each week's current value, or the versions that ``issues`` or ``lag`` select.
+    """
+    inputs = Inputs(spark, data_dir)
+    if feed == VIEW_FEED:
+        return feeds.feed_at_grain(inputs.hourly_articles(), feed, **selectors)
+    if feed == POST_FEED:
+        posts = inputs.comments().select(
+            F.col("forum").alias("location_code"),
+            utc_time("created_at").alias("hour_ts"),
+            F.lit(1).alias("n_comments"),
+        )
+        return feeds.feed_at_grain(posts.dropna(), feed, "n_comments", **selectors)
+    records = inputs.ili_as_feed() if feed == ILI_FEED else inputs.table("feed_records")
+    if selectors.get("issues") is not None:
+        return feeds.feed_by_issue(records, feed, **selectors)
+    return feeds.feed_latest(records, feed, **selectors)
+
+
 def feed_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the unrevised feeds for chosen weeks and signals, in all locations."""
     scope = {"locations": EVERY, "epiweeks": REQUESTED_WEEKS}
@@ -44,6 +68,15 @@ def views_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_chunks(*answers)
 
 
+def comments_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forum's comments by day and by epiweek, as the social-media feed serves them."""
+    answers = (
+        query_feed(spark, data_dir, POST_FEED, locations=EVERY, **{grain: EVERY})
+        for grain in feeds.GRAIN_SELECTORS
+    )
+    return union_chunks(*answers).withColumnRenamed("location_code", "forum")
+
+
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored of each feed: rows, null values, keys, weeks and the newest issue."""
     inputs = Inputs(spark, data_dir)

@@ -20,7 +20,7 @@ from feverline.sources.responses import (
     response_records,
 )
 from feverline.storage.scratch import new_folder, pin
-from feverline.storage.tables import StoredTable, WeeklyTable
+from feverline.storage.tables import WeeklyTable, write_snapshot
 
 VIEW_KEY = ["article", "epiweek"]
 ILI_KEY = ["region_code", "epiweek"]
@@ -84,8 +84,12 @@ def _complete_records(
     responses = read_responses(spark, path).where(F.col("feed") == feed)
     records = pin(response_records(responses))
     lacking = any_of(F.isnull(name) for name in needed)
-    StoredTable(spark, f"{target}/{feed}_failed_responses").write(feed_failures(responses))
-    StoredTable(spark, f"{target}/{feed}_incomplete_records").write(records.where(lacking))
+    write_snapshot(
+        spark,
+        f"{target}/set_aside/{feed}",
+        failed_responses=feed_failures(responses),
+        incomplete_records=records.where(lacking),
+    )
     return records.where(~lacking)
 
 

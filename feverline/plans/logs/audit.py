@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.operators.joins import join_summary
+from feverline.operators.joins import with_group_size
+from feverline.operators.panels import complete_grid, dates_between
 from feverline.plans.inputs import Inputs
+from feverline.plans.logs.totals import ON_TIME_HOURS
 from feverline.sources.pagecounts import (
     MALFORMED,
+    arrived_within,
     article_requests,
     classify_lines,
     read_pagecounts,
+    with_log_date,
 )
 from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import StoredTable
@@ -33,16 +37,29 @@ def pagecount_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_pagecounts(spark, logs, new_folder(spark, "malformed-log-lines"))
 
 
-def title_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw spelling in the logs with the title it is counted under and that title's variety.
+def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day of the logs' span, how many files came and how many came late.
 
-    One title can have any number of spellings, so they are counted by an aggregate and a join
-    that can split it, not by a window.
+    Days without files were never delivered, and days with late ones are due for a backfill.
     """
+    arrivals = Inputs(spark, data_dir).log_lines().groupBy("file_path")
+    files = with_log_date(arrivals.agg(F.max("arrived_at").alias("arrived_at")))
+    days = (
+        files.where(F.isnotnull("log_date"))
+        .groupBy("log_date")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(~arrived_within(ON_TIME_HOURS)).alias("n_late_files"),
+        )
+    )
+    return complete_grid(days, [], "log_date", dates_between(), {"n_files": 0, "n_late_files": 0})
+
+
+def title_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw spelling in the logs, the title it is counted under, and how many share that."""
     spellings = pin(
         article_requests(Inputs(spark, data_dir).log_lines())
         .groupBy("raw_title", "decoded_title", "title")
         .agg(F.count("*").alias("n_lines"), F.sum("views").alias("view_count"))
     )
-    variety = spellings.groupBy("title").agg(F.count("*").alias("n_spellings"))
-    return join_summary(spellings, variety, ["title"])
+    return with_group_size(spellings, "title", spread_by="raw_title", size="n_spellings")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feverline.functions.statistics import Moments
 from feverline.functions.weeks import to_epiweek
 from feverline.operators.correlation import top_correlated
-from feverline.operators.joins import align_with_target, fits_broadcast, join_summary
+from feverline.operators.joins import align_with_target, fits_broadcast
 from feverline.operators.rollups import total
 from feverline.plans.inputs import Inputs
 from feverline.sources.pagecounts import ALL_LANGUAGES, article_requests, read_pagecounts
@@ -79,7 +79,7 @@ def language_weekly_interest(spark: SparkSession, data_dir: str) -> DataFrame:
         marked = requests.join(F.broadcast(watched), "title", "left")
     else:
         sums = requests.groupBy("language", "epiweek", "title").agg(F.sum("views").alias("views"))
-        marked = join_summary(sums, watched, ["title"], "left")
+        marked = sums.join(watched, "title", "left")
     return (
         marked.groupBy("language", "epiweek")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.selectors import Span
+from feverline.operators.joins import broadcast_if_small
 from feverline.operators.multiple_models import (
     choose_articles,
     design_matrix,
@@ -26,8 +27,8 @@ def fit_regional_models(panel: DataFrame, illness: DataFrame, weeks: Span) -> Da
     """``region_code, articles, intercept, slopes``: each region's best articles and their fit."""
     pairs = panel.join(illness, "epiweek")
     choices = choose_articles(pairs, "view_count", weeks, ARTICLES_PER_MODEL, ["region_code"])
-    design = design_matrix(panel, "view_count", choices).join(illness, REGION_WEEK)
-    return fit_multiple(design, MODEL, weeks)
+    design = design_matrix(panel, "view_count", broadcast_if_small(pin(choices)))
+    return fit_multiple(design.join(illness, REGION_WEEK), MODEL, weeks)
 
 
 def predict_regions(models: DataFrame, panel: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feverline.concurrency import together
 from feverline.functions.columns import as_rows
 from feverline.functions.selectors import Span
 from feverline.functions.weeks import epiweek_start
@@ -52,7 +53,7 @@ def selected_design(
     ranked: DataFrame, fitted: DataFrame, target: DataFrame, experiment: Experiment
 ) -> DataFrame:
     """The design of the articles that rank best in one frame of signals, taken from another."""
-    choice = choose_articles(ranked, "x", experiment.rank, experiment.k)
+    choice = F.broadcast(choose_articles(ranked, "x", experiment.rank, experiment.k))
     predictors = shift_series(fitted, ["article"], "x", experiment.offset)
     return align_with_target(design_matrix(predictors, "x", choice), target)
 
@@ -89,8 +90,10 @@ def usable_in(signals: DataFrame, fitted: DataFrame) -> DataFrame:
 
 def weekly_experiment_signals(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Quiet relative views to rank the articles by, and quiet scaled feed views to fit."""
-    weekly = pin(quiet_weekly_signals(inputs))
-    relative = relative_signals(pin(hourly_panel(inputs)), inputs.national_ili())
+    weekly, hourly = together(
+        inputs.spark, lambda: pin(quiet_weekly_signals(inputs)), lambda: pin(hourly_panel(inputs))
+    )
+    relative = relative_signals(hourly, inputs.national_ili())
     return usable_in(relative.where(is_quiet()), weekly), weekly
 
 
@@ -116,7 +119,8 @@ def forecast_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lagged = pin(quiet_weekly_signals(inputs).withColumn("x", earlier))
     signals = lagged.select("article", "epiweek", "ili", F.posexplode("x").alias("horizon", "x"))
     choices = choose_articles(signals, "x", TRAIN_WEEKS, ARTICLES_PER_MODEL, ["horizon"])
-    design = align_with_target(design_matrix(signals, "x", choices), inputs.national_ili())
+    design = design_matrix(signals, "x", F.broadcast(choices))
+    design = align_with_target(design, inputs.national_ili())
     scores = split_summary(backtest(design, by, TRAIN_WEEKS, TEST_WEEKS), by)
     return scores.where("n_test > 0").select(
         "horizon", joined_names(), "n_train", "n_test", "mse", "r2"

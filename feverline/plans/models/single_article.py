@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.selectors import Span
-from feverline.functions.statistics import Errors
+from feverline.functions.statistics import Errors, Moments
 from feverline.functions.weeks import season
+from feverline.operators.panels import shifted
 from feverline.operators.simple_models import (
     cross_validate,
     fit_per_series,
@@ -15,8 +16,7 @@ from feverline.operators.simple_models import (
 from feverline.plans.inputs import Inputs
 from feverline.plans.panels.hourly import hourly_panel
 from feverline.plans.panels.study import quiet_weekly_signals, relative_signals, stack_sources
-from feverline.plans.periods import MIN_WEEKS, is_quiet
-from feverline.storage.scratch import pin
+from feverline.plans.periods import MIN_WEEKS, TEST_WEEKS, TRAIN_WEEKS, is_quiet
 
 FORECAST = {"train": Span(200801, 201401), "test": Span(201401, 201652), "offset": 1}
 NOWCAST = {"train": Span(200751, 201152), "test": Span(201201, 201408), "offset": 0}
@@ -32,7 +32,7 @@ def article_forecast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_nowcast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A same-week estimate from each article's scaled and relative views, ranked per source."""
     inputs = Inputs(spark, data_dir)
-    relative = relative_signals(pin(hourly_panel(inputs)), inputs.national_ili()).where(is_quiet())
+    relative = relative_signals(hourly_panel(inputs), inputs.national_ili()).where(is_quiet())
     fits = stack_sources(
         weekly=fit_per_series(quiet_weekly_signals(inputs), ["article"], "x", **NOWCAST),
         relative=fit_per_series(relative, ["article"], "x", **NOWCAST),
@@ -40,6 +40,36 @@ def article_nowcast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_models(fits, by=["source"])
 
 
+def article_gain_over_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an article tells more about this week's illness than last week's figure does.
+
+    Illness changes slowly, so repeating the previous week is the forecast to beat. Each article's
+    model adds to it a line fitted to the weekly change in views. ``skill`` is the share of the
+    squared test error that this removes, and is negative where the article does harm.
+    """
+    changes = {
+        f"{name}_change": F.col(name) - shifted(["article"], name, 1, "week")
+        for name in ("view_count", "ili")
+    }
+    steps = Inputs(spark, data_dir).counts_with_ili().where(is_quiet()).withColumns(changes)
+    fitted, tested = (Moments.of(*changes, weeks.holds()) for weeks in (TRAIN_WEEKS, TEST_WEEKS))
+    moments = steps.groupBy("article").agg(
+        fitted.as_struct().alias("fitted"), tested.as_struct().alias("tested")
+    )
+    fitted, tested = Moments.from_struct("fitted"), Moments.from_struct("tested")
+    return (
+        moments.where((fitted.n >= MIN_WEEKS) & (tested.n > 0))
+        .select(
+            "article",
+            fitted.n.alias("n_train"),
+            tested.n.alias("n_test"),
+            (tested.syy / tested.n + F.pow(tested.mean_y, 2)).alias("persistence_mse"),
+            tested.mse_of(fitted).alias("mse"),
+        )
+        .withColumn("skill", 1 - F.try_divide("mse", "persistence_mse"))
+    )
+
+
 def rolling_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of each article's nowcast when it is refitted weekly to the past two years."""
     pairs = Inputs(spark, data_dir).counts_with_ili()

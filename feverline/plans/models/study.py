@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feverline.concurrency import together
 from feverline.functions.selectors import Span
 from feverline.operators.panels import shift_series
 from feverline.operators.records import union_chunks
@@ -74,24 +76,32 @@ def run_study(spark: SparkSession, data_dir: str, output: str) -> StudyResult:
     """
     inputs, stages = Inputs(spark, data_dir), {}
 
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        stages[name] = "found" if StoredTable(spark, f"{output}/{name}").exists() else "built"
-        return materialize(spark, f"{output}/{name}", build)
-
-    feed = stage("weekly_panel", lambda: weekly_panel(inputs))
-    archive = stage("hourly_panel", lambda: hourly_panel(inputs))
-    target = stage("target", lambda: national_target(inputs)).select("epiweek", "ili")
-    weekly = stage("weekly_signals", lambda: scaled_signals(feed, target).where(is_quiet()))
+    def run_stages(**builders: Callable[[], DataFrame]) -> list[DataFrame]:
+        jobs = []
+        for name, build in builders.items():
+            stages[name] = "found" if StoredTable(spark, f"{output}/{name}").exists() else "built"
+            jobs.append(partial(materialize, spark, f"{output}/{name}", build))
+        return together(spark, *jobs)
+
+    feed, archive, illness = run_stages(
+        weekly_panel=partial(weekly_panel, inputs),
+        hourly_panel=partial(hourly_panel, inputs),
+        target=partial(national_target, inputs),
+    )
+    target = illness.select("epiweek", "ili")
+    weekly, hourly = run_stages(
+        weekly_signals=lambda: scaled_signals(feed, target).where(is_quiet()),
+        hourly_signals=lambda: scaled_signals(archive, target),
+    )
     relative = relative_signals(archive, target).where(is_quiet())
     line_studies = (
         _LineStudy("forecast_weekly", weekly, 3, **FORECAST),
         _LineStudy("nowcast_weekly", weekly, 3, **NOWCAST),
         _LineStudy("nowcast_relative", relative, 5, **NOWCAST),
     )
-    lines = stage("line_models", lambda: union_chunks(*(one.models() for one in line_studies)))
-    multiple = stage(
-        "multiple_models",
-        lambda: _multiple_models(weekly, relative, scaled_signals(archive, target), target),
+    lines, multiple = run_stages(
+        line_models=lambda: union_chunks(*(one.models() for one in line_studies)),
+        multiple_models=lambda: _multiple_models(weekly, relative, hourly, target),
     )
 
     def all_predictions() -> DataFrame:
@@ -102,8 +112,7 @@ def run_study(spark: SparkSession, data_dir: str, output: str) -> StudyResult:
         single = lines.withColumnRenamed("article", "articles").select(*MODEL, *SCORES)
         return single.union(multiple.select(*MODEL, *SCORES).distinct())
 
-    predictions = stage("predictions", all_predictions)
-    scoreboard = stage("scoreboard", all_scores)
+    predictions, scoreboard = run_stages(predictions=all_predictions, scoreboard=all_scores)
     report = pa.table({"stage": list(stages), "status": list(stages.values())})
     StoredTable(spark, f"{output}/stages").write(spark.createDataFrame(report))
     return StudyResult(scoreboard, predictions, stages)

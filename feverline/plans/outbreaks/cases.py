@@ -5,16 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feverline.operators.panels import complete_grid, distinct_periods
+from feverline.operators.panels import complete_grid
 from feverline.operators.rollups import case_totals
 from feverline.plans.inputs import Inputs
 from feverline.sources.case_reports import (
     case_records,
     header_mismatches,
     malformed_report_lines,
+    parse_report_lines,
     read_case_reports,
 )
-from feverline.storage.scratch import new_folder, pin
+from feverline.sources.lines import read_lines
+from feverline.storage.scratch import new_folder
 from feverline.storage.tables import BucketedTable, StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,8 +33,8 @@ def load_case_reports(
     start with the expected header. Only the buckets of the loaded files are rewritten; choose
     their number when the target is first made. Returns all records.
     """
-    parsed = pin(read_case_reports(spark, reports))
-    files = parsed.select("file_name").distinct()
+    lines = read_lines(spark, reports, "case_report_lines")
+    parsed, files = parse_report_lines(lines), lines.select("file_name").distinct()
 
     def replace_files(name: str, rows: DataFrame) -> DataFrame:
         table = BucketedTable(spark, f"{target}/{name}", "file_name", buckets)
@@ -43,7 +45,7 @@ def load_case_reports(
         return table.read()
 
     replace_files("quarantine", malformed_report_lines(parsed))
-    if mismatched := replace_files("bad_headers", header_mismatches(parsed)).count():
+    if mismatched := replace_files("bad_headers", header_mismatches(lines)).count():
         log.warning("%d files have another header, listed in %s/bad_headers", mismatched, target)
     return replace_files("records", case_records(parsed))
 
@@ -53,13 +55,12 @@ def case_changes(records: DataFrame) -> DataFrame:
 
     A change is taken from the latest earlier count, so it bridges reports that omit the series.
     """
-    counts = pin(
+    counts = (
         records.dropna(subset=[*CASE_SERIES, "case_count"])
         .groupBy(*CASE_SERIES, "report_date")
         .agg(F.max("case_count").alias("case_count"))
     )
-    dates = distinct_periods(counts, "report_date")
-    grid = complete_grid(counts, CASE_SERIES, "report_date", dates)
+    grid = complete_grid(counts, CASE_SERIES, "report_date")
     earlier = Window.partitionBy(*CASE_SERIES).orderBy("report_date")
     previous = F.last("case_count", True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     change = F.col("case_count") - F.col("previous")

@@ -2,24 +2,29 @@
 
 A young outbreak has few reports and there are many series, so some will fit by chance. Every
 forecast therefore uses only what was known on the day of the report before it, a signal must be
-stronger than the best of that many chance signals would be, and the forecast is shown beside what
-the reports alone would have predicted.
+stronger than the best of that many chance signals would be, and it is trusted only as far as its
+own recent forecasts came true.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import as_rows
 from feverline.functions.statistics import Moments
-from feverline.operators.ordering import best_first, top_k
+from feverline.operators.ordering import top_k
+from feverline.operators.records import union_chunks
 from feverline.plans.inputs import Inputs
 from feverline.plans.outbreaks.cases import CASE_SERIES, case_changes
 from feverline.plans.outbreaks.views import VIEW_SERIES, outbreak_views, views_before_reports
 from feverline.storage.scratch import pin
 
 MIN_REPORTS = 6
+TRACK_RECORD_REPORTS = 8
 DAYS_PAST_LAST_REPORT = 7
 LARGEST_CORRELATION = 0.999999
+SMALLEST_ERROR = 1e-9
+
+SIGNAL = [*VIEW_SERIES, "signal"]
 
 
 def outbreak_curve(records: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def outbreak_curve(records: DataFrame) -> DataFrame:
 
 
 def growth_forecasts(views: DataFrame, curve: DataFrame) -> DataFrame:
-    """Each signal's forecast of the growth after each report, from a line fitted to earlier ones.
+    """Each signal's ``guess`` of the growth after a report, from a line fitted to earlier ones.
 
     A series gives two signals, the ``level`` of its last week of views and its daily ``rise`` since
     the previous report. ``evidence`` is the Fisher z-score of a signal's past correlation.
@@ -70,11 +75,7 @@ def growth_forecasts(views: DataFrame, curve: DataFrame) -> DataFrame:
         "next_growth",
         as_rows({"signal": "level", "x": level}, {"signal": "rise", "x": F.col("rise")}),
     )
-    earlier = (
-        Window.partitionBy(*VIEW_SERIES, "signal")
-        .orderBy("report_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _signal_history().rowsBetween(Window.unboundedPreceding, -1)
     past = Moments.from_struct("past")
     evidence = F.atanh(F.least(past.r, F.lit(LARGEST_CORRELATION))) * F.sqrt(past.n - 3)
     return (
@@ -82,55 +83,72 @@ def growth_forecasts(views: DataFrame, curve: DataFrame) -> DataFrame:
         .where((past.n >= MIN_REPORTS) & (past.r > 0) & F.isnotnull("x"))
         .select(
             "report_date",
-            *VIEW_SERIES,
-            "signal",
+            "next_growth",
+            *SIGNAL,
             evidence.alias("evidence"),
-            past.predict("x").alias("expected_growth"),
+            past.predict("x").alias("guess"),
         )
     )
 
 
-def forecast_cases(views: DataFrame, records: DataFrame) -> DataFrame:
-    """A forecast of every case report from the one before it, and of the report still to come.
+def combine_forecasts(forecasts: DataFrame, curve: DataFrame) -> DataFrame:
+    """Per report, a blend of the latest growth and each language's most reliable signal.
 
-    Each language contributes its best signal if that stands out among all signals tried, weighted
-    by its evidence. Without any, ``predicted`` equals ``baseline``, which continues the latest
-    growth. Cases are cumulative, so neither falls below the last report.
+    Each is weighted by the inverse of its recent squared error (Bates and Granger, 1969).
     """
-    curve = pin(outbreak_curve(records))
-    forecasts = pin(growth_forecasts(views, curve))
-    # The largest of n chance z-scores is about sqrt(2 ln n); half of all were positive and kept.
-    chance = forecasts.groupBy("report_date").agg(F.sqrt(F.ln(F.count("*") * 2) * 2).alias("chance"))
-    order = best_first("evidence", "article", "signal")
-    weight = F.pow("evidence", 2)
-    name = F.concat_ws(":", *VIEW_SERIES, "signal")
-    combined = (
-        top_k(forecasts, order, 1, "place", ["report_date", "language"])
-        .join(F.broadcast(chance), "report_date")
-        .where("evidence > chance")
+    # The largest of n chance z-scores is about sqrt(2 ln n); only the positive half are here.
+    chance = F.sqrt(F.ln(F.count("*") * 2) * 2).alias("chance")
+    trend = curve.select(
+        "report_date", "next_growth", F.lit("trend").alias("signal"), F.col("growth").alias("guess")
+    )
+    recent = _signal_history().rowsBetween(-TRACK_RECORD_REPORTS, -1)
+    error = F.avg(F.pow(F.col("guess") - F.col("next_growth"), 2)).over(recent)
+    credible = (
+        union_chunks(forecasts, trend)
+        .withColumn("weight", 1 / (error + SMALLEST_ERROR))
+        .join(F.broadcast(forecasts.groupBy("report_date").agg(chance)), "report_date")
+        .where("weight IS NOT NULL AND (evidence > chance OR signal = 'trend')")
+    )
+    order = [-F.col("weight"), F.col("article"), F.col("signal")]
+    return (
+        top_k(credible, order, 1, "place", ["report_date", "language"])
         .groupBy("report_date")
         .agg(
-            (F.sum(F.col("expected_growth") * weight) / F.sum(weight)).alias("expected_growth"),
-            F.count("*").alias("n_languages"),
-            F.min_by(name, F.struct(*order, "language")).alias("best_signal"),
+            F.expr("sum(guess * weight) / sum(weight)").alias("guess"),
+            F.count("language").alias("n_languages"),
+            F.min_by(F.concat_ws(":", *SIGNAL), F.struct(*order, "language")).alias("best_signal"),
         )
     )
 
-    def continued(*growth: str):
-        daily = F.greatest(F.coalesce(*growth, F.lit(0.0)), F.lit(0.0))
+
+def forecast_cases(views: DataFrame, records: DataFrame) -> DataFrame:
+    """A forecast of every case report from the one before it, and of the report still to come.
+
+    ``baseline`` just continues the latest growth, and ``predicted`` equals it as long as no signal
+    is credible. Cases are cumulative, so neither falls below the last report.
+    """
+    curve = pin(outbreak_curve(records))
+    combined = combine_forecasts(pin(growth_forecasts(views, curve)), curve)
+
+    def continued(*growth: str) -> Column:
+        daily = F.greatest(F.coalesce(*growth), F.lit(0.0))
         return F.col("cases") + daily * F.datediff("next_date", "report_date")
 
     return curve.join(combined, "report_date", "left").select(
         F.col("next_date").alias("report_date"),
         F.col("report_date").alias("forecast_on"),
         F.col("next_cases").alias("actual"),
-        continued("expected_growth", "growth").alias("predicted"),
+        continued("guess", "growth").alias("predicted"),
         continued("growth").alias("baseline"),
         F.coalesce("n_languages", F.lit(0)).alias("n_languages"),
-        "best_signal",
+        F.coalesce("best_signal", F.lit("trend")).alias("best_signal"),
     )
 
 
+def _signal_history() -> WindowSpec:
+    return Window.partitionBy(*SIGNAL).orderBy("report_date")
+
+
 def outbreak_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case report as forecast from the previous one and article views in all languages."""
     inputs = Inputs(spark, data_dir)

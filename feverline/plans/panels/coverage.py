@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feverline.functions.weeks import epi_year, to_epiweek, weeks_of_years
 from feverline.operators.calendars import epi_year_ranges, epiweek_calendar
 from feverline.operators.joins import source_diff
+from feverline.operators.panels import common_epiweeks, common_series
 from feverline.operators.records import slice_epiweeks, union_chunks
 from feverline.plans.inputs import Inputs
 from feverline.plans.panels.hourly import hourly_panel
@@ -43,6 +44,19 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_epiweeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which both the hourly archive and the weekly feed have any row, in order."""
+    inputs = Inputs(spark, data_dir)
+    hourly = inputs.table("hourly_views").select(to_epiweek("hour_ts").alias("epiweek"))
+    return common_epiweeks(hourly, inputs.table("weekly_views"))
+
+
+def shared_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that both view sources hold, which a watchlist for both can draw on."""
+    inputs = Inputs(spark, data_dir)
+    return common_series(inputs.hourly_articles(), inputs.table("weekly_views"))
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched name and year: the weeks observed, null and absent, and the range to request."""
     inputs = Inputs(spark, data_dir)

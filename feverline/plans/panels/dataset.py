@@ -41,6 +41,7 @@ def build_weekly_dataset(
     views = slice_epiweeks(response_records(saved, VIEW_FEED), weeks)
     illness = slice_epiweeks(response_records(saved, ILI_FEED), weeks)
     failures, views, illness = write_snapshot(
+        spark,
         output,
         failed_responses=feed_failures(saved),
         view_records=views.select(*FETCH_ORDER, "article", "epiweek", "view_count"),
@@ -52,6 +53,7 @@ def build_weekly_dataset(
     panel = panel.withColumn("was_missing", F.isnull("view_count"))
     national = illness.where(F.col("region_code") == NATION)
     panel, target = write_snapshot(
+        spark,
         output,
         panel=impute_median_tiered(panel, ["article"], "view_count"),
         target=latest(national, ["epiweek"], FETCH_ORDER).select("epiweek", "ili"),

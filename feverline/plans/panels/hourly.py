@@ -11,7 +11,7 @@ from feverline.operators.rollups import daily_sums, epiweek_sums
 from feverline.plans.inputs import Inputs
 from feverline.plans.periods import ARCHIVE_WEEKS
 from feverline.sources.lines import read_lines
-from feverline.sources.matrices import HourlyMatrices
+from feverline.sources.matrices import HourlyMatrices, read_hourly_matrix
 from feverline.storage.scratch import new_folder
 from feverline.storage.tables import Journal, materialize
 
@@ -42,6 +42,7 @@ def matrix_panels(matrices: HourlyMatrices, weeks: Span) -> DataFrame:
         "epiweek",
         lambda seen: epiweek_sequence(F.array_min(seen), F.array_max(seen)),
         {"view_count": 0},
+        per_series=True,
     )
 
 
@@ -70,6 +71,17 @@ def hourly_matrix_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_matrices(spark, exports, new_folder(spark, "matrices"))
 
 
+def hourly_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide exports in the long form of the hourly archive, a row per file, column and hour."""
+    cells = read_hourly_matrix(spark, Inputs(spark, data_dir).path("matrix_lines")).sums()
+    return cells.select(
+        "file_name",
+        "series_name",
+        F.col("period").alias("hour_ts"),
+        F.col("views").cast("bigint").alias("view_count"),
+    )
+
+
 def hourly_epiweek_panel(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The hourly archive as a zero-filled weekly panel, kept at ``store`` and reused from there."""
     path = store or new_folder(spark, "hourly-panel")

@@ -10,7 +10,6 @@ from feverline.plans.inputs import Inputs
 from feverline.plans.panels.hourly import hourly_panel
 from feverline.plans.panels.weekly import weekly_panel
 from feverline.plans.periods import is_quiet, noise_period
-from feverline.storage.scratch import pin
 
 
 def scaled_signals(panel: DataFrame, target: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def stack_sources(**signals: DataFrame) -> DataFrame:
 def study_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled feed views, scaled archive views and traffic shares, with noise marked and ``ili``."""
     inputs = Inputs(spark, data_dir)
-    hourly, target = pin(hourly_panel(inputs)), inputs.national_ili()
+    hourly, target = hourly_panel(inputs), inputs.national_ili()
     stacked = stack_sources(
         weekly=scaled_signals(weekly_panel(inputs), target),
         hourly=scaled_signals(hourly, target),

@@ -69,8 +69,9 @@ def hourly_truth_overlay(
     truth_file = inputs.path("dated_target_lines")
     rejects = rejects or new_folder(spark, "malformed-target-lines")
     StoredTable(spark, rejects).write(malformed_target_lines(spark, truth_file))
-    truth = read_dated_target(spark, truth_file).where(OVERLAY_WEEK_ENDS.holds("week_end"))
-    sums = weekly_sums(inputs.table("hourly_views"), ["series_name"], OVERLAY_WEEK_ENDS)
+    shown = OVERLAY_WEEK_ENDS.holds("week_end")
+    truth = read_dated_target(spark, truth_file).where(shown)
+    sums = weekly_sums(inputs.table("hourly_views"), ["series_name"]).where(shown)
     centred = mean_normalize(sums, ["series_name"], "view_count", "scaled_views")
     return centred.join(F.broadcast(truth), "week_end", "left").select(*centred.columns, "wili")
 

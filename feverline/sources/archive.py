@@ -56,6 +56,22 @@ def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def read_saved_answers(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a service's saved responses, delivered as JSON Lines with one line per request."""
+    if is_archive(path):
+        return spread(read_archive(spark, path, table), "response_id")
+    return spread(spark.read.json(path, SCHEMAS[table], recursiveFileLookup=True), "response_id")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are costly to parse, if their files are too few to occupy all cores.
+
+    Large inputs have enough splits and are left where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
 def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader for files that land in any subfolder, however old they are by then.
 

@@ -63,12 +63,8 @@ def malformed_report_lines(parsed: DataFrame) -> DataFrame:
     return broken.drop("record").withColumnRenamed("kind", "reason")
 
 
-def header_mismatches(parsed: DataFrame) -> DataFrame:
+def header_mismatches(lines: DataFrame) -> DataFrame:
     """``file_name, first_line`` of the files that do not begin with the expected header."""
-    first = F.min_by(F.struct("kind", "raw_line"), "line_no").alias("first")
-    return (
-        parsed.groupBy("file_name")
-        .agg(first)
-        .where(F.col("first.kind") != "header")
-        .select("file_name", F.col("first.raw_line").alias("first_line"))
-    )
+    first = lines.groupBy("file_name").agg(F.min_by("raw_line", "line_no").alias("raw_line"))
+    mismatched = parse_report_lines(first).where(F.col("kind") != "header")
+    return mismatched.select("file_name", F.col("raw_line").alias("first_line"))

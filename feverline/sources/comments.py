@@ -22,7 +22,10 @@ CALENDAR_SECONDS = Span(-62_135_596_800, 253_402_300_799)
 
 
 def read_event_log(spark: SparkSession, path: str, time_col: str = "created_utc") -> DataFrame:
-    """Read comments by their header. Absent columns and values of the wrong type are null."""
+    """Read comments by their header. Absent columns and values of the wrong type are null.
+
+    Spark's CSV reader turns the file's own line ends into line feeds inside quoted text, too.
+    """
     if is_archive(path):
         return read_archive(spark, path, "forum_comments")
     text = spark.read.options(**CSV_DIALECT).csv(path)

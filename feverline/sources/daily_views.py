@@ -10,7 +10,7 @@ from feverline.functions.columns import computed_once
 from feverline.functions.payloads import json_integer, whole_object
 from feverline.functions.selectors import Span
 from feverline.functions.text import iso_date
-from feverline.sources.archive import SCHEMAS, is_archive, read_archive
+from feverline.sources.archive import read_saved_answers
 
 PROJECT_SUFFIX = ".wikipedia"
 
@@ -21,9 +21,7 @@ ARTICLES = "map<string, variant>"
 
 def read_view_responses(spark: SparkSession, path: str) -> DataFrame:
     """``response_id, project, json_body`` from JSON Lines files or an archive."""
-    if is_archive(path):
-        return read_archive(spark, path, "daily_view_responses")
-    return spark.read.json(path, SCHEMAS["daily_view_responses"], recursiveFileLookup=True)
+    return read_saved_answers(spark, path, "daily_view_responses")
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feverline.functions.columns import ColumnOrName, as_column, computed_once
 from feverline.functions.text import csv_fields, iso_time, plain_number
 from feverline.operators.joins import broadcast_if_small
+from feverline.sources.archive import spread
 from feverline.sources.lines import read_lines
 from feverline.storage.scratch import pin
 
@@ -31,8 +32,8 @@ class HourlyMatrices:
             )
         )
         shapes = self._headers.select("file_name", "header_no", F.size("names").alias("width"))
-        body = lines.join(broadcast_if_small(shapes), "file_name").where("line_no > header_no")
-        body = computed_once(body, fields=csv_fields("raw_line"))
+        body = spread(lines, "file_name", "line_no").join(broadcast_if_small(shapes), "file_name")
+        body = computed_once(body.where("line_no > header_no"), fields=csv_fields("raw_line"))
         self._body = computed_once(body, hour_ts=iso_time(F.get("fields", 0))).withColumn(
             "reason",
             F.when(F.size("fields") != F.col("width"), "field_count").when(

@@ -17,7 +17,7 @@ from feverline.functions.columns import computed_once
 from feverline.functions.selectors import any_of
 from feverline.functions.text import whole_number
 from feverline.functions.titles import decode_title, title_fault, title_key
-from feverline.functions.weeks import utc_time
+from feverline.functions.weeks import stamp_day, utc_time
 from feverline.sources.archive import (
     SCHEMAS,
     arriving_files,
@@ -27,6 +27,9 @@ from feverline.sources.archive import (
 )
 from feverline.storage.tables import no_rows
 
+NAME_PREFIX = "pagecounts-"
+STAMP_LENGTH = len("YYYYMMDD")
+
 KEPT = "kept"
 MALFORMED = ["too_short", "bad_views"]
 
@@ -46,13 +49,27 @@ class LogRules:
 
 ENGLISH = LogRules()
 ALL_LANGUAGES = LogRules(project=None)
+EXACT_TITLES = LogRules(loose_extensions=False, decode_again=False)
+
+
+def with_log_date(files: DataFrame) -> DataFrame:
+    """Add the ``log_date`` that ``file_path`` names; null unless it is a finished hourly log.
+
+    This runs for every line, where a pattern and a date parser would double the cost of a scan.
+    """
+    name, stamp = F.col("log_name"), F.col("log_stamp")
+    digits = F.substring(name, len(NAME_PREFIX) + 1, STAMP_LENGTH)
+    after = F.substring(name, len(NAME_PREFIX) + STAMP_LENGTH + 1, 1)
+    is_log = name.startswith(NAME_PREFIX) & (after == "-") & name.endswith(".gz")
+    named = files.withColumn("log_name", F.substring_index("file_path", "/", -1))
+    stamped = computed_once(named, log_stamp=F.when(is_log, digits.try_cast("int")))
+    return computed_once(stamped, log_date=stamp_day(stamp)).drop("log_name", "log_stamp")
 
 
-def log_date() -> Column:
-    """The day that ``file_path`` names; null for a file that is not a finished hourly log."""
-    name = F.substring_index("file_path", "/", -1)
-    stamp = F.regexp_extract(name, r"(?s)\Apagecounts-(?!0000)([0-9]{8})-.*\.gz\z", 1)
-    return F.try_to_date(stamp, "yyyyMMdd")
+def arrived_within(hours: int) -> Column:
+    """Whether a line arrived less than that many hours after its ``log_date`` began."""
+    midnight = F.col("log_date").cast("timestamp_ntz")
+    return F.col("arrived_at") < F.timestamp_add("HOUR", F.lit(hours), midnight)
 
 
 def read_pagecounts(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +89,7 @@ def log_days(
         # Without its content column, this source lists the files and opens none.
         listing = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
         files = listing.select(F.col("path").alias("file_path"))
-    days = files.agg(F.collect_set(log_date())).first()[0]
+    days = with_log_date(files).agg(F.collect_set("log_date")).first()[0]
     return sorted(day for day in days if (start or date.min) <= day and (not end or day < end))
 
 
@@ -82,12 +99,12 @@ def read_pagecount_days(spark: SparkSession, root: str, days: Sequence[date]) ->
         return no_rows(spark, SCHEMAS["pagecount_lines"])
     stamps = sorted(day.isoformat().replace("-", "") for day in days)
     if not is_archive(root):
-        names = f"pagecounts-{{{','.join(stamps)}}}-*.gz"
+        names = NAME_PREFIX + "{" + ",".join(stamps) + "}-*.gz"
         return _log_lines(spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=names))
     # Parquet can skip row groups on "contains", which it cannot on a date parsed from the path.
     months = [os.path.commonprefix(list(month)) for _, month in groupby(stamps, lambda s: s[:6])]
-    nearby = any_of(F.col("file_path").contains(f"pagecounts-{prefix}") for prefix in months)
-    stamp = F.substring(F.substring_index("file_path", "/", -1), len("pagecounts-") + 1, 8)
+    nearby = any_of(F.col("file_path").contains(NAME_PREFIX + prefix) for prefix in months)
+    stamp = F.substring(F.substring_index("file_path", "/", -1), len(NAME_PREFIX) + 1, STAMP_LENGTH)
     return read_pagecounts(spark, root).where(nearby & stamp.isin(stamps))
 
 
@@ -100,7 +117,7 @@ def watch_pagecounts(spark: SparkSession, root: str) -> DataFrame:
     """A stream of the lines of log files as they land under ``root``."""
     if is_archive(root):
         return watch_archive(spark, root, "pagecount_lines")
-    return _log_lines(arriving_files(spark).text(root, pathGlobFilter="pagecounts-*.gz"))
+    return _log_lines(arriving_files(spark).text(root, pathGlobFilter=f"{NAME_PREFIX}*.gz"))
 
 
 def classify_lines(lines: DataFrame, rules: LogRules = ENGLISH) -> DataFrame:
@@ -111,7 +128,7 @@ def classify_lines(lines: DataFrame, rules: LogRules = ENGLISH) -> DataFrame:
     fields = F.col("fields")
     project = F.get(fields, 0)
     wanted = project == rules.project if rules.project else project.rlike(r"\A[a-z]+\z")
-    parsed = computed_once(lines, log_date=log_date(), fields=F.split("raw_line", " ", 4))
+    parsed = computed_once(with_log_date(lines), fields=F.split("raw_line", " ", 4))
     parsed = computed_once(
         parsed,
         project=project,

@@ -14,7 +14,7 @@ from feverline.sources.archive import (
     SCHEMAS,
     arriving_files,
     is_archive,
-    read_archive,
+    read_saved_answers,
     watch_archive,
 )
 
@@ -45,9 +45,7 @@ class FeedError(RuntimeError):
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """``response_id, feed, request_params, fetched_at, json_body`` for every saved response."""
-    if is_archive(path):
-        return read_archive(spark, path, "feed_responses")
-    return spark.read.json(path, SCHEMAS["feed_responses"], recursiveFileLookup=True)
+    return read_saved_answers(spark, path, "feed_responses")
 
 
 def watch_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -65,7 +65,7 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     system = getattr(spark._jvm, "java.lang.System")
     # Derby would otherwise write its log to the working directory.
     system.getProperties().putIfAbsent("derby.stream.error.file", f"{local}/derby.log")
-    return Database(f"jdbc:derby:{local}/data;create=true")
+    return Database(f"jdbc:derby:{local}/data;create=true", connections=2)
 
 
 def append_jdbc(rows: DataFrame, database: Database, table: str, column_types: str) -> None:

@@ -16,15 +16,16 @@ writer at a time.
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feverline.concurrency import together
 from feverline.functions.weeks import epi_year
 from feverline.storage.files import Files
-from feverline.storage.scratch import pin
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +37,21 @@ class StoredTable:
     """A table at ``path``, replaced as a whole or, given ``partition_by``, partition by partition.
 
     The partition column holds dates, years or bucket numbers, never null: its values are listed
-    and held in memory.
+    and held in memory. For many partitions give ``cluster_by``: rows are then written in sorted
+    ranges, so a small partition gets one file and a hot one is spread over many tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
@@ -100,6 +109,10 @@ class StoredTable:
         """The partition that a row belongs to."""
         return F.col(self.partition_by)
 
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions that some rows belong to."""
+        return rows.agg(F.collect_set(self.partition_value())).first()[0]
+
     def merge(
         self,
         incoming: DataFrame,
@@ -108,18 +121,19 @@ class StoredTable:
     ) -> list:
         """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``.
 
-        Other partitions are neither read nor written. A merge whose label is already stored is
-        skipped, which makes even additive merges safe to retry. Returns the touched partitions.
+        Other partitions are neither read nor written; finding them takes a first look at
+        ``incoming``, so pin it if it is costly. A merge whose label is already stored is skipped,
+        which makes even additive merges safe to retry. Returns the stored partitions it replaced.
         """
         if label and self.has_label(label):
             return []
-        incoming = pin(incoming)
-        touched = incoming.agg(F.collect_set(self.partition_value())).first()[0]
-        if not self.exists():
-            self.write(combine(incoming.limit(0), incoming), label=label)
-        elif touched:
-            self.write(combine(self.read(touched), incoming), touched, label)
-        return touched
+        if self.partition_by and self.exists():
+            if touched := self.partitions_of(incoming):
+                self.write(combine(self.read(touched), incoming), touched, label)
+            return touched
+        stored = self.read() if self.exists() else incoming.limit(0)
+        self.write(combine(stored, incoming), label=label)
+        return []
 
     def superseded(self) -> list[str]:
         """Data folders that no longer hold current rows."""
@@ -130,9 +144,12 @@ class StoredTable:
         return [folder for folder in self._leaves(versions) if folder not in current]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a hot one over many tasks."""
         placed = rows.withColumn(self.partition_by, self.partition_value())
-        return placed.hint("rebalance", self.partition_by)
+        if not self.cluster_by:
+            return placed
+        order = [self.partition_by, *self.cluster_by]
+        writers = self.spark.sparkContext.defaultParallelism
+        return placed.repartitionByRange(writers, *order).sortWithinPartitions(*order)
 
     def _versions(self) -> list[str]:
         markers = self._files.glob(f"{self.path}/version=*/{COMPLETE_MARKER}")
@@ -186,10 +203,6 @@ class Journal(StoredTable):
         """Store the rows of a delivery, whose name has only letters, digits and hyphens."""
         self.write(rows.withColumn("delivery", F.lit(delivery)), replacing=[delivery])
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """A delivery is one partition, so its rows are written where and as they are."""
-        return rows
-
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -206,12 +219,10 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     return table.store(build())
 
 
-def write_snapshot(folder: str, **tables: DataFrame) -> list[DataFrame]:
+def write_snapshot(spark: SparkSession, folder: str, **tables: DataFrame) -> list[DataFrame]:
     """Store named tables side by side, replacing earlier ones, and return them as stored."""
-    return [
-        StoredTable(rows.sparkSession, f"{folder}/{name}").store(rows)
-        for name, rows in tables.items()
-    ]
+    jobs = (partial(StoredTable(spark, f"{folder}/{name}").store, tables[name]) for name in tables)
+    return together(spark, *jobs)
 
 
 def _value(folder: str) -> str:

@@ -12,7 +12,7 @@ from feverline.sources.case_reports import case_records, malformed_report_lines,
 from feverline.sources.comments import read_event_log, timed_comments, watch_event_log
 from feverline.sources.lines import read_lines, watch_lines
 from feverline.storage.scratch import pin
-from feverline.storage.tables import Journal, StoredTable, WeeklyTable
+from feverline.storage.tables import Journal, StoredTable
 from feverline.streaming.replay import replay, scattered
 from feverline.streaming.runner import add_up, follow
 
@@ -25,7 +25,7 @@ def follow_comments(
     The keys of counted comments are appended to ``counted`` in week order. A batch is checked only
     against the weeks it touches, so Parquet statistics skip the rest.
     """
-    counts, counted = WeeklyTable(spark, f"{target}/counts"), Journal(spark, f"{target}/counted")
+    counts, counted = StoredTable(spark, f"{target}/counts"), Journal(spark, f"{target}/counted")
 
     def handle(comments: DataFrame, label: str) -> None:
         week = to_epiweek("day").alias("epiweek")
@@ -46,7 +46,7 @@ def follow_case_reports(
     spark: SparkSession, landing: str, target: str, every: str | None = None
 ) -> DataFrame:
     """Add each new report file to the totals per date and case type, quarantining bad lines."""
-    totals = StoredTable(spark, f"{target}/totals", partition_by="report_date")
+    totals = StoredTable(spark, f"{target}/totals")
     quarantine, key = Journal(spark, f"{target}/quarantine"), ["report_date", "data_field"]
 
     def handle(lines: DataFrame, label: str) -> None:

@@ -14,6 +14,7 @@ from feverline.sources.responses import (
     response_records,
     watch_responses,
 )
+from feverline.storage.scratch import pin
 from feverline.storage.tables import Journal, WeeklyTable
 from feverline.streaming.replay import replay, scattered
 from feverline.streaming.runner import follow, keep_latest
@@ -30,7 +31,7 @@ def follow_responses(
         quarantine.record(feed_failures(responses), label)
         records = response_records(responses, VIEW_FEED)
         complete = records.select("article", "epiweek", "view_count", *FETCH_ORDER).dropna()
-        keep_latest(views, complete, ["article", "epiweek"], FETCH_ORDER, label)
+        keep_latest(views, pin(complete), ["article", "epiweek"], FETCH_ORDER, label)
 
     return follow(watch_responses(spark, landing), views, handle, every).drop("record_no")
 

@@ -3,9 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feverline.operators.records import latest
+from feverline.operators.rollups import total
 from feverline.storage.tables import StoredTable, no_rows
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -36,15 +36,14 @@ def follow(
     return table.read()
 
 
-def add_up(table: StoredTable, sums: DataFrame, keys: Sequence[str], label: str) -> None:
-    """Add a batch's sums, one row per key, to the stored ones."""
-    totals = [F.sum(name).alias(name) for name in sums.columns if name not in keys]
-    table.merge(sums, lambda old, new: old.unionByName(new).groupBy(*keys).agg(*totals), label)
+def add_up(table: StoredTable, amounts: DataFrame, keys: Sequence[str], label: str) -> None:
+    """Add a batch's amounts to the stored sums of their keys. Nulls add nothing."""
+    sums = [total(name).alias(name) for name in amounts.columns if name not in keys]
+    table.merge(amounts, lambda old, new: old.unionByName(new).groupBy(*keys).agg(*sums), label)
 
 
 def keep_latest(
     table: StoredTable, records: DataFrame, keys: Sequence[str], order: Sequence[str], label: str
 ) -> None:
     """Upsert a batch's records. Each key keeps its last in ``order``, whichever arrived first."""
-    newest = latest(records, keys, order)
-    table.merge(newest, lambda old, new: latest(old.unionByName(new), keys, order), label)
+    table.merge(records, lambda old, new: latest(old.unionByName(new), keys, order), label)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feverline.functions.selectors import Span
 from feverline.functions.titles import strip_project_prefix
+from feverline.functions.weeks import to_epiweek
 from feverline.operators.records import latest, slice_epiweeks
-from feverline.operators.rollups import epiweek_sums
 from feverline.operators.scaling import relative_to_total
 from feverline.operators.simple_models import fit_per_series
 from feverline.plans.inputs import Inputs
@@ -16,7 +16,7 @@ from feverline.plans.logs.totals import totals_and_malformed, totals_table
 from feverline.plans.periods import MIN_WEEKS, TEST_WEEKS, TRAIN_WEEKS, is_quiet
 from feverline.sources.archive import watch_archive
 from feverline.sources.pagecounts import classify_lines, watch_pagecounts
-from feverline.storage.scratch import new_folder
+from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import Journal, StoredTable, WeeklyTable
 from feverline.streaming.replay import in_order_of, replay, scattered
 from feverline.streaming.runner import add_up, follow, keep_latest
@@ -50,8 +50,9 @@ def follow_hourly_views(
     sums = WeeklyTable(spark, f"{target}/weekly_sums")
 
     def handle(hourly: DataFrame, label: str) -> None:
-        articles = hourly.withColumn("article", strip_project_prefix("series_name"))
-        add_up(sums, epiweek_sums(articles, ["article"]), ARTICLE_WEEK, label)
+        article, week = strip_project_prefix("series_name"), to_epiweek("hour_ts")
+        views = hourly.select(article.alias("article"), week.alias("epiweek"), "view_count")
+        add_up(sums, views, ARTICLE_WEEK, label)
 
     arrivals = watch_archive(spark, landing, "hourly_views")
     return relative_to_total(follow(arrivals, sums, handle, every))
@@ -81,7 +82,7 @@ def follow_nowcasts(
 
     def handle(records: DataFrame, label: str) -> None:
         counts = latest(slice_epiweeks(records, weeks), ARTICLE_WEEK, ["record_id"])
-        scored = counts.join(lines, "article").select(*counts.columns, predicted)
+        scored = pin(counts.join(lines, "article").select(*counts.columns, predicted))
         keep_latest(estimates, scored, ARTICLE_WEEK, ["record_id"], label)
 
     arrivals = watch_archive(spark, landing, "weekly_views")

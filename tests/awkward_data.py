@@ -223,7 +223,8 @@ def _feed_responses(rng):
         good(view("élan", 201501, 5), view("élan", 201501, 6), view("new", 199901, 2**40)),
         good(view("élan", 201501, None), view("élan", 201502, -3), view("silent", 200750, 1)),
         good(view("step", "201501", 1), view("step", 201501, 1.0), view("step", 201502, "3")),
-        good(view(None, 201501, 1), {"hour": {"count": 3}}, view("x", 201501, [1]), view("y", 7, 1)),
+        good(view(None, 201501, 1), {"hour": {"count": 3}}, view("x", 201501, [1])),
+        good(view("no_real_week", 7, 1)),
         good(7, None, [1, {"result": 2}], view("after_junk", 201501, True), view("z", 201501, 4)),
         '{"epidata": [{"article": "\\u00e9\\"", "epiweek": 201501, "count": 3}], "result": 1}\n',
         *(good(), '{"result": 1}', '{"result": 1, "epidata": {"article": "a"}}'),
@@ -248,15 +249,18 @@ def _feed_responses(rng):
 
 def _daily_view_responses(rng):
     days = [date(2016, 1, 20) + timedelta(days=n) for n in range(130)]
-    series = {str(day): {"Virus": n * n, "Flat": 3, "Noise": rng.randrange(9)} for n, day in enumerate(days)}
+    series = {
+        str(day): {"Virus": n * n, "Flat": 3, "Noise": rng.randrange(9)}
+        for n, day in enumerate(days)
+    }
     bodies = [
         ("en.wikipedia", json.dumps(series)),
         ("zh-min.wikipedia", json.dumps(dict(list(series.items())[:20]))),
-        ("en.wikipedia", '{"2016-02-10": {"Virus": null, "Flat": 1.0, "Noise": "2", "\\u00e9": 4}}'),
+        ("en.wikipedia", '{"2016-02-10": {"Virus":null, "Flat":1.0, "Noise":"2", "\\u00e9": 4}}'),
         ("de.wikipedia", '{"2016-01-01": {"A": 1, "A": 2, "B": 1}, "2016-01-01": {"B": [3]}}'),
         ("de.wikipedia", '{"2016-02-30": {"A": 1}, "2016-1-1": {"A": 1}, "2016-01-02": {"A": 5}}'),
         ("de.wikipedia", '{"2016-01-03": 7, "2016-01-04": null, "2016-01-05": {"A": {"B": 1}}}'),
-        ("fr.wikipedia", '{"2014-12-31": {"A": 1}, "2015-01-01": {"A": 2}, "2017-01-01": {"A": 3}}'),
+        ("fr.wikipedia", '{"2014-12-31": {"A":1}, "2015-01-01": {"A":2}, "2017-01-01": {"A":3}}'),
         (".wikipedia", '{"2016-12-31": {"": 1}}'),
         ("en.wikibooks", '{"2016-01-01": {"A": 1}}'),
         *(("it.wikipedia", body) for body in (None, "", "[]", '{"2016-01-01": {"A": 1}')),

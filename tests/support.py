@@ -1,18 +1,24 @@
 """Comparing results, and running the SQL statements that describe the reports."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from feverline.catalog import report_sql
 from feverline.sources.archive import SCHEMAS
+from feverline.storage.files import Files
+from feverline.storage.tables import COMPLETE_MARKER
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -73,6 +79,43 @@ def assert_rows(actual, expected, tolerance: float = 1e-8) -> None:
     assert len(actual) == len(expected), f"extra: {(actual + expected)[-1:]}"
 
 
+@contextmanager
+def stopping_at(table: str, after_commits: int = 0) -> Iterator[None]:
+    """Expect a job to stop once it has written a table's files but not marked them complete."""
+    create, commits = Files.create, count()
+
+    def create_or_stop(files: Files, path: str, text: str = "") -> None:
+        is_commit = path.endswith(COMPLETE_MARKER) and f"/{table}/version=" in path
+        if is_commit and next(commits) >= after_commits:
+            raise RuntimeError("stopped for the test")
+        create(files, path, text)
+
+    with patch.object(Files, "create", create_or_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """All Parquet files under a folder."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
