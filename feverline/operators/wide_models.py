@@ -43,17 +43,18 @@ class SignalMatrix:
         self._spark, self._train, self._test = pairs.sparkSession, train, test
         used = pairs.where((train.holds() | test.holds()) & F.col("ili").isNotNull())
         cell = F.struct("epiweek", "ili", F.col(x).cast("double").alias("x"))
-        packed = used.groupBy("article").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        packed = pin(packed.select("article", "cells.epiweek", "cells.ili", "cells.x"))
+        packed = pin(
+            used.groupBy("article")
+            .agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.count(x).alias("n_values"))
+            .select("article", "n_values", "cells.epiweek", "cells.ili", "cells.x")
+        )
         weeks = packed.select(F.inline(F.arrays_zip("epiweek", "ili"))).distinct()
         calendar = sorted(weeks.collect())
         self.weeks = np.array([row.epiweek for row in calendar], dtype=np.int32)
         self.target = np.array([row.ili for row in calendar], dtype=float)
         self.training = np.array([row.epiweek in train for row in calendar], dtype=bool)
-        complete = F.size(F.array_compact("x")) == len(calendar)
-        self._columns = packed.where(complete & F.lit(bool(self.training.any()))).select(
-            "article", "x"
-        )
+        complete = (F.col("n_values") == len(calendar)) & F.lit(bool(self.training.any()))
+        self._columns = pin(packed.where(complete).select("article", "x"))
 
     def is_empty(self) -> bool:
         """Whether there are no training weeks or no complete series."""

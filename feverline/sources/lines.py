@@ -3,31 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feverline.operators.joins import broadcast_if_small
 from feverline.sources.archive import arriving_files, is_archive, read_archive, watch_archive
+from feverline.storage.scratch import pin
 
 
 def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """``file_name, line_no, raw_line`` for a file, a folder of files or an archive of ``table``.
 
     Lines are numbered within each file split and then shifted by the lines of the splits before
-    it, so a large file never passes through one task.
+    it, so a large file never passes through one task. They are pinned first, because a second scan
+    might split the files differently if executors came or went.
     """
     if is_archive(path):
         return read_archive(spark, path, table)
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        *_name_and_line(),
+    lines = pin(
+        spark.read.text(path, lineSep="\n").select(
+            *_name_and_line(),
+            F.col("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+        )
     )
     split = ["file_path", "split_start"]
-    so_far = F.sum("count").over(Window.partitionBy("file_path").orderBy("split_start"))
-    offsets = lines.groupBy(*split).count().select(*split, (so_far - F.col("count")).alias("skip"))
-    within = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return (
-        lines.withColumn("within", within)
-        .join(offsets, split)
-        .select("file_name", (F.col("skip") + F.col("within")).alias("line_no"), "raw_line")
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
+        .select(*split, (so_far - F.col("last_read")).alias("shift"))
+    )
+    return lines.join(broadcast_if_small(pin(shifts)), split).select(
+        "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "raw_line"
     )
 
 

@@ -1,5 +1,7 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +18,12 @@ class Files:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+        return sorted(self.glob_descending(pattern))
+
+    def glob_descending(self, pattern: str) -> Iterator[str]:
+        """The matching paths from last to first, fetched from the JVM only as they are needed."""
+        for status in reversed(self._system.globStatus(self._path(pattern)) or []):
+            yield status.getPath().toString()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
@@ -29,13 +35,14 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def create(self, path: str, text: str = "") -> None:
-        """Write a small new file; fails if it exists."""
-        stream = self._system.create(self._path(path), False)
+    def create(self, path: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        stream = self._system.create(self._path(f"{path}.partial"), False)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
+        self.move(f"{path}.partial", path)
 
     def read(self, path: str) -> str:
         """The text of a small file."""

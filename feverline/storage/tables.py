@@ -1,8 +1,8 @@
 """Parquet tables that a stopped job cannot damage.
 
 Spark's overwrite modes delete before they write, and cannot write to a table that the same job
-reads. Here every write goes to a new numbered folder, which counts only once it is marked
-complete::
+reads. Here every write goes to a new numbered folder, which counts only once it has a marker. The
+marker notes the schema and where each partition now lies::
 
     totals/version=00000001/log_date=2008-01-04/...   superseded
     totals/version=00000001/log_date=2008-01-05/...   current
@@ -30,15 +30,14 @@ from feverline.storage.files import Files
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
-SCHEMA_FILE = "_schema.json"
 
 
 class StoredTable:
     """A table at ``path``, replaced as a whole or, given ``partition_by``, partition by partition.
 
-    The partition column holds dates, years or bucket numbers, never null: its values are listed
-    and held in memory. For many partitions give ``cluster_by``: rows are then written in sorted
-    ranges, so a small partition gets one file and a hot one is spread over many tasks.
+    The partition column holds dates, years or bucket numbers, never null. For many partitions give
+    ``cluster_by``: rows are then written in sorted ranges, so a small partition gets one file and
+    a hot one is spread over many tasks. To read any table, its path is enough.
     """
 
     def __init__(
@@ -56,112 +55,103 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions())
+        return bool(self._marker())
 
     def partitions(self) -> set[str]:
         """The stored partition values as text, including those stored without rows."""
-        return set(self._partition_folders(self._versions()))
+        return set(self._marker().get("folders", ()))
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(_value(version).partition("-")[2] == label for version in self._versions())
+    def partition_value(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.col(self.partition_by)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, optionally of some partitions. Later writes don't change the frame."""
-        versions = self._versions()
-        if not versions:
+        if not (marker := self._marker()):
             raise FileNotFoundError(f"no completely stored table at {self.path}")
-        schema = StructType.fromJson(json.loads(self._files.read(f"{versions[-1]}/{SCHEMA_FILE}")))
-        reader = self.spark.read.schema(schema)
-        if self.partition_by is None:
-            return reader.parquet(versions[-1])
-        folders = self._partition_folders(versions)
-        wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
-        paths = sorted(folders[value] for value in wanted)
+        schema, folders = StructType.fromJson(marker["schema"]), marker["folders"]
+        wanted = folders if partitions is None else set(map(str, partitions))
+        paths = sorted(f"{self.path}/{folders[value]}" for value in wanted if folders.get(value))
         if not paths:
             return no_rows(self.spark, schema)
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*("`" + name.replace("`", "``") + "`" for name in schema.names))
 
-    def write(self, rows: DataFrame, replacing: Iterable = (), label: str = "") -> None:
+    def write(self, rows: DataFrame, replacing: Iterable = (), label: str | None = None) -> None:
         """Replace the table, or the partitions that occur in ``rows``, all at once.
 
         Partitions named in ``replacing`` are replaced even if they end up empty.
         """
-        begun = self._files.glob(f"{self.path}/version=*")
-        number = int(_value(begun[-1]).partition("-")[0]) + 1 if begun else 1
-        version = f"{self.path}/version={number:08d}" + (f"-{label}" if label else "")
+        before = self._marker()
+        if before and before["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {before['partition_by']}")
+        newest = next(self._files.glob_descending(f"{self.path}/version=*"), "version=0")
+        version = f"version={int(folder_value(newest)) + 1:08d}"
         if self.partition_by is None:
-            rows.write.parquet(version)
+            rows.write.parquet(f"{self.path}/{version}")
+            folders = {"": version}
         else:
-            self._arranged(rows).write.parquet(version, partitionBy=self.partition_by)
-            if empty := set(map(str, replacing)):
-                for value in empty - self._partition_folders([version]).keys():
-                    self._files.make_folder(f"{version}/{self.partition_by}={value}")
-        self._files.create(f"{version}/{SCHEMA_FILE}", rows.schema.toNullable().json())
-        self._files.create(f"{version}/{COMPLETE_MARKER}")
+            emptied = dict.fromkeys(map(str, replacing))
+            folders = before.get("folders", {}) | emptied | self._write_partitions(rows, version)
+        marker = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "partition_by": self.partition_by,
+            "folders": folders,
+            "last_label": label or before.get("last_label"),
+        }
+        self._files.create(f"{self.path}/{version}/{COMPLETE_MARKER}", json.dumps(marker))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return the table as stored."""
         self.write(rows)
         return self.read()
 
-    def partition_value(self) -> Column:
-        """The partition that a row belongs to."""
-        return F.col(self.partition_by)
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that some rows belong to."""
-        return rows.agg(F.collect_set(self.partition_value())).first()[0]
-
     def merge(
         self,
         incoming: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str = "",
+        label: str | None = None,
     ) -> list:
         """Replace the partitions that ``incoming`` touches by ``combine(stored, incoming)``.
 
         Other partitions are neither read nor written; finding them takes a first look at
-        ``incoming``, so pin it if it is costly. A merge whose label is already stored is skipped,
+        ``incoming``, so pin it if it is costly. A merge with the same label as the last is skipped,
         which makes even additive merges safe to retry. Returns the stored partitions it replaced.
         """
-        if label and self.has_label(label):
+        marker = self._marker()
+        if label is not None and label == marker.get("last_label"):
             return []
-        if self.partition_by and self.exists():
-            if touched := self.partitions_of(incoming):
+        if marker and self.partition_by:
+            if touched := incoming.agg(F.collect_set(self.partition_value())).first()[0]:
                 self.write(combine(self.read(touched), incoming), touched, label)
             return touched
-        stored = self.read() if self.exists() else incoming.limit(0)
-        self.write(combine(stored, incoming), label=label)
+        self.write(combine(self.read() if marker else incoming.limit(0), incoming), label=label)
         return []
 
     def superseded(self) -> list[str]:
-        """Data folders that no longer hold current rows."""
-        versions = self._versions()
-        if self.partition_by is None:
-            return versions[:-1]
-        current = set(self._partition_folders(versions).values())
-        return [folder for folder in self._leaves(versions) if folder not in current]
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn(self.partition_by, self.partition_value())
-        if not self.cluster_by:
-            return placed
-        order = [self.partition_by, *self.cluster_by]
-        writers = self.spark.sparkContext.defaultParallelism
-        return placed.repartitionByRange(writers, *order).sortWithinPartitions(*order)
-
-    def _versions(self) -> list[str]:
-        markers = self._files.glob(f"{self.path}/version=*/{COMPLETE_MARKER}")
-        return [posixpath.dirname(marker) for marker in markers]
-
-    def _leaves(self, versions: list[str]) -> list[str]:
-        patterns = (f"{version}/{self.partition_by}=*" for version in versions)
-        return [folder for pattern in patterns for folder in self._files.glob(pattern)]
-
-    def _partition_folders(self, versions: list[str]) -> dict[str, str]:
-        """Each partition's folder in the newest version that has it."""
-        return {_value(folder): folder for folder in self._leaves(versions)}
+        """Data folders that hold no current rows. Ask only while no job is writing the table."""
+        marker = self._marker()
+        current = tuple(filter(None, marker.get("folders", {}).values()))
+        pattern = "version=*/*=*" if marker.get("partition_by") else "version=*"
+        folders = self._files.glob(f"{self.path}/{pattern}")
+        return [folder for folder in folders if not folder.endswith(current)]
+
+    def _marker(self) -> dict:
+        """What the newest finished write noted; empty if there is none."""
+        for version in self._files.glob_descending(f"{self.path}/version=*"):
+            if self._files.exists(marker := f"{version}/{COMPLETE_MARKER}"):
+                return json.loads(self._files.read(marker))
+        return {}
+
+    def _write_partitions(self, rows: DataFrame, version: str) -> dict[str, str]:
+        rows = rows.withColumn(self.partition_by, self.partition_value())
+        if self.cluster_by:
+            order = [self.partition_by, *self.cluster_by]
+            writers = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(writers, *order).sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
+        written = self._files.glob(f"{self.path}/{version}/{self.partition_by}=*")
+        return {folder_value(path): f"{version}/{posixpath.basename(path)}" for path in written}
 
 
 class WeeklyTable(StoredTable):
@@ -176,14 +166,11 @@ class WeeklyTable(StoredTable):
 
 
 class BucketedTable(StoredTable):
-    """A table kept in hash buckets of ``key``. The number of buckets must never change."""
+    """A table kept in hash buckets of ``key``. The number of buckets cannot change later."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
-        super().__init__(spark, path, partition_by=f"bucket_of_{buckets}")
+        super().__init__(spark, path, partition_by=f"of_{buckets}_buckets")
         self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-        stored = self._files.glob(f"{self.path}/version=*/bucket_of_*")
-        if any(f"/{self.partition_by}=" not in folder for folder in stored):
-            raise ValueError(f"{path} was not made with {buckets} buckets")
 
     def partition_value(self) -> Column:
         """The key's bucket."""
@@ -204,11 +191,6 @@ class Journal(StoredTable):
         self.write(rows.withColumn("delivery", F.lit(delivery)), replacing=[delivery])
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, built and stored first unless a complete one is there."""
     table = StoredTable(spark, path)
@@ -225,6 +207,11 @@ def write_snapshot(spark: SparkSession, folder: str, **tables: DataFrame) -> lis
     return together(spark, *jobs)
 
 
-def _value(folder: str) -> str:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def folder_value(folder: str) -> str:
     """The value in a folder name of the form ``column=value``."""
     return posixpath.basename(folder).partition("=")[2]

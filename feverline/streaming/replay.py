@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feverline.sources.archive import ARCHIVE_SUFFIX
 from feverline.storage.files import Files
 from feverline.storage.scratch import new_folder
+from feverline.storage.tables import folder_value
 
 DELIVERIES = 3
 
@@ -37,7 +38,7 @@ def replay(rows: DataFrame, delivery: Column, job: Callable[[str, str], DataFram
     files.make_folder(landing)
     waiting = files.glob(f"{folder}/waiting/delivery=*")
     result = None
-    for number in sorted(int(path.rpartition("=")[2]) for path in waiting):
+    for number in sorted(int(folder_value(path)) for path in waiting):
         files.move(f"{folder}/waiting/delivery={number}", f"{landing}/delivery-{number}")
         result = job(landing, target)
     return job(landing, target) if result is None else result

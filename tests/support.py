@@ -84,7 +84,7 @@ def stopping_at(table: str, after_commits: int = 0) -> Iterator[None]:
     """Expect a job to stop once it has written a table's files but not marked them complete."""
     create, commits = Files.create, count()
 
-    def create_or_stop(files: Files, path: str, text: str = "") -> None:
+    def create_or_stop(files: Files, path: str, text: str) -> None:
         is_commit = path.endswith(COMPLETE_MARKER) and f"/{table}/version=" in path
         if is_commit and next(commits) >= after_commits:
             raise RuntimeError("stopped for the test")

@@ -21,7 +21,7 @@ from feverline.plans.outbreaks.views import article_daily_views
 from feverline.plans.panels.dataset import build_weekly_dataset
 from feverline.plans.panels.hourly import load_matrices
 from feverline.storage.database import append_jdbc, embedded_database
-from feverline.storage.tables import BucketedTable, Journal, StoredTable
+from feverline.storage.tables import Journal, StoredTable
 from tests.awkward_data import CASE_HEADER
 from tests.delivered_files import write_json_lines, write_lines
 from tests.support import assert_rows, data_files, rows_of, run_sql, sql_frame, stopping_at
@@ -149,7 +149,7 @@ def test_loading_a_report_again_replaces_its_rows(spark, tmp_path):
         return f"2016-02-03,A,state,local,A1,NA,NA,{count},cases"
 
     def stored(name: str):
-        return BucketedTable(spark, f"{target}/{name}", "file_name", 8).read().select("file_name")
+        return StoredTable(spark, f"{target}/{name}").read().select("file_name")
 
     target = str(tmp_path / "target")
     write_lines(tmp_path / "first" / "kept.csv", [CASE_HEADER, record(1)])

@@ -1,5 +1,7 @@
 """Every report against its SQL statement, on regular, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -27,21 +29,40 @@ def column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """All selected tests' reports, started side by side: on small tables each mostly waits."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return reports()[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folders = {case["folder"]: request.getfixturevalue(case["folder"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, case["name"], folders[case["folder"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_report_equals_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    actual, expected = reports()[name](spark, data_dir).toArrow(), run_sql(name, data_dir)
+def test_report_equals_its_sql(running, request, name, folder):
+    expected = run_sql(name, request.getfixturevalue(folder))
+    actual = running[name, folder].result()
     assert column_types(actual) == column_types(expected)
     assert_rows(actual, expected)
     assert expected.num_rows > 0 or folder != "awkward_dir"
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", UNSTATED)
-def test_report_has_no_rows_without_input(spark, empty_dir, name):
-    assert reports()[name](spark, empty_dir).collect() == []
+def test_report_has_no_rows_without_input(running, name, folder):
+    assert running[name, folder].result().num_rows == 0
 
 
+@pytest.mark.parametrize("folder", ["delivered_dir"])
 @pytest.mark.parametrize("name", FILE_READERS)
-def test_delivered_files_give_the_same_report(spark, small_dir, delivered_dir, name):
-    assert_rows(reports()[name](spark, delivered_dir), run_sql(name, small_dir))
+def test_delivered_files_give_the_same_report(running, small_dir, name, folder):
+    assert_rows(running[name, folder].result(), run_sql(name, small_dir))

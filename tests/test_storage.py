@@ -69,8 +69,14 @@ def test_a_repeated_delivery_replaces_itself(spark, weekly, tmp_path):
 
 def test_the_number_of_buckets_cannot_change(spark, weekly, tmp_path):
     BucketedTable(spark, str(tmp_path), "value", 8).write(weekly((1, "a")))
-    with pytest.raises(ValueError, match="buckets"):
-        BucketedTable(spark, str(tmp_path), "value", 80)
+    with pytest.raises(ValueError, match="8_buckets"):
+        BucketedTable(spark, str(tmp_path), "value", 80).merge(weekly((2, "a")), DataFrame.union)
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(1, "a")])
+
+
+def test_column_names_may_hold_any_character(spark, weekly, tmp_path):
+    names = ["type_b.2", "`fièvre` (x)"]
+    assert StoredTable(spark, str(tmp_path)).store(weekly((1, "a")).toDF(*names)).columns == names
 
 
 def test_materialize_rebuilds_only_what_is_unfinished(spark, weekly, tmp_path):
