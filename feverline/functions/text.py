@@ -15,7 +15,10 @@ ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD_AFTER_COMMA = r',"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*)'
+
+# On a line with more fields than this, Spark's CSV parser fails the job even in permissive mode.
+_PARSER_COLUMNS = 20_480
 
 
 def _cast_if(text: ColumnOrName, pattern: str, data_type: str) -> Column:
@@ -54,26 +57,20 @@ def without_cr(line: ColumnOrName) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def csv_record(line: ColumnOrName, names: Sequence[str], quote: str = '"') -> Column:
+def csv_record(line: ColumnOrName, names: Sequence[str]) -> Column:
     """One CSV line as a struct of untrimmed text fields, null where empty.
 
     The struct's extra field ``malformed`` is null only if the line has exactly these fields.
     """
     schema = ", ".join(f"`{name}` string" for name in (*names, "malformed"))
-    options = {"quote": quote, "escape": quote, "columnNameOfCorruptRecord": "malformed"}
-    return F.from_csv(without_cr(line), F.lit(schema), options)
+    options = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
+    overlong = (F.octet_length(line) >= _PARSER_COLUMNS) & (F.size(csv_fields(line)) > len(names))
+    return F.from_csv(F.when(overlong, "").otherwise(without_cr(line)), F.lit(schema), options)
 
 
 def csv_fields(line: ColumnOrName) -> Column:
     """One CSV line as an array, for files whose number of columns is not known in advance."""
     text = without_cr(line)
-    fields = F.regexp_extract_all(
-        F.concat(F.lit(","), text), F.lit(f',((?:"{_INSIDE_QUOTES})?[^,]*)')
-    )
-    return F.when(text.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(text, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, f'\\A"({_INSIDE_QUOTES})"?', "$1")
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_AFTER_COMMA))
+    unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(text.contains('"'), unescaped).otherwise(F.split(text, ","))

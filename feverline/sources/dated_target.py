@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import computed_once
-from feverline.functions.text import csv_record, iso_date, plain_number
+from feverline.functions.text import iso_date, plain_number, without_cr
 from feverline.sources.lines import read_lines
 
-FIELDS = ("week_end", "wili")
-
 
 def read_dated_target(spark: SparkSession, path: str) -> DataFrame:
     """``week_end, wili`` per date. A date's last line wins; a value that is no number is null."""
@@ -23,9 +20,6 @@ def malformed_target_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = read_lines(spark, path, "dated_target_lines")
-    return computed_once(lines, record=csv_record("raw_line", FIELDS, quote="")).withColumns(
-        {
-            "week_end": F.when(F.isnull("record.malformed"), iso_date("record.week_end")),
-            "wili": plain_number("record.wili"),
-        }
-    )
+    fields = F.split(without_cr("raw_line"), ",")
+    day = F.when(F.size(fields) == 2, iso_date(F.get(fields, 0)))
+    return lines.withColumns({"week_end": day, "wili": plain_number(F.get(fields, 1))})

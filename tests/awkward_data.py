@@ -281,6 +281,7 @@ def _case_report_lines(rng):
     odd += ["", "\r", "2016-02-05,a,b", "2016-02-05,a,b,c,d,e,f,1,g,", ",,,,,,,,", CASE_HEADER]
     odd += [f"{day},a,b,c,d,e,f,1,g" for day in ("2016-02-30", "2016-2-5", " 2016-02-05")]
     odd += ["2016-02-06,NA,b,NA,d,e,f,NA,", "2016-02-07,#Île\\,b,,d,e,f,3,g"]
+    odd += ["2016-02-08" + "," * 30_000, '2016-02-08,"' + "," * 30_000 + '",b,c,d,e,f,1,g']
     yield from _as_lines("odd.csv", odd)
 
 
