@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.selectors import Selector, all_of, any_of, matches
+from feverline.functions.columns import as_rows
+from feverline.functions.selectors import EVERY, Selector, all_of, any_of, matches
 from feverline.functions.weeks import day_stamp, to_epiweek, weeks_between
 from feverline.operators.records import latest, select_series
 from feverline.operators.rollups import total
@@ -31,6 +32,11 @@ class Feed:
     required: tuple[str, ...]
     optional: tuple[str, ...] = ()
 
+    @property
+    def has_grains(self) -> bool:
+        """Whether the feed is summed from timestamped counts, by day or by week."""
+        return "dates" in self.optional
+
 
 _PLACE_AND_WEEK = ("locations", "epiweeks")
 
@@ -95,7 +101,7 @@ class FeedRequest:
             raise ValueError(f"{name} requires {', '.join(lacking)}")
         if extra := sorted(given - {*feed.required, *feed.optional}):
             raise ValueError(f"{name} does not take {', '.join(extra)}")
-        if "dates" in feed.optional and len(given & set(GRAIN_SELECTORS)) != 1:
+        if feed.has_grains and len(given & set(GRAIN_SELECTORS)) != 1:
             raise ValueError(f"{name} requires exactly one of dates and epiweeks")
 
     def condition(self) -> Column:
@@ -105,6 +111,21 @@ class FeedRequest:
         tests = (_test(name, value) for name, value in self.selectors.items())
         return F.col("feed").isin(self.feeds) & all_of(tests)
 
+    def series(self) -> tuple[str, Selector | DataFrame]:
+        """The column that names a series of a timestamped feed, and the names asked for."""
+        if weekly := [name for name in self.feeds if not FEEDS[name].has_grains]:
+            raise ValueError(f"{weekly[0]} is only published weekly; use feed_select")
+        [selector] = FEEDS[self.feeds[0]].required
+        return _COLUMNS[selector], self.selectors[selector]
+
+    def period(self) -> tuple[str, Column]:
+        """The grain asked for, and the period of ``hour_ts`` where that answers the request."""
+        by_day = "dates" in self.selectors
+        period = day_stamp("hour_ts") if by_day else to_epiweek("hour_ts")
+        wanted = matches(F.hour("hour_ts"), self.selectors.get("hours", EVERY))
+        wanted &= matches(period, self.selectors["dates" if by_day else "epiweeks"])
+        return "date" if by_day else "epiweek", F.when(wanted, period)
+
 
 def _test(selector: str, value: Selector) -> Column:
     if selector == "lag":
@@ -158,30 +179,34 @@ def feed_by_lag(records: DataFrame, feeds: str | Sequence[str], lag: int, **sele
     return published_versions(feed_select(records, feeds, lag=lag, **selectors))
 
 
-def feed_at_grain(
-    hourly: DataFrame, feed: str, value: str = "view_count", **selectors
-) -> DataFrame:
-    """Sum timestamped counts to ``grain, <key>, period, <value>`` for a day or week request.
+def answer_at_grain(hourly: DataFrame, value: str, *requests: FeedRequest) -> DataFrame:
+    """Sum timestamped counts to ``grain, <key>, period, <value>``, for all requests in one scan.
 
     ``dates`` selects periods ``YYYYMMDD`` and ``epiweeks`` periods ``YYYYWW``; ``hours`` keeps some
-    hours of the day. The articles or locations may be a frame. Nothing is zero-filled.
+    hours of the day. The requests name the same series, possibly by a frame, at different grains.
+    Nothing is zero-filled.
     """
-    chosen = FeedRequest(feed, **selectors).selectors
-    if "dates" not in FEEDS[feed].optional:
-        raise ValueError(f"{feed} is only published weekly; use feed_select")
-    [series] = FEEDS[feed].required
-    grain, period = ("date", day_stamp) if "dates" in chosen else ("epiweek", to_epiweek)
-    if "hours" in chosen:
-        hourly = hourly.where(matches(F.hour("hour_ts"), chosen["hours"]))
+    key, names = requests[0].series()
+    if any(request.series() != (key, names) for request in requests):
+        raise ValueError("requests that are answered together must name the same series")
+    periods = dict(request.period() for request in requests)
+    if len(periods) < len(requests):
+        raise ValueError("requests that are answered together must differ in grain")
+    answers = as_rows(*({"grain": grain, "period": period} for grain, period in periods.items()))
     sums = (
-        hourly.withColumn("period", period("hour_ts"))
-        .where(matches("period", chosen[f"{grain}s"]))
-        .groupBy(_COLUMNS[series], "period")
+        hourly.select(key, value, answers)
+        .where(F.isnotnull("period"))
+        .groupBy("grain", key, "period")
         .agg(total(value).alias(value))
     )
-    return select_series(sums, chosen[series], _COLUMNS[series]).select(
-        F.lit(grain).alias("grain"), "*"
-    )
+    return select_series(sums, names, key).select(*sums.columns)
+
+
+def feed_at_grain(
+    hourly: DataFrame, feed: str, value: str = "view_count", **selectors
+) -> DataFrame:
+    """The daily or weekly sums that one request asks for."""
+    return answer_at_grain(hourly, value, FeedRequest(feed, **selectors))
 
 
 def feed_meta(records: DataFrame, by: Sequence[str] = ("feed",)) -> DataFrame:

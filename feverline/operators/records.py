@@ -18,9 +18,15 @@ def latest(
     ``order`` must tell a key's records apart. This is an aggregate and not a window, so a key that
     was stored millions of times shrinks to one row per task before the shuffle.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    values = (F.max_by(name, rank).alias(name) for name in records.columns if name not in keys)
-    return records.groupBy(*keys).agg(*values, *aggregates)
+    others = [name for name in records.columns if name not in (*keys, *order)]
+    if len(order) == 1:
+        # Plain columns fit a hash aggregate, while a struct makes Spark sort.
+        last = F.struct(*(F.max_by(name, *order).alias(name) for name in (*order, *others)))
+    else:
+        last = F.max(F.struct(*order, *others))
+    reduced = records.groupBy(*keys).agg(last.alias("last"), *aggregates)
+    kept = (name if name in keys else F.col("last")[name].alias(name) for name in records.columns)
+    return reduced.select(*kept, *reduced.columns[len(keys) + 1 :])
 
 
 def target_series(records: DataFrame, value_col: str = "ili") -> DataFrame:

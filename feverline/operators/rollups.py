@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import computed_once
-from feverline.functions.selectors import Span
+from feverline.functions.selectors import EVERY, Span
 from feverline.functions.weeks import epi_year, epiweek_sequence, to_epiweek, week_ending
 from feverline.operators.panels import complete_grid, dates_between
 
@@ -53,14 +53,18 @@ def daily_sums(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
     return complete_grid(sums, by, "view_date", dates_between(), {"view_count": 0, "n_hours": 0})
 
 
-def weekly_sums(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
+def weekly_sums(hourly: DataFrame, by: Sequence[str], week_ends: Span = EVERY) -> DataFrame:
     """Every series' ``view_count`` in every Sunday-to-Saturday week, labelled by ``week_end``.
 
-    The weeks run from the first to the last in the data.
+    The weeks run from the first to the last in the data, as far as they end within ``week_ends``.
     """
-    saturday = week_ending("hour_ts", "Sat").alias("week_end")
+    # Rows far outside the range only show that the data reach past it, so they share one week.
+    first, last = (F.lit(end).cast("date") for end in (week_ends.first, week_ends.last))
+    day = F.greatest(F.col("hour_ts").cast("date"), F.date_sub(first, 7))
+    saturday = week_ending(F.least(day, F.date_add(last, 7)), "Sat").alias("week_end")
     sums = hourly.groupBy(*by, saturday).agg(F.sum("view_count").alias("view_count"))
-    return complete_grid(sums, by, "week_end", dates_between(7), {"view_count": 0})
+    grid = complete_grid(sums, by, "week_end", dates_between(7), {"view_count": 0})
+    return grid.where(week_ends.holds("week_end"))
 
 
 def epiweek_sums(hourly: DataFrame, by: Sequence[str], weeks: Span | None = None) -> DataFrame:

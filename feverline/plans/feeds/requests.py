@@ -9,12 +9,27 @@ from feverline.operators import feeds
 from feverline.operators.feeds import FeedRequest
 from feverline.operators.records import union_chunks
 from feverline.plans.inputs import Inputs
+from feverline.plans.periods import TRAIN_WEEKS
 from feverline.sources.responses import ILI_FEED, VIEW_FEED
 
 POST_FEED = "twitter"
+REQUESTED_DAYS = Span(20110101, 20140104)
 REQUESTED_WEEKS = [201453, Span(201510, 201530), Span(201620, 201525)]
 
 
+def _posts(inputs: Inputs) -> DataFrame:
+    """The comments in the shape of the social-media feed."""
+    return (
+        inputs.comments()
+        .where(F.isnotnull("forum"))
+        .select(
+            F.col("forum").alias("location_code"),
+            utc_time("created_at").alias("hour_ts"),
+            F.lit(1).alias("n_comments"),
+        )
+    )
+
+
 def query_feed(spark: SparkSession, data_dir: str, feed: str, **selectors: Selector) -> DataFrame:
     """Answer one request for any feed from the table that holds it.
 
@@ -25,12 +40,7 @@ def query_feed(spark: SparkSession, data_dir: str, feed: str, **selectors: Selec
     if feed == VIEW_FEED:
         return feeds.feed_at_grain(inputs.hourly_articles(), feed, **selectors)
     if feed == POST_FEED:
-        posts = inputs.comments().select(
-            F.col("forum").alias("location_code"),
-            utc_time("created_at").alias("hour_ts"),
-            F.lit(1).alias("n_comments"),
-        )
-        return feeds.feed_at_grain(posts.dropna(), feed, "n_comments", **selectors)
+        return feeds.feed_at_grain(_posts(inputs), feed, "n_comments", **selectors)
     records = inputs.ili_as_feed() if feed == ILI_FEED else inputs.table("feed_records")
     if selectors.get("issues") is not None:
         return feeds.feed_by_issue(records, feed, **selectors)
@@ -52,29 +62,30 @@ def feed_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every location feed's series and week, and how many were stored."""
     records = Inputs(spark, data_dir).table("feed_records")
-    current = feeds.current_values(records, F.count("*").alias("n_versions"))
-    return current.select(*records.columns, "n_versions")
+    return feeds.current_values(records, F.count("*").alias("n_versions"))
 
 
 def views_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views of watched articles: by day for midnight and office hours, by week for evenings."""
     inputs = Inputs(spark, data_dir)
-    hourly, watched = inputs.hourly_articles(), inputs.watchlist()
-    requests = (
-        {"dates": Span(20110101, 20140104), "hours": [0, Span(8, 17)]},
-        {"epiweeks": Span(200801, 201352), "hours": Span(18, 23)},
+    watched = inputs.watchlist()
+    return feeds.answer_at_grain(
+        inputs.hourly_articles(),
+        "view_count",
+        FeedRequest(VIEW_FEED, articles=watched, dates=REQUESTED_DAYS, hours=[0, Span(8, 17)]),
+        FeedRequest(VIEW_FEED, articles=watched, epiweeks=TRAIN_WEEKS, hours=Span(18, 23)),
     )
-    answers = (feeds.feed_at_grain(hourly, VIEW_FEED, articles=watched, **one) for one in requests)
-    return union_chunks(*answers)
 
 
 def comments_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forum's comments by day and by epiweek, as the social-media feed serves them."""
-    answers = (
-        query_feed(spark, data_dir, POST_FEED, locations=EVERY, **{grain: EVERY})
-        for grain in feeds.GRAIN_SELECTORS
+    counts = feeds.answer_at_grain(
+        _posts(Inputs(spark, data_dir)),
+        "n_comments",
+        FeedRequest(POST_FEED, locations=EVERY, dates=EVERY),
+        FeedRequest(POST_FEED, locations=EVERY, epiweeks=EVERY),
     )
-    return union_chunks(*answers).withColumnRenamed("location_code", "forum")
+    return counts.withColumnRenamed("location_code", "forum")
 
 
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

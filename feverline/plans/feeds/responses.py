@@ -62,7 +62,7 @@ def merge_ili(spark: SparkSession, responses: str, target: str, history: str) ->
     The table starts from the feed's history. Returns it with each row's ``outcome``: ``inserted``,
     ``replaced``, ``stale`` or ``untouched``.
     """
-    table = WeeklyTable(spark, f"{target}/ili")
+    table = WeeklyTable(spark, f"{target}/ili", series="region_code")
     if not table.exists():
         revisions = read_archive(spark, history, "ili_records")
         table.write(latest(revisions, ILI_KEY, REVISION_ORDER).select(*ILI_KEY, *ILI_VALUES))
@@ -111,7 +111,7 @@ def _upsert(
         return both.withColumn("kept", kept).select(*key, "kept.*", outcome.alias("outcome"))
 
     touched = table.merge(incoming, combine)
-    # Years that this merge did not touch still carry the outcomes of an earlier one.
+    # Partitions that this merge did not touch still carry the outcomes of an earlier one.
     in_touched = table.partition_value().isin(touched)
     current = F.when(in_touched, F.col("outcome")) if touched else F.lit(None)
     return table.read().withColumn("outcome", F.coalesce(current, F.lit(otherwise)))

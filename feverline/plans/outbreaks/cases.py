@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feverline.concurrency import together
 from feverline.operators.panels import complete_grid
 from feverline.operators.rollups import case_totals
 from feverline.plans.inputs import Inputs
@@ -16,38 +17,36 @@ from feverline.sources.case_reports import (
     read_case_reports,
 )
 from feverline.sources.lines import read_lines
-from feverline.storage.scratch import new_folder
-from feverline.storage.tables import BucketedTable, StoredTable
+from feverline.storage.scratch import new_folder, pin
+from feverline.storage.tables import FileTable, StoredTable
 
 log = logging.getLogger(__name__)
 
 CASE_SERIES = ["location", "data_field"]
 
 
-def load_case_reports(
-    spark: SparkSession, reports: str, target: str, buckets: int = 8
-) -> DataFrame:
+def load_case_reports(spark: SparkSession, reports: str, target: str, parts: int = 8) -> DataFrame:
     """Load report files into the target's table ``records``, replacing files loaded before.
 
     Beside it, ``quarantine`` holds the malformed lines and ``bad_headers`` the files that don't
-    start with the expected header. Only the buckets of the loaded files are rewritten; choose
-    their number when the target is first made. Returns all records.
+    start with the expected header. The load is stored in ``parts`` pieces, of which replacing a
+    file later rewrites one, so give a large load many. Returns all records.
     """
     lines = read_lines(spark, reports, "case_report_lines")
-    parsed, files = parse_report_lines(lines), lines.select("file_name").distinct()
+    parsed, files = parse_report_lines(lines), pin(lines.select("file_name").distinct())
 
     def replace_files(name: str, rows: DataFrame) -> DataFrame:
-        table = BucketedTable(spark, f"{target}/{name}", "file_name", buckets)
-        if table.exists():
-            table.merge(files, lambda old, new: old.join(new, "file_name", "anti").union(rows))
-        else:
-            table.write(rows)
-        return table.read()
-
-    replace_files("quarantine", malformed_report_lines(parsed))
-    if mismatched := replace_files("bad_headers", header_mismatches(lines)).count():
+        return FileTable(spark, f"{target}/{name}").replace_files(files, rows, parts)
+
+    records, bad_headers, _ = together(
+        spark,
+        lambda: replace_files("records", case_records(parsed)),
+        lambda: replace_files("bad_headers", header_mismatches(lines)),
+        lambda: replace_files("quarantine", malformed_report_lines(parsed)),
+    )
+    if mismatched := bad_headers.count():
         log.warning("%d files have another header, listed in %s/bad_headers", mismatched, target)
-    return replace_files("records", case_records(parsed))
+    return records
 
 
 def case_changes(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Appending to relational tables over JDBC. Database errors are never caught."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from feverline.storage.files import Files
 from feverline.storage.scratch import new_folder, runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.feverline.jdbc."
 
 
@@ -55,7 +58,9 @@ def configured_database(spark: SparkSession) -> Database:
         return Database(url, settings)
     if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    return embedded_database(spark, new_folder(spark, "database"))
+    folder = new_folder(spark, "database")
+    log.warning("%surl is not set; using a new embedded database in %s", SETTINGS_PREFIX, folder)
+    return embedded_database(spark, folder)
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:
@@ -65,7 +70,7 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     system = getattr(spark._jvm, "java.lang.System")
     # Derby would otherwise write its log to the working directory.
     system.getProperties().putIfAbsent("derby.stream.error.file", f"{local}/derby.log")
-    return Database(f"jdbc:derby:{local}/data;create=true", connections=2)
+    return Database(f"jdbc:derby:{local}/data;create=true", connections=4)
 
 
 def append_jdbc(rows: DataFrame, database: Database, table: str, column_types: str) -> None:

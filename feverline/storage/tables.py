@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feverline.concurrency import together
-from feverline.functions.weeks import epi_year
 from feverline.storage.files import Files
 
 log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
+WEEKS_SETTING = "spark.feverline.weeksPerPartition"
+WEEKS_IN_LONGEST_YEAR = 53
 
 
 class StoredTable:
     """A table at ``path``, replaced as a whole or, given ``partition_by``, partition by partition.
 
-    The partition column holds dates, years or bucket numbers, never null. For many partitions give
+    The partition column holds dates, numbers or plain names, never null. For many partitions give
     ``cluster_by``: rows are then written in sorted ranges, so a small partition gets one file and
     a hot one is spread over many tasks. To read any table, its path is enough.
     """
@@ -155,26 +156,46 @@ class StoredTable:
 
 
 class WeeklyTable(StoredTable):
-    """A table with an ``epiweek`` column, kept by epi-year so that a merge rewrites few years."""
+    """A table keyed by ``series`` and ``epiweek``, kept in blocks of weeks.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by="epi_year")
+    A merge rewrites the blocks that it touches. They are whole epi-years unless the session sets
+    ``spark.feverline.weeksPerPartition``, which a large table should, before its first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, series: str = "article"):
+        self._weeks = int(spark.conf.get(WEEKS_SETTING, str(WEEKS_IN_LONGEST_YEAR)))
+        order = [series] if self._weeks < WEEKS_IN_LONGEST_YEAR else []
+        super().__init__(spark, path, f"first_of_{self._weeks}_weeks", order)
 
     def partition_value(self) -> Column:
-        """The epi-year; numbers that are no epiweek of a four-digit year share partition 0."""
-        return F.when(epi_year().between(1000, 9999), epi_year()).otherwise(0)
+        """The block's first epiweek. Numbers that cannot be epiweeks share partition 0."""
+        epiweek = F.col("epiweek")
+        week = epiweek % 100
+        is_week = epiweek.between(1000_01, 9999_53) & week.between(1, WEEKS_IN_LONGEST_YEAR)
+        return F.when(is_week, epiweek - (week - 1) % self._weeks).otherwise(0)
 
 
-class BucketedTable(StoredTable):
-    """A table kept in hash buckets of ``key``. The number of buckets cannot change later."""
+class FileTable(StoredTable):
+    """A table whose rows are loaded, and replaced, by whole files."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
-        super().__init__(spark, path, partition_by=f"of_{buckets}_buckets")
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by="part")
 
-    def partition_value(self) -> Column:
-        """The key's bucket."""
-        return self._bucket
+    def replace_files(self, files: DataFrame, rows: DataFrame, parts: int) -> DataFrame:
+        """Make ``rows`` the content of the ``file_name`` values in ``files``; return all rows.
+
+        The rows are hashed by file into that many new partitions. Of the stored ones, only those
+        that hold an earlier copy of one of the files are rewritten.
+        """
+        first = max(map(int, self.partitions()), default=-1) + 1
+        rows = rows.withColumn("part", first + F.pmod(F.xxhash64("file_name"), F.lit(parts)))
+        outdated = []
+        if self.exists():
+            copies = self.read().select("file_name", "part").distinct().join(files, "file_name")
+            outdated = copies.agg(F.collect_set("part")).first()[0]
+            rows = rows.unionByName(self.read(outdated).join(files, "file_name", "left_anti"))
+        self.write(rows, replacing=outdated)
+        return self.read().drop("part")
 
 
 class Journal(StoredTable):

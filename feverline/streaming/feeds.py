@@ -40,13 +40,12 @@ def follow_feed_records(
     spark: SparkSession, landing: str, target: str, every: str | None = None
 ) -> DataFrame:
     """Keep the current record of every series and week while revisions arrive in any order."""
-    current = WeeklyTable(spark, f"{target}/current")
-    arrivals = watch_archive(spark, landing, "feed_records")
+    current = WeeklyTable(spark, f"{target}/current", series="location_code")
 
     def handle(records: DataFrame, label: str) -> None:
         keep_latest(current, records, week_key(records), REVISION_ORDER, label)
 
-    return follow(arrivals, current, handle, every).select(*arrivals.columns)
+    return follow(watch_archive(spark, landing, "feed_records"), current, handle, every)
 
 
 def stream_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Replaying archived rows through a streaming job, to rebuild its tables or rehearse a change."""
+"""Replaying archived rows through a streaming job, to rehearse it on real history."""
 
 from collections.abc import Callable
 

@@ -74,6 +74,7 @@ def _pagecount_lines(rng):
         *(f"en Fever {views} 9" for views in ("x", "", "-1", "+1", "1.0", "٣", "9" * 19, "007")),
         *("EN Fever 1 9", "en.b Fever 1 9", "de Fieber x 9", "zh Zero 0 9"),
         *("en Large 2147483647 9", "en Huge 2147483647 9", "en Huge 1 9"),
+        *[f"en Short_and_vast {2**63 - 1}"] * 2,
     ]
     for day_no in range(0, 84, 3):
         day = date(2007, 12, 20) + timedelta(days=day_no)

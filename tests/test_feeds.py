@@ -51,6 +51,20 @@ def test_contradictory_requests_are_refused(feed, selectors, complaint):
         FeedRequest(feed, **minimal_selectors(feed) | selectors)
 
 
+@pytest.mark.parametrize(
+    ("second", "complaint"),
+    [
+        (FeedRequest("wiki", articles="b", epiweeks=EVERY), "same series"),
+        (FeedRequest("wiki", articles="a", dates=EVERY, hours=3), "differ in grain"),
+        (FeedRequest("gft", locations="a", epiweeks=EVERY), "only published weekly"),
+    ],
+)
+def test_only_matching_requests_share_a_scan(revisions, second, complaint):
+    first = FeedRequest("wiki", articles="a", dates=EVERY)
+    with pytest.raises(ValueError, match=complaint):
+        feeds.answer_at_grain(revisions, "feed_value", first, second)
+
+
 def test_unknown_feeds_are_refused():
     with pytest.raises(ValueError, match="unknown feed"):
         FeedRequest("weather", locations=EVERY)

@@ -32,6 +32,7 @@ def scans_of(plan: str, column: str) -> int:
         ("noise_exclusion_study", "hour_ts"),
         ("view_source_comparison", "article"),
         ("hourly_daily_sums", "hour_ts"),
+        ("views_at_grain", "hour_ts"),
         ("hourly_truth_overlay", "hour_ts"),
         ("approx_heavy_titles", "file_path"),
         ("approx_distinct_titles", "file_path"),

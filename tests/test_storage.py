@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from feverline.storage import database, scratch
-from feverline.storage.tables import BucketedTable, Journal, StoredTable, WeeklyTable, materialize
+from feverline.storage.tables import (
+    WEEKS_SETTING,
+    FileTable,
+    Journal,
+    StoredTable,
+    WeeklyTable,
+    materialize,
+)
 from tests.support import assert_rows, data_files, session_settings, stopping_at
 
 
@@ -42,12 +49,12 @@ def test_writing_leaves_other_files_in_the_folder_alone(spark, weekly, tmp_path)
 def test_only_named_and_written_partitions_are_replaced(spark, weekly, tmp_path):
     table = WeeklyTable(spark, str(tmp_path))
     table.write(weekly((201401, "a"), (201501, "b"), (201502, "c"), (201601, "d")))
-    table.write(weekly((201503, "e")), replacing=[2016])
+    table.write(weekly((201503, "e")), replacing=[201601])
     assert_rows(table.read(), [(201401, "a"), (201503, "e")])
-    assert_rows(table.read([2016]), [])
-    assert_rows(table.read([1999]), [])
+    assert_rows(table.read([201601]), [])
+    assert_rows(table.read([199901]), [])
     old = [Path(folder).parts[-2:] for folder in table.superseded()]
-    assert old == [("version=00000001", f"epi_year={year}") for year in (2015, 2016)]
+    assert old == [("version=00000001", f"first_of_53_weeks={week}") for week in (201501, 201601)]
 
 
 def test_a_labelled_merge_is_applied_once_and_to_its_years_only(spark, weekly, tmp_path):
@@ -57,7 +64,8 @@ def test_a_labelled_merge_is_applied_once_and_to_its_years_only(spark, weekly, t
     for _ in range(2):
         table.merge(weekly((201502, "c")), DataFrame.union, label="batch-1")
     assert_rows(table.read(), [(201401, "a"), (201501, "b"), (201502, "c")])
-    assert {file.parent.name for file in data_files(tmp_path) - before} == {"epi_year=2015"}
+    written = {file.parent.name for file in data_files(tmp_path) - before}
+    assert written == {"first_of_53_weeks=201501"}
 
 
 def test_a_repeated_delivery_replaces_itself(spark, weekly, tmp_path):
@@ -67,11 +75,28 @@ def test_a_repeated_delivery_replaces_itself(spark, weekly, tmp_path):
     assert_rows(journal.read(), [(1, "a", "batch-0"), (1, "c", "batch-1")])
 
 
-def test_the_number_of_buckets_cannot_change(spark, weekly, tmp_path):
-    BucketedTable(spark, str(tmp_path), "value", 8).write(weekly((1, "a")))
-    with pytest.raises(ValueError, match="8_buckets"):
-        BucketedTable(spark, str(tmp_path), "value", 80).merge(weekly((2, "a")), DataFrame.union)
-    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(1, "a")])
+def test_smaller_blocks_rewrite_fewer_weeks_and_cannot_be_changed(spark, weekly, tmp_path):
+    with session_settings(spark, {WEEKS_SETTING: "4"}):
+        table = WeeklyTable(spark, str(tmp_path), series="value")
+    table.write(weekly((201504, "a"), (201505, "b"), (201453, "c"), (7, "no week")))
+    assert table.partitions() == {"201501", "201505", "201453", "0"}
+    assert table.merge(weekly((201508, "d")), DataFrame.union) == [201505]
+    with pytest.raises(ValueError, match="4_weeks"):
+        WeeklyTable(spark, str(tmp_path)).merge(weekly((201501, "e")), DataFrame.union)
+    assert StoredTable(spark, str(tmp_path)).read().count() == 5
+
+
+def test_new_files_are_added_without_rewriting_stored_ones(spark, tmp_path):
+    def load(name: str, *values: int):
+        rows = spark.createDataFrame([(name, one) for one in values], "file_name string, n int")
+        return table.replace_files(spark.createDataFrame([(name,)], ["file_name"]), rows, parts=1)
+
+    table = FileTable(spark, str(tmp_path))
+    load("a", 1, 2)
+    assert_rows(load("b", 3), [("a", 1), ("a", 2), ("b", 3)])
+    assert table.superseded() == []
+    assert_rows(load("a", 4), [("a", 4), ("b", 3)])
+    assert_rows(load("b"), [("a", 4)])
 
 
 def test_column_names_may_hold_any_character(spark, weekly, tmp_path):
