@@ -97,9 +97,9 @@ def date_sequence(first: Column, last: Column, step_days: int = 1) -> Column:
     return F.transform(days, F.date_from_unix_date)
 
 
-def epiweek_sequence(first: Column | int, last: Column | int) -> Column:
+def epiweek_sequence(first: Column, last: Column) -> Column:
     """An array of every epiweek from ``first`` to ``last``."""
-    sundays = date_sequence(epiweek_start(F.lit(first)), epiweek_start(F.lit(last)), 7)
+    sundays = date_sequence(epiweek_start(first), epiweek_start(last), 7)
     return F.transform(sundays, to_epiweek)
 
 
@@ -120,7 +120,13 @@ def weeks_of_years(years: Span) -> Span:
     return Span(years.first * 100 + 1, last_epiweek(years.last))
 
 
+def epiweeks_in(weeks: Span) -> list[int]:
+    """Every epiweek within a range."""
+    years = range(weeks.first // 100, weeks.last // 100 + 1)
+    whole_years = (range(year * 100 + 1, last_epiweek(year) + 1) for year in years)
+    return [week for year in whole_years for week in year if week in weeks]
+
+
 def leap_weeks(weeks: Span) -> list[int]:
     """The 53rd weeks within a range of epiweeks."""
-    year_ends = (last_epiweek(year) for year in range(weeks.first // 100, weeks.last // 100 + 1))
-    return [week for week in year_ends if week % 100 == 53 and week <= weeks.last]
+    return [week for week in epiweeks_in(weeks) if week % 100 == 53]

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import computed_once
+from feverline.functions.columns import computed_once, literal_array
 from feverline.functions.selectors import EVERY, Span
-from feverline.functions.weeks import epi_year, epiweek_sequence, to_epiweek, week_ending
+from feverline.functions.weeks import epi_year, epiweeks_in, to_epiweek, week_ending
 from feverline.operators.panels import complete_grid, dates_between
 
 
@@ -130,5 +130,5 @@ def _share_of_year(counts: DataFrame, count: str, events: DataFrame, year: Colum
 
 def _on_weeks(panel: DataFrame, by: Sequence[str], weeks: Span, value: str) -> DataFrame:
     in_range = panel.withColumn("epiweek", F.when(weeks.holds(), F.col("epiweek")))
-    calendar = epiweek_sequence(weeks.first, weeks.last)
+    calendar = literal_array(epiweeks_in(weeks), "int")
     return complete_grid(in_range, by, "epiweek", calendar, {value: 0})

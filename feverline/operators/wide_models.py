@@ -8,6 +8,7 @@ process ever holds more than the chosen columns, however many series there are.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from feverline.operators.ordering import best_first
 from feverline.operators.records import split_by_time
 from feverline.storage.scratch import pin
 
-COLUMNS_PER_PASS = 64
+# Later passes fetch more, because many near copies of one series can fill a small fetch.
+COLUMNS_PER_PASS = (64, 256, 1024)
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ class SignalMatrix:
         return self._columns.select("article", slope.alias("coefficient"))
 
     def backtest(self, models: Sequence[SparseModel], **labels: pa.Array) -> DataFrame:
-        """The models' predictions labelled by ``split``; each of ``labels`` has a value a model."""
+        """The models' predictions by ``split``. ``labels`` are columns with one value per model."""
         model_of_row = np.repeat(np.arange(len(models)), len(self.weeks))
         table = {name: values.take(model_of_row) for name, values in labels.items()} | {
             "epiweek": np.tile(self.weeks, len(models)),
@@ -117,19 +119,20 @@ def fit_lasso(matrix: SignalMatrix, alphas: Sequence[float]) -> dict[float, Spar
     if matrix.is_empty():
         return {}
     working: dict[str, np.ndarray] = {}
-    while True:
+    for count in chain(COLUMNS_PER_PASS, repeat(COLUMNS_PER_PASS[-1])):
         models = [matrix.fit(working, partial(solvers.lasso, alpha=alpha)) for alpha in alphas]
         residuals = [(matrix.target - model.predicted)[matrix.training] for model in models]
         worst = partial(solvers.worst_lasso_excess, residuals=residuals, alphas=alphas)
         offenders = {
             name: column
-            for name, column, excess in matrix.best(worst, COLUMNS_PER_PASS)
+            for name, column, excess in matrix.best(worst, count)
             if excess > 0 and name not in working
         }
         if not offenders:
-            return dict(zip(alphas, models, strict=True))
+            break
         used = {name for model in models for name, slope in model.slopes.items() if slope}
         working = {name: working[name] for name in sorted(used)} | offenders
+    return dict(zip(alphas, models, strict=True))
 
 
 def select_forward(matrix: SignalMatrix, steps: int, min_gain: float) -> list[SparseModel]:

@@ -39,11 +39,11 @@ def comment_weekly_trend(
     """Each Monday-to-Sunday week's share of its year's comments, also scaled to 0-1.
 
     The window on ``week_end`` is ``[start, end]``, or ``(start, end]`` with ``closed="right"``, and
-    applies after scaling. Comments without a usable time are stored at ``rejects``.
+    applies after scaling. Comments without a usable time are listed at ``rejects``.
     """
     comments = read_event_log(spark, Inputs(spark, data_dir).path("forum_comments"))
     rejects = rejects or new_folder(spark, "untimed-comments")
-    StoredTable(spark, rejects).write(untimed_comments(comments))
+    StoredTable(spark, rejects).write(untimed_comments(comments).drop("body_text"))
     shares = pin(weekly_share_of_year(timed_comments(comments), "n_comments"))
     scaled = minmax_normalize(shares, [], scaled_share="year_share")
     return slice_time(scaled, "week_end", start, end, closed)

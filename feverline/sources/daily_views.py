@@ -26,7 +26,7 @@ def read_view_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """``response_id, project`` where the body is not one complete JSON object."""
-    return responses.where(whole_object("json_body", DAYS).isNull()).drop("json_body")
+    return responses.where(whole_object("json_body", "struct<>").isNull()).drop("json_body")
 
 
 def daily_views(

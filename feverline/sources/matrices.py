@@ -22,24 +22,14 @@ class HourlyMatrices:
     """The exports held by ``lines``, a frame of ``file_name, line_no, raw_line``."""
 
     def __init__(self, lines: DataFrame):
-        first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        headers = lines.join(broadcast_if_small(pin(first)), ["file_name", "line_no"], "left_semi")
-        self._headers = pin(
-            headers.distinct().select(
-                "file_name",
-                F.col("line_no").alias("header_no"),
-                csv_fields("raw_line").alias("names"),
-            )
-        )
+        self._headers = broadcast_if_small(pin(_headers(lines)))
         shapes = self._headers.select("file_name", "header_no", F.size("names").alias("width"))
-        body = spread(lines, "file_name", "line_no").join(broadcast_if_small(shapes), "file_name")
+        body = spread(lines, "file_name", "line_no").join(shapes, "file_name")
         body = computed_once(body.where("line_no > header_no"), fields=csv_fields("raw_line"))
-        self._body = computed_once(body, hour_ts=iso_time(F.get("fields", 0))).withColumn(
-            "reason",
-            F.when(F.size("fields") != F.col("width"), "field_count").when(
-                F.isnull("hour_ts"), "bad_timestamp"
-            ),
-        )
+        body = computed_once(body, hour_ts=iso_time(F.get("fields", 0)))
+        misfit, untimed = F.size("fields") != F.col("width"), F.isnull("hour_ts")
+        reason = F.when(misfit, "field_count").when(untimed, "bad_timestamp")
+        self._body = body.withColumn("reason", reason)
 
     def malformed_lines(self) -> DataFrame:
         """The lines that don't fit their header or have no real time, each with its ``reason``."""
@@ -68,6 +58,15 @@ class HourlyMatrices:
         return named.select("file_name", "series_name", "period", "views")
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``header_no`` and ``names``, found without sorting any lines."""
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    headers = lines.join(broadcast_if_small(pin(first)), ["file_name", "line_no"], "left_semi")
+    return headers.distinct().select(
+        "file_name", F.col("line_no").alias("header_no"), csv_fields("raw_line").alias("names")
+    )
+
+
 def read_hourly_matrix(spark: SparkSession, path: str) -> HourlyMatrices:
     """Open one export, a folder of exports or an archive of their lines."""
     return HourlyMatrices(read_lines(spark, path, "matrix_lines"))

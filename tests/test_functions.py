@@ -49,6 +49,7 @@ def test_chart_dates_follow_monday_based_week_numbers(spark):
 
 def test_53rd_weeks():
     assert weeks.leap_weeks(Span(200750, 201652)) == [200853, 201453]
+    assert weeks.epiweeks_in(Span(201452, 201501)) == [201452, 201453, 201501]
     assert weeks.leap_weeks(Span(200901, 201452)) == []
     assert weeks.weeks_of_years(Span(2008, 2014)) == Span(200801, 201453)
 

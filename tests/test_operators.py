@@ -213,7 +213,7 @@ def test_single_and_multiple_regression_agree_on_one_predictor(frame):
 
 
 def test_lasso_over_far_more_series_than_weeks_equals_the_dense_solution(frame, monkeypatch):
-    monkeypatch.setattr(wide_models, "COLUMNS_PER_PASS", 8)
+    monkeypatch.setattr(wide_models, "COLUMNS_PER_PASS", (8,))
     rng = np.random.default_rng(4)
     x = rng.random((20, 600))
     y = x[:, [5, 300, 599]] @ [3, -2, 4]
