@@ -38,6 +38,12 @@ SCHEMAS = {
 
 ARCHIVE_SUFFIX = ".parquet"
 
+# Notes and half-written files lie beside the real ones in a delivery folder.
+CSV_FILES = "*.{csv,CSV,csv.gz}"
+
+# A backlog is worked off in batches of this size, so that a stop loses one batch at most.
+BYTES_PER_BATCH = 256 * 1024**3
+
 
 def is_archive(path: str) -> bool:
     """Whether a path names a Parquet archive rather than delivered files."""
@@ -77,7 +83,9 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
 
     By default Spark ignores a new file whose time is a week behind the newest one it has seen.
     """
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=BYTES_PER_BATCH
+    )
 
 
 def watch_archive(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from feverline.functions.selectors import Span
 from feverline.functions.weeks import utc_day
 from feverline.sources.archive import (
+    CSV_FILES,
     SCHEMAS,
     arriving_files,
     is_archive,
@@ -28,7 +29,7 @@ def read_event_log(spark: SparkSession, path: str, time_col: str = "created_utc"
     """
     if is_archive(path):
         return read_archive(spark, path, "forum_comments")
-    text = spark.read.options(**CSV_DIALECT).csv(path)
+    text = spark.read.options(**CSV_DIALECT).csv(path, pathGlobFilter=CSV_FILES)
     return _typed(text.withColumn("created_utc", F.col(time_col)))
 
 
@@ -38,7 +39,7 @@ def watch_event_log(spark: SparkSession, path: str) -> DataFrame:
         return watch_archive(spark, path, "forum_comments")
     names = StructType.fromDDL(SCHEMAS["forum_comments"]).names
     reader = arriving_files(spark).schema(", ".join(f"{name} string" for name in names))
-    return _typed(reader.options(**CSV_DIALECT).csv(path, pathGlobFilter="*.csv"))
+    return _typed(reader.options(**CSV_DIALECT).csv(path, pathGlobFilter=CSV_FILES))
 
 
 def timed_comments(comments: DataFrame) -> DataFrame:

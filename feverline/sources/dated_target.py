@@ -19,7 +19,7 @@ def malformed_target_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = read_lines(spark, path, "dated_target_lines")
+    lines = read_lines(spark, path, "dated_target_lines", names="*")
     fields = F.split(without_cr("raw_line"), ",")
     day = F.when(F.size(fields) == 2, iso_date(F.get(fields, 0)))
     return lines.withColumns({"week_end": day, "wili": plain_number(F.get(fields, 1))})

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feverline.operators.joins import broadcast_if_small
-from feverline.sources.archive import arriving_files, is_archive, read_archive, watch_archive
+from feverline.sources.archive import (
+    CSV_FILES,
+    arriving_files,
+    is_archive,
+    read_archive,
+    watch_archive,
+)
 from feverline.storage.scratch import pin
 
 
-def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """``file_name, line_no, raw_line`` for a file, a folder of files or an archive of ``table``.
+def read_lines(spark: SparkSession, path: str, table: str, names: str = CSV_FILES) -> DataFrame:
+    """``file_name, line_no, raw_line`` for the files called ``names``, or an archive of ``table``.
 
     Lines are numbered within each file split and then shifted by the lines of the splits before
     it, so a large file never passes through one task. They are pinned first, because a second scan
@@ -18,7 +24,7 @@ def read_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     if is_archive(path):
         return read_archive(spark, path, table)
     lines = pin(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(path, lineSep="\n", pathGlobFilter=names).select(
             *_name_and_line(),
             F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -41,7 +47,7 @@ def watch_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stream of ``file_name, raw_line`` for the CSV files that land in a folder."""
     if is_archive(path):
         return watch_archive(spark, path, table).select("file_name", "raw_line")
-    files = arriving_files(spark).text(path, lineSep="\n", pathGlobFilter="*.csv")
+    files = arriving_files(spark).text(path, lineSep="\n", pathGlobFilter=CSV_FILES)
     return files.select(*_name_and_line())
 
 

@@ -15,9 +15,10 @@ from tests.support import assert_rows, session_settings
 
 
 def test_lines_are_numbered_across_file_splits(spark, tmp_path):
-    files = {"a b+%20é.csv": [f"line {n}\r" for n in range(900)], "short.csv": ["", "x"]}
+    files = {"a b+%20é.csv": [f"line {n}\r" for n in range(900)], "short.csv.gz": ["", "x"]}
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
+    write_lines(tmp_path / "unfinished.csv.tmp", ["ignored"])
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert_rows(read_lines(spark, str(tmp_path), "matrix_lines"), expected)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from feverline.sources import archive
 from feverline.storage.tables import Journal, StoredTable
 from feverline.streaming.events import follow_case_reports, follow_comments
 from feverline.streaming.feeds import follow_feed_records, follow_responses
@@ -106,6 +107,17 @@ def test_a_report_resent_under_another_name_counts_again(spark, folders, landing
     assert_rows(quarantined(spark, tmp_path, "reason"), [("field_count",)] * 2)
 
 
+def test_a_backlog_is_committed_batch_by_batch(spark, folders, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "BYTES_PER_BATCH", 1)
+    for number in range(3):
+        write_lines(landing / f"{number}.csv", ["2016-02-03,A,state,local,A1,NA,NA,4,cases"])
+    with stopping_at("totals", after_commits=2):
+        follow_case_reports(*folders)
+    so_far = StoredTable(spark, f"{tmp_path}/target/totals").read()
+    assert_rows(so_far, [(date(2016, 2, 3), "local", 8, 2)])
+    assert_rows(follow_case_reports(*folders), [(date(2016, 2, 3), "local", 12, 3)])
+
+
 def test_a_corrected_count_corrects_its_estimate(spark, folders, landing, tmp_path):
     models = str(tmp_path / "models")
     lines = spark.createDataFrame([("a", 1.0, 0.5)], ["article", "intercept", "slope"])
