@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from feverline.catalog import reports
 from feverline.functions.selectors import EVERY, Selector, Span
 from feverline.operators.feeds import FEEDS
-from feverline.plans.feeds.requests import query_feed
 from feverline.plans.feeds.responses import merge_ili, merge_views
+from feverline.plans.feeds.selections import query_feed
 from feverline.plans.logs.audit import audit_pagecounts
 from feverline.plans.logs.interest import store_weekly_shares
 from feverline.plans.logs.totals import backfill_pagecounts, load_pagecounts, publish_pagecounts

@@ -24,7 +24,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def with_group_size(rows: DataFrame, key: str, spread_by: str, size: str) -> DataFrame:
-    """Add the number of rows that share each row's ``key``, however large a group is.
+    """Add the number of rows that share each row's non-null ``key``, however large a group is.
 
     A group is salted into slices by the column ``spread_by``. Only the slices' counts meet in one
     task, and the rows are joined to their own slice.
@@ -63,7 +63,8 @@ def bucket_by_interval(events: DataFrame, time: str, periods: DataFrame) -> Data
         "interval_day", F.explode(date_sequence(first.cast("date"), last.cast("date")))
     )
     same_day = F.col(time).cast("date") == F.col("interval_day")
-    return events.join(days, same_day & F.col(time).between(first, last)).drop("interval_day")
+    placed = events.join(broadcast_if_small(days), same_day & F.col(time).between(first, last))
+    return placed.drop("interval_day")
 
 
 def source_diff(

@@ -9,11 +9,11 @@ from feverline.operators import feeds
 from feverline.operators.feeds import FeedRequest
 from feverline.operators.records import union_chunks
 from feverline.plans.inputs import Inputs
-from feverline.plans.periods import TRAIN_WEEKS
 from feverline.sources.responses import ILI_FEED, VIEW_FEED
 
 POST_FEED = "twitter"
-REQUESTED_DAYS = Span(20110101, 20140104)
+DAYTIME_VIEWS = {"dates": Span(20110101, 20140104), "hours": [0, Span(8, 17)]}
+EVENING_VIEWS = {"epiweeks": Span(200801, 201352), "hours": Span(18, 23)}
 REQUESTED_WEEKS = [201453, Span(201510, 201530), Span(201620, 201525)]
 
 
@@ -72,8 +72,8 @@ def views_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.answer_at_grain(
         inputs.hourly_articles(),
         "view_count",
-        FeedRequest(VIEW_FEED, articles=watched, dates=REQUESTED_DAYS, hours=[0, Span(8, 17)]),
-        FeedRequest(VIEW_FEED, articles=watched, epiweeks=TRAIN_WEEKS, hours=Span(18, 23)),
+        FeedRequest(VIEW_FEED, articles=watched, **DAYTIME_VIEWS),
+        FeedRequest(VIEW_FEED, articles=watched, **EVENING_VIEWS),
     )
 
 

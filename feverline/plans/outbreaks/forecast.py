@@ -44,7 +44,7 @@ def outbreak_curve(records: DataFrame) -> DataFrame:
     now = F.col("now")
     before, after = (F.get("curve", F.col("position") + step) for step in (-1, 1))
 
-    def daily_growth(start, end):
+    def daily_growth(start: Column, end: Column) -> Column:
         days = F.datediff(end["report_date"], start["report_date"])
         return (end["cases"] - start["cases"]) / days
 

@@ -58,6 +58,15 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._marker())
 
+    @property
+    def progress_folder(self) -> str:
+        """Where a stream that feeds the table notes which files it has read."""
+        return f"{self.path}/_progress"
+
+    def is_streamed(self) -> bool:
+        """Whether a stream feeds the table."""
+        return self._files.exists(self.progress_folder)
+
     def partitions(self) -> set[str]:
         """The stored partition values as text, including those stored without rows."""
         return set(self._marker().get("folders", ()))

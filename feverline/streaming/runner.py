@@ -20,10 +20,12 @@ def follow(
     keeps it running. Progress is kept inside the table's folder, so the two cannot drift apart. A
     batch that was interrupted comes again with the same rows and label.
     """
+    if table.exists() and not table.is_streamed():
+        raise ValueError(f"{table.path} has no stream progress, so its input would count again")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
         arrivals.writeStream.foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
-        .option("checkpointLocation", f"{table.path}/_progress")
+        .option("checkpointLocation", table.progress_folder)
         .trigger(**trigger)
         .start()
     )

@@ -5,7 +5,7 @@ import pytest
 from feverline.functions.selectors import EVERY, Span
 from feverline.operators import feeds
 from feverline.operators.feeds import FEEDS, FeedRequest
-from feverline.plans.feeds.requests import query_feed
+from feverline.plans.feeds.selections import query_feed
 from tests.support import assert_rows
 
 SINGLE_VALUES = {"query": "velkar fever", "system": "sys_a", "epiweek": 201601}

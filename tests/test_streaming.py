@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from feverline.plans.logs.totals import backfill_pagecounts, load_pagecounts
 from feverline.sources import archive
 from feverline.storage.tables import Journal, StoredTable
 from feverline.streaming.events import follow_case_reports, follow_comments
@@ -47,6 +48,17 @@ def test_each_log_file_counts_once_however_late(spark, folders, landing, tmp_pat
     assert_rows(quarantined(spark, tmp_path, "raw_line"), [("en Fever",)])
 
 
+def test_loads_and_streams_do_not_share_a_table(spark, landing, tmp_path):
+    write_lines(landing / "pagecounts-20080104-000000.gz", ["en Fever 1 1"])
+    loaded, streamed = ((spark, str(landing), str(tmp_path / name)) for name in "ab")
+    load_pagecounts(*loaded)
+    with pytest.raises(ValueError, match="no stream progress"):
+        follow_pagecounts(*loaded)
+    follow_pagecounts(*streamed)
+    with pytest.raises(ValueError, match="fed by a stream"):
+        backfill_pagecounts(*streamed, date(2008, 1, 4), date(2008, 1, 5))
+
+
 def test_a_batch_stored_just_before_a_stop_is_not_added_again(folders, landing, monkeypatch):
     def write_then_stop(*arguments, **options):
         write(*arguments, **options)
