@@ -16,6 +16,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
         return sorted(self.glob_descending(pattern))
@@ -35,11 +39,11 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         stream = self._system.create(self._path(f"{path}.partial"), False)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.move(f"{path}.partial", path)
