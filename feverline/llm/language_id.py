@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feverline.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from feverline.llm.runtime import Batches, map_batches, per_text, settle, utf8
 from feverline.llm.texts import Texts, lists, offsets_of, run_starts, structs
-from feverline.operators.ordering import number_rows
+from feverline.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 FEATURE_BITS = 18
@@ -51,7 +51,7 @@ class LanguageClassifier:
         """Learn from the rows of ``(text, lang)`` that have a letter and a non-null language.
 
         Document frequencies come from all of them. The weights and the temperature come from at
-        most ``max_examples`` distinct whole texts, equally many per language where there are
+        most ``max_examples`` distinct whole texts, about as many per language where there are
         enough, drawn by a hash of the text; every fifth is held back for the temperature.
         """
         usable = docs.where(_has_letter() & F.col("lang").isNotNull())
@@ -67,7 +67,8 @@ class LanguageClassifier:
             for flat in (coded.indices, values.flatten())
         ]
         fitting, held_back = [], []
-        for place, example in zip(sample["place"].to_pylist(), map(Example, labels, *rows)):
+        places = 1 + np.arange(len(labels)) - np.searchsorted(labels, labels)
+        for place, example in zip(places, map(Example, labels, *rows)):
             (fitting if place % CALIBRATION_EVERY else held_back).append(example)
 
         weights = learner.fit(fitting, len(coded.dictionary), len(languages))
@@ -159,11 +160,13 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _featured_sample(texts: DataFrame, idf: np.ndarray, max_examples: int) -> pa.Table:
-    """The drawn texts' ``lang``, ``place`` in it, ``features`` and ``values``, in a fixed order."""
-    texts = texts.withColumn("draw", F.xxhash64("data"))
+    """The drawn texts' ``lang``, ``features`` and ``values``, ordered by language and hash."""
+    texts = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("data"), 1))
     draws = settle(texts.select("lang", "draw").distinct())
-    drawn = number_rows(draws, ["draw"], "place", by=["lang"]).where(F.col("place") <= max_examples)
-    drawn = drawn.orderBy("place", "lang").limit(max_examples)
+    # The hashes are uniform, so this is about a text's place within its language.
+    place = F.col("draw") / 2.0**63 * F.col("count")
+    sized = draws.join(broadcast_if_small(draws.groupBy("lang").count()), "lang")
+    drawn = sized.where(place <= 2 * max_examples).orderBy(place, "lang").limit(max_examples)
     shared_idf = texts.sparkSession.sparkContext.broadcast(idf)
 
     def vectors(some: Texts) -> pa.Array:
@@ -173,6 +176,6 @@ def _featured_sample(texts: DataFrame, idf: np.ndarray, max_examples: int) -> pa
 
     vector = per_text("data", vectors, "features array<int>, values array<float>", _SLICE_BYTES)
     sample = texts.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    sample = sample.select("lang", "place", vector.alias("vector"))
-    table = sample.select("lang", "place", "vector.*").toArrow()
-    return table.sort_by([("lang", "ascending"), ("place", "ascending")])
+    sample = sample.select("lang", "draw", vector.alias("vector"))
+    table = sample.select("lang", "draw", "vector.*").toArrow()
+    return table.sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, computed_once
 from feverline.llm.decision_lists import DecisionList
-from feverline.llm.runtime import per_text
+from feverline.llm.runtime import per_text, sample_by_hash
 from feverline.llm.texts import Texts, run_starts, structs
 
 MIN_WORDS = 50
@@ -67,13 +67,9 @@ def learn_quality_rules(
     of those only on the ones that pass the fixed rules. Labels with a null are ignored; of several
     for one id the lowest counts. Without usable labels the list is empty and rejects nothing.
     """
-    drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
-        .groupBy("doc_id")
-        .agg((F.min("quality") == 0).alias("bad"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    usable = labels.dropna(subset=["doc_id", "quality"])
+    outcomes = usable.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
+    drawn = sample_by_hash(outcomes, max_examples, "doc_id")
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     measured = computed_once(labelled, statistics=text_statistics("text"))
     features = quality_features(F.col("statistics"))

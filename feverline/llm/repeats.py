@@ -156,7 +156,7 @@ def _united(spans: str) -> Column:
 
 
 def _segments(texts: Texts, min_bytes: int, anchor_bytes: int) -> pa.Array:
-    """Each text's segments. Short texts are hashed together, a long one in overlapping stretches."""
+    """Each text's segments. Short texts are hashed together and a long one in stretches."""
     listed = []
     for some in texts.slices(_HASHED_AT_ONCE):
         firsts = range(0, len(some.data) - min_bytes + 1, _HASHED_AT_ONCE)

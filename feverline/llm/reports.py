@@ -123,10 +123,11 @@ def bpe_round_trips(spark: SparkSession, data_dir: str, tokenizers: str | None =
     ranks = read_ranks(settings.tokenizer_file(settings.RANKS_FILE, tokenizers))
     coded = BytePairEncoding(spark, ranks).round_trip("text").alias("coded")
     docs = read_table(spark, data_dir, "documents").select("doc_id", coded)
+    spelled = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
     return docs.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 

@@ -49,6 +49,13 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def sample_by_hash(rows: DataFrame, size: int, *columns: str) -> DataFrame:
+    """At most ``size`` rows, the same in every run. Thinning first keeps the final merge small."""
+    draw = F.xxhash64(*columns)
+    thinned = rows.where(draw % (1 + rows.count() // (4 * size)) == 0)
+    return thinned.orderBy(draw).limit(size)
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The text's bytes; none for a null."""
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))

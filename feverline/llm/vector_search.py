@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column
-from feverline.llm.runtime import Batches, map_batches, settle
+from feverline.llm.runtime import Batches, map_batches, sample_by_hash, settle
 from feverline.llm.texts import offsets_of
 from feverline.operators.ordering import top_k
 
@@ -93,12 +93,11 @@ class PivotIndex:
         """
         rows = settle(_usable(rows))
         count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        draw = F.xxhash64("vec_id", "vector")
-        sample = rows.where(F.pmod(draw, F.lit(1 + count // (2 * sample_rows))) == 0)
-        sample = sample.orderBy(draw).limit(sample_rows).toArrow()["vector"].combine_chunks()
+        sample = sample_by_hash(rows, sample_rows, "vec_id", "vector").toArrow()
+        sample = _matrix(sample["vector"].combine_chunks(), width or 1).astype(float)
         shard_rows = min(shard_rows, 1 + count // n_pivots)
         n_rings = min(MAX_RINGS, 1 + count // (n_pivots * shard_rows))
-        pivots, radii = _fit_pivots(_matrix(sample, width or 1).astype(float), n_pivots, n_rings)
+        pivots, radii = _fit_pivots(sample, n_pivots, n_rings)
 
         schema = "vec_id long, row_no long, vector array<long>, ring long, radius double, "
         keyed = settle(map_batches(rows, _key_rows, schema + "length double", pivots, radii))
