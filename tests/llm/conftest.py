@@ -3,17 +3,24 @@
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, corpus, stored_rows, with_clashing_columns
+from tests.support import session_settings
+
+
+@pytest.fixture(scope="module", autouse=True)
+def few_partitions(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
 
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Nulls, repeated ids and rows, empty and very long texts, and extra columns."""
-    return with_clashing_columns(corpus(spark, ODD_ROWS)).coalesce(2).cache()
+    return with_clashing_columns(corpus(spark, ODD_ROWS))
 
 
 @pytest.fixture(scope="session")
 def no_docs(spark):
-    return corpus(spark, []).coalesce(1)
+    return corpus(spark, [])
 
 
 @pytest.fixture(scope="session")

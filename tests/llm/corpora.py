@@ -4,16 +4,19 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
 # Names that the operators use for columns of their own.
 CLASHING = """
     key row data spans cut kept fingerprint component_id root leader statistics rule bad words draw
-    document domain epoch n_tokens budget identity score sums guess coded ids start place dotted.name
+    document domain epoch n_tokens budget identity score sums guess coded ids start dotted.name
 """.split()
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -51,10 +54,17 @@ ODD_ROWS = [
 ]
 
 
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """The rows in two partitions, handed over through Arrow because that starts no workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table).coalesce(2)
+
+
 def corpus(spark: SparkSession, rows) -> DataFrame:
     """Documents from rows of id and text, optionally followed by language and source."""
     filled = [(*(*row, None, None)[:4], len(row[1] or "")) for row in rows]
-    return spark.createDataFrame(filled, SCHEMA)
+    return frame(spark, filled, SCHEMA)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def test_the_whole_text_and_nothing_else_decides(spark, classifier):
 
 def test_an_empty_corpus_teaches_no_language(spark, classifier, no_docs):
     assert classifier.predict(no_docs).collect() == []
-    assert LanguageClassifier.train(no_docs).predict(corpus(spark, [(1, "a")])).first() == (1, "und", 0)
+    untaught = LanguageClassifier.train(no_docs)
+    assert untaught.predict(corpus(spark, [(1, "a")])).first() == (1, "und", 0)
 
 
 def test_the_penalty_zeroes_uninformative_weights():

@@ -7,10 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feverline.llm import reports
-from feverline.llm.mixing import LEAF, Recipe, leaf_budgets, mix
-from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, prose, words_of
-
-SUPPLY = [("web", "en", "a", 1000), ("web", "en", "b", 10), ("web", "fr", "c", 150), ("books", "en", "d", 200)]
+from feverline.llm.mixing import Recipe, leaf_budgets, mix
+from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, frame, prose, words_of
+
+SUPPLY = [
+    ("web", "en", "a", 1000),
+    ("web", "en", "b", 10),
+    ("web", "fr", "c", 150),
+    ("books", "en", "d", 200),
+]
 WEIGHTS = Recipe(domains={"web": 3, "books": 1}, languages={"en": 2, "fr": 1})
 
 
@@ -26,7 +31,7 @@ WEIGHTS = Recipe(domains={"web": 3, "books": 1}, languages={"en": 2, "fr": 1})
     ],
 )
 def test_shortages_go_to_the_nearest_relatives(spark, changes, expected):
-    leaves = spark.createDataFrame(SUPPLY, [*LEAF, "supply"])
+    leaves = frame(spark, SUPPLY, "domain string, lang string, source string, supply long")
     budgets = leaf_budgets(leaves, replace(WEIGHTS, **changes)).orderBy("source")
     assert [row.budget for row in budgets.collect()] == expected
 

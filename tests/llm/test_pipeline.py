@@ -2,9 +2,9 @@
 
 import pytest
 
-import corpus_pipeline
+from corpus_pipeline import STAGES, run
 from feverline.storage.tables import StoredTable
-from tests.llm.corpora import CLASHING, COLUMNS, ODD_ROWS, bag, corpus, prose
+from tests.llm.corpora import CLASHING, COLUMNS, ODD_ROWS, bag, corpus, frame, prose
 
 CLEAN = {no: prose(no, 400) for no in range(40)}
 PASSAGE = f" {prose(99, 90)} "
@@ -18,16 +18,20 @@ FAULTY = {
 }
 
 
+def write_labels(spark, folder, labels):
+    frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+
+
 def test_each_stage_removes_its_fault_and_a_rerun_reuses_them(spark, tmp_path):
-    rows = [(no, text, "en", "src1" if no < 100 else "src12") for no, text in (CLEAN | FAULTY).items()]
+    rows = [(*row, "en", "src1") for row in CLEAN.items()]
+    rows += [(*row, "en", "src12") for row in FAULTY.items()]
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    labels = [(no, int(no < 100), 0) for no in [*range(20), *range(110, 116)]]
-    spark.createDataFrame(labels, ["doc_id", "quality", "toxic"]).write.parquet(f"{tmp_path}/labels.parquet")
+    write_labels(spark, tmp_path, [(no, int(no < 100)) for no in [*range(20), *range(110, 116)]])
 
-    encoded = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").collect()
-    tables = [StoredTable(spark, f"{tmp_path}/work/{name}").read() for name, _ in corpus_pipeline.STAGES[:-1]]
+    encoded = run(spark, str(tmp_path), f"{tmp_path}/work").collect()
+    tables = [StoredTable(spark, f"{tmp_path}/work/{name}").read() for name, _ in STAGES[:-1]]
     assert all(table.columns == COLUMNS for table in tables)
-    good, distinct, cut, mixed = ({row.doc_id: row.text for row in table.collect()} for table in tables)
+    good, distinct, cut, mixed = (dict(one.select("doc_id", "text").collect()) for one in tables)
     assert good.keys() == {*CLEAN, 100, 101, 102, 103}
     assert distinct.keys() == {*CLEAN, 102, 103}
     assert cut == {no: text.replace(PASSAGE, "") for no, text in distinct.items()}
@@ -36,15 +40,15 @@ def test_each_stage_removes_its_fault_and_a_rerun_reuses_them(spark, tmp_path):
     assert bag((row.doc_id, row.round_trips) for row in encoded) == bag((no, True) for no in mixed)
 
     files = sorted(tmp_path.rglob("*"))
-    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").count() == len(encoded)
+    assert run(spark, str(tmp_path), f"{tmp_path}/work").count() == len(encoded)
     assert sorted(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("name, kept", list(zip(dict(corpus_pipeline.STAGES), [6, 12, 11, 13, len(ODD_ROWS)])))
+@pytest.mark.parametrize("name, kept", list(zip(dict(STAGES), [6, 12, 11, 13, len(ODD_ROWS)])))
 def test_every_stage_takes_odd_and_empty_input(spark, odd_docs, no_docs, tmp_path, name, kept):
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    stage = dict(corpus_pipeline.STAGES)[name]
+    write_labels(spark, tmp_path, [])
+    stage = dict(STAGES)[name]
     result = stage(spark, odd_docs, str(tmp_path))
     assert len(result.collect()) == kept
-    assert stage is corpus_pipeline.encode_tokens or result.columns == COLUMNS + CLASHING
+    assert name == "byte_bpe" or result.columns == COLUMNS + CLASHING
     assert stage(spark, no_docs, str(tmp_path)).collect() == []

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feverline.llm import reports
 from feverline.llm.decision_lists import Condition, DecisionList
 from feverline.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
-from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, words_of
+from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, frame, words_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -18,7 +18,7 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + step for at, one in enumerate(windows) if seen[one] > 1 for step in range(3)})
+    repeats = len({at + no for at, one in enumerate(windows) if seen[one] > 1 for no in range(3)})
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -32,7 +32,7 @@ def test_the_report_counts_like_plain_python(spark, medium_dir, stored_docs):
 
 
 def test_odd_rows_are_counted_and_filtered(spark, odd_docs):
-    labels = spark.createDataFrame([(None, 0), (1, None), (1, 1), (1, 1)], "doc_id long, quality int")
+    labels = frame(spark, [(None, 0), (1, None), (1, 1), (1, 1)], "doc_id long, quality int")
     assert (rules := learn_quality_rules(odd_docs, labels)) == DecisionList()
     expected = [(doc_id, *counts_of(text)) for doc_id, text in ODD_ROWS]
     assert bag(judge_quality(odd_docs, rules).select("doc_id", *COUNTS)) == bag(expected)
@@ -52,7 +52,8 @@ def test_the_fixed_rules_at_their_bounds(spark):
 
 def test_an_empty_corpus_has_no_rules_or_verdicts(spark, no_docs, small_dir):
     rules = learn_quality_rules(no_docs, reports.read_table(spark, small_dir, "labels"))
-    assert judge_quality(no_docs, rules).collect() == drop_low_quality(no_docs, rules).collect() == []
+    assert judge_quality(no_docs, rules).collect() == []
+    assert drop_low_quality(no_docs, rules).collect() == []
 
 
 def test_learned_rules_hold_on_unseen_labels(spark, medium_dir):
@@ -75,6 +76,7 @@ def test_a_conjunction_is_learned_despite_wrong_labels(spark):
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = DecisionList(([Condition("id", True, 1), Condition("id", False, 2)], [Condition("id", True, 0)]))
+    narrow = [Condition("id", True, 1), Condition("id", False, 2)]
+    rules = DecisionList((narrow, [Condition("id", True, 0)]))
     named = spark.range(4).select(rules.first_match({"id": F.col("id")})).collect()
     assert [name for name, in named] == [None, "id > 0", "id > 1 and id <= 2", "id > 0"]

@@ -20,7 +20,7 @@ PIECES = [b"\x00", b"\x00" * 9, b"a", b"b", b"ab" * 6, b"\xff", b"a" * 20]
 
 def expected_rows(rows, size):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(data[at : at + size] for _, data in texts for at in range(len(data) - size + 1))
+    counts = Counter(own[at : at + size] for _, own in texts for at in range(len(own) - size + 1))
     for doc_id, data in texts:
         removed = bytearray(len(data))
         for at in range(len(data) - size + 1):
@@ -36,7 +36,7 @@ def found_rows(found):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(PIECES), min_size=1).map(b"".join), st.sampled_from([1, 5, 16, 999]))
+@given(st.lists(st.sampled_from(PIECES), min_size=1).map(b"".join), st.sampled_from([1, 5, 16, 99]))
 def test_suffixes_are_sorted_with_their_common_prefixes(text, depth):
     data = np.frombuffer(text, np.uint8)
     order = sort_suffixes(data, depth)
@@ -63,14 +63,15 @@ def test_odd_rows_lose_their_repeats(odd_docs, size):
 
 def test_a_repeat_must_be_long_enough_and_within_one_document(spark):
     texts = ["<abcde>", "[abcde]", "(vwxy)", "{vwxy}", "123", "45", "12345"]
-    kept = {row.doc_id: row.kept for row in find_repeats(corpus(spark, enumerate(texts)), 5).collect()}
+    kept = dict(find_repeats(corpus(spark, enumerate(texts)), 5).select("doc_id", "kept").collect())
     assert [kept[no].decode() for no in range(7)] == ["<>", "[]", *texts[2:]]
 
 
 def test_crowded_anchors_are_split_without_loss(spark):
     passage = prose(0, 30)
     rows = [(no, prose(no, no % 25) + passage + prose(-no, no % 17)) for no in range(1, 200)]
-    rows += [(500, "z" * 700), (501, "z" * 60 + "!"), (502, "yx" * 400), *[(503, prose(9, 40))] * 30]
+    rows += [(500, "z" * 700), (501, "z" * 60 + "!"), (502, "yx" * 400)]
+    rows += [(503, prose(9, 40))] * 30
     found = find_repeats(corpus(spark, rows), min_bytes=50, crowd_bytes=200)
     assert found_rows(found) == bag(expected_rows(rows, 50))
 

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from feverline.llm import reports
 from feverline.llm.components import connected_components
 from feverline.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
-from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, prose, words_of
+from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, frame, prose, words_of
 
 
 def fingerprint_of(text):
@@ -63,7 +63,8 @@ def test_one_whole_row_of_each_group_stays(odd_docs):
 
 def test_a_small_edit_is_a_near_duplicate(spark):
     text = prose(1, 3000)
-    docs = corpus(spark, [(3, text), (2, text.upper().replace("É", "é") + " x"), (4, prose(2, 3000))])
+    edited = text.upper().replace("É", "é") + " x"
+    docs = corpus(spark, [(3, text), (2, edited), (4, prose(2, 3000))])
     assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [2, 4]
 
 
@@ -79,8 +80,7 @@ def test_crowded_buckets_lose_no_link(spark, distance, cell_rows):
     values = {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     roots = {signed(one): min(map(signed, its)) for one, its in groups_of(values, distance).items()}
     assert 10 < len(set(roots.values())) < len(values)
-    frame = spark.createDataFrame([[one] for one in roots], "fingerprint long")
-    links = link_fingerprints(frame, distance, cell_rows)
+    links = link_fingerprints(frame(spark, zip(roots), "fingerprint long"), distance, cell_rows)
     assert bag(links) == bag(link for link in roots.items() if link[0] != link[1])
 
 

@@ -29,12 +29,14 @@ from feverline.llm.utf8_stream import Utf8Stream
 from tests.llm.corpora import ODD_ROWS, bag
 
 # Made-up fragments that put every kind of character beside every other.
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.=1٣aZé日😀\x00", "  ", "'s", "'ll", "the", "ing", "=" * 9]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.=1٣aZé日😀\x00"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", "ing", "=" * 9]
+EDGE_BYTES = b"a\x80\x9f\xa0\xbf\xc2\xe0\xe6\xed\xf0\xf4\xff"
 tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 
 
 def library_of(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def digest(text):
@@ -83,7 +85,7 @@ def test_lookahead_does_not_grow_with_the_piece(ranks):
     assert machine.lookahead() <= 2 * max(map(len, ranks))
 
 
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe6\xed\xf0\xf4\xff")).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES)).map(bytes)))
 def test_streamed_utf8_equals_decoding_at_once(blocks):
     stream = Utf8Stream()
     text = "".join([*map(stream.feed, blocks), stream.close()])

@@ -1,5 +1,7 @@
 """URL rules and host reputations on made-up hosts."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from feverline.llm import reports
 from feverline.llm.settings import URL_RULES
 from feverline.llm.url_filter import HostReputation, UrlRule, beta_lower_bound, judge_urls
-from tests.llm.corpora import bag, stored_rows, with_clashing_columns
+from tests.llm.corpora import bag, frame, stored_rows, with_clashing_columns
 
 JUDGED = [
     ("https://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -26,14 +28,15 @@ JUDGED = [
 
 
 def pages_of(spark, urls):
-    return spark.createDataFrame([(None, url) for url in urls], "page_id long, url string")
+    return frame(spark, [(None, url) for url in urls], "page_id long, url string")
 
 
 def reputation_of(spark, hosts):
     """From each host's numbers of bad and good pages."""
-    rows = [(f"http://{host}/", no < bad) for host, (bad, good) in hosts.items() for no in range(bad + good)]
-    rows += [(None, True), ("http://ignored.com/", None)]
-    return HostReputation.fit(spark.createDataFrame(rows, "url string, bad boolean"))
+    rows = [(None, True), ("http://ignored.com/", None)]
+    for host, (bad, good) in hosts.items():
+        rows += [(f"http://{host}/", no < bad) for no in range(bad + good)]
+    return HostReputation.fit(frame(spark, rows, "url string, bad boolean"))
 
 
 @pytest.fixture(scope="module")
@@ -89,4 +92,4 @@ def test_the_report_judges_every_page_without_python(spark, medium_dir, capsys):
     assert bag(verdicts.select("page_id")) == bag(stored_rows(medium_dir, "pages", "page_id"))
     assert {row.rule for row in verdicts.collect()} == {None, *map(str, URL_RULES)}
     verdicts.explain()
-    assert not any(word in capsys.readouterr().out for word in ["Python"])
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

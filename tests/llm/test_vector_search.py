@@ -6,7 +6,7 @@ import pytest
 
 from feverline.llm import reports
 from feverline.llm.vector_search import PivotIndex, quantize
-from tests.llm.corpora import bag, with_clashing_columns
+from tests.llm.corpora import bag, frame, with_clashing_columns
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -33,8 +33,8 @@ def test_clusters_ties_and_a_hot_vector_are_searched_exactly(spark, n_pivots, sh
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     queries = [*rows[::50], (-1, [0, 0, 0, 0]), (-2, [1])]
-    index = PivotIndex.build(spark.createDataFrame(rows, SCHEMA), n_pivots, shard_rows, 300)
-    found = index.search(spark.createDataFrame(queries, SCHEMA), 5)
+    index = PivotIndex.build(frame(spark, rows, SCHEMA), n_pivots, shard_rows, 300)
+    found = index.search(frame(spark, queries, SCHEMA), 5)
     assert bag(found) == bag(best_of(rows, queries, 5))
 
     pivots, rings, _ = index.directory.value
@@ -45,17 +45,17 @@ def test_clusters_ties_and_a_hot_vector_are_searched_exactly(spark, n_pivots, sh
 def test_odd_vectors(spark):
     usable = [(1, [2**30, 1]), (2, [2**30, 3]), (3, [1]), (3, [1]), (4, []), (5, [-1, -1, 7])]
     unusable = [(6, None), (7, [1, None]), (None, [1, 1]), (8, [2**40, 0])]
-    rows = with_clashing_columns(spark.createDataFrame(usable + unusable, SCHEMA))
+    rows = with_clashing_columns(frame(spark, usable + unusable, SCHEMA))
     assert bag(PivotIndex.build(rows).search(rows, 9)) == bag(best_of(usable, usable, 9))
 
 
 def test_quantizing_rounds_down_and_nulls_what_is_not_finite(spark):
     values = [0.5, -0.001, float("nan"), float("inf"), None, 1e30]
-    rows = spark.createDataFrame([[values]], "embedding array<float>")
+    rows = frame(spark, [[values]], "embedding array<float>")
     assert rows.select(quantize("embedding", 256)).first()[0] == [128, -1, None, None, None, None]
 
 
 def test_nothing_is_found_without_rows_or_queries(spark):
-    one = spark.createDataFrame([(1, [1])], SCHEMA)
+    one = frame(spark, [(1, [1])], SCHEMA)
     assert PivotIndex.build(one.limit(0)).search(one, 5).collect() == []
     assert PivotIndex.build(one).search(one.limit(0), 5).collect() == []
