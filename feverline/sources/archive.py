@@ -7,8 +7,10 @@ job needs to know which it was handed. Timestamps carry no zone and mean UTC.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from feverline.storage.files import Files
+from feverline.storage.tables import StoredTable
 
 SCHEMAS = {
     "pagecount_lines": "file_path string, arrived_at timestamp_ntz, raw_line string",
@@ -58,7 +60,9 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet with the table's declared schema."""
+    """Read Parquet files, or a stored table that a job keeps, with the declared schema."""
+    if (stored := StoredTable(spark, path)).exists():
+        return stored.read().to(StructType.fromDDL(SCHEMAS[table]))
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 

@@ -1,10 +1,17 @@
 """Folder listings and marker files on any file system that Spark can reach."""
 
+import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds ``location``."""
 
@@ -41,12 +48,13 @@ class Files:
 
     def create(self, path: str, content: str | bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
-        stream = self._system.create(self._path(f"{path}.partial"), False)
+        draft = f"{path}.{uuid.uuid4().hex}.partial"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        self.move(f"{path}.partial", path)
+        self.move(draft, path)
 
     def read(self, path: str) -> str:
         """The text of a small file."""

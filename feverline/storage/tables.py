@@ -16,7 +16,9 @@ writer at a time.
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
 WEEKS_SETTING = "spark.feverline.weeksPerPartition"
+DEFAULT_BLOCK_WEEKS = 4
 WEEKS_IN_LONGEST_YEAR = 53
 
 
@@ -37,8 +40,8 @@ class StoredTable:
     """A table at ``path``, replaced as a whole or, given ``partition_by``, partition by partition.
 
     The partition column holds dates, numbers or plain names, never null. For many partitions give
-    ``cluster_by``: rows are then written in sorted ranges, so a small partition gets one file and
-    a hot one is spread over many tasks. To read any table, its path is enough.
+    ``cluster_by``: rows are then rebalanced and sorted, so a small partition gets one file and a
+    large one as many writers as its size calls for. To read any table, its path is enough.
     """
 
     def __init__(
@@ -116,6 +119,11 @@ class StoredTable:
         self.write(rows)
         return self.read()
 
+    def start_with(self, build: Callable[[], DataFrame]) -> None:
+        """Write the table's first rows, unless it exists."""
+        if not self.exists():
+            self.write(build())
+
     def merge(
         self,
         incoming: DataFrame,
@@ -140,7 +148,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Data folders that hold no current rows. Ask only while no job is writing the table."""
-        marker = self._marker()
+        if not (marker := self._marker()):
+            return []
         current = tuple(filter(None, marker.get("folders", {}).values()))
         pattern = "version=*/*=*" if marker.get("partition_by") else "version=*"
         folders = self._files.glob(f"{self.path}/{pattern}")
@@ -156,9 +165,8 @@ class StoredTable:
     def _write_partitions(self, rows: DataFrame, version: str) -> dict[str, str]:
         rows = rows.withColumn(self.partition_by, self.partition_value())
         if self.cluster_by:
-            order = [self.partition_by, *self.cluster_by]
-            writers = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartitionByRange(writers, *order).sortWithinPartitions(*order)
+            rows = rows.hint("rebalance", self.partition_by)
+            rows = rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
         written = self._files.glob(f"{self.path}/{version}/{self.partition_by}=*")
         return {folder_value(path): f"{version}/{posixpath.basename(path)}" for path in written}
@@ -167,14 +175,18 @@ class StoredTable:
 class WeeklyTable(StoredTable):
     """A table keyed by ``series`` and ``epiweek``, kept in blocks of weeks.
 
-    A merge rewrites the blocks that it touches. They are whole epi-years unless the session sets
-    ``spark.feverline.weeksPerPartition``, which a large table should, before its first write.
+    A merge rewrites only the blocks that it touches. A stored table keeps the block size it has.
+    A new one takes ``weeks``, else the setting ``spark.feverline.weeksPerPartition``, else four.
     """
 
-    def __init__(self, spark: SparkSession, path: str, series: str = "article"):
-        self._weeks = int(spark.conf.get(WEEKS_SETTING, str(WEEKS_IN_LONGEST_YEAR)))
-        order = [series] if self._weeks < WEEKS_IN_LONGEST_YEAR else []
-        super().__init__(spark, path, f"first_of_{self._weeks}_weeks", order)
+    def __init__(
+        self, spark: SparkSession, path: str, series: str = "article", weeks: int | None = None
+    ):
+        super().__init__(spark, path, cluster_by=[series])
+        stored = re.fullmatch("first_of_([0-9]+)_weeks", self._marker().get("partition_by") or "")
+        wanted = weeks or spark.conf.get(WEEKS_SETTING, str(DEFAULT_BLOCK_WEEKS))
+        self._weeks = int(stored[1] if stored else wanted)
+        self.partition_by = f"first_of_{self._weeks}_weeks"
 
     def partition_value(self) -> Column:
         """The block's first epiweek. Numbers that cannot be epiweeks share partition 0."""
@@ -207,6 +219,24 @@ class FileTable(StoredTable):
         return self.read().drop("part")
 
 
+class DailyRejects(StoredTable):
+    """Rows set aside from some ``log_date``, replaced day by day and, being few, kept by month."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by="log_month", cluster_by=["log_date"])
+
+    def partition_value(self) -> Column:
+        """The first day of the row's month."""
+        return F.trunc("log_date", "month")
+
+    def replace_days(self, days: Sequence[date], rows: DataFrame) -> None:
+        """Make ``rows`` the content of those days, however earlier writes grouped them."""
+        months = {day.replace(day=1) for day in days}
+        if self.exists():
+            rows = rows.unionByName(self.read(months).where(~F.col("log_date").isin(*days)))
+        self.write(rows, replacing=months)
+
+
 class Journal(StoredTable):
     """A table that grows by named deliveries, such as a quarantine.
 
@@ -221,6 +251,25 @@ class Journal(StoredTable):
         self.write(rows.withColumn("delivery", F.lit(delivery)), replacing=[delivery])
 
 
+def bounded_groups[T](items: Iterable[T], size: Callable[[T], int], most: int) -> Iterator[list[T]]:
+    """Consecutive items to commit together, of sizes up to ``most``; a larger one comes alone."""
+    group, total = [], 0
+    for item in items:
+        if group and total + size(item) > most:
+            yield group
+            group, total = [], 0
+        group.append(item)
+        total += size(item)
+    if group:
+        yield group
+
+
+def list_superseded(spark: SparkSession, table: str) -> DataFrame:
+    """Each ``folder`` of a stored table that holds no current rows, for a retention policy."""
+    folders = StoredTable(spark, table).superseded()
+    return spark.createDataFrame([[folder] for folder in folders], "folder string")
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, built and stored first unless a complete one is there."""
     table = StoredTable(spark, path)

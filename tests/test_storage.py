@@ -14,6 +14,7 @@ from feverline.storage.tables import (
     Journal,
     StoredTable,
     WeeklyTable,
+    list_superseded,
     materialize,
 )
 from tests.support import assert_rows, data_files, session_settings, stopping_at
@@ -47,25 +48,25 @@ def test_writing_leaves_other_files_in_the_folder_alone(spark, weekly, tmp_path)
 
 
 def test_only_named_and_written_partitions_are_replaced(spark, weekly, tmp_path):
-    table = WeeklyTable(spark, str(tmp_path))
+    table = WeeklyTable(spark, str(tmp_path), "value")
     table.write(weekly((201401, "a"), (201501, "b"), (201502, "c"), (201601, "d")))
     table.write(weekly((201503, "e")), replacing=[201601])
     assert_rows(table.read(), [(201401, "a"), (201503, "e")])
     assert_rows(table.read([201601]), [])
     assert_rows(table.read([199901]), [])
-    old = [Path(folder).parts[-2:] for folder in table.superseded()]
-    assert old == [("version=00000001", f"first_of_53_weeks={week}") for week in (201501, 201601)]
+    old = [Path(folder).parts[-2:] for folder, in list_superseded(spark, table.path).collect()]
+    assert old == [("version=00000001", f"first_of_4_weeks={week}") for week in (201501, 201601)]
 
 
-def test_a_labelled_merge_is_applied_once_and_to_its_years_only(spark, weekly, tmp_path):
-    table = WeeklyTable(spark, str(tmp_path))
-    table.write(weekly((201401, "a"), (201501, "b")))
+def test_a_labelled_merge_is_applied_once_and_to_its_block_only(spark, weekly, tmp_path):
+    table = WeeklyTable(spark, str(tmp_path), "value")
+    table.write(weekly((201505, "a"), (201501, "b")))
     before = data_files(tmp_path)
     for _ in range(2):
         table.merge(weekly((201502, "c")), DataFrame.union, label="batch-1")
-    assert_rows(table.read(), [(201401, "a"), (201501, "b"), (201502, "c")])
+    assert_rows(table.read(), [(201505, "a"), (201501, "b"), (201502, "c")])
     written = {file.parent.name for file in data_files(tmp_path) - before}
-    assert written == {"first_of_53_weeks=201501"}
+    assert written == {"first_of_4_weeks=201501"}
 
 
 def test_a_repeated_delivery_replaces_itself(spark, weekly, tmp_path):
@@ -75,17 +76,24 @@ def test_a_repeated_delivery_replaces_itself(spark, weekly, tmp_path):
     assert_rows(journal.read(), [(1, "a", "batch-0"), (1, "c", "batch-1")])
 
 
-def test_smaller_blocks_rewrite_fewer_weeks_and_cannot_be_changed(spark, weekly, tmp_path):
-    with session_settings(spark, {WEEKS_SETTING: "4"}):
-        table = WeeklyTable(spark, str(tmp_path), series="value")
+def test_a_table_keeps_the_block_size_it_began_with(spark, weekly, tmp_path):
+    with session_settings(spark, {WEEKS_SETTING: "2"}):
+        table = WeeklyTable(spark, str(tmp_path), "value")
     table.write(weekly((201504, "a"), (201505, "b"), (201453, "c"), (7, "no week")))
-    assert table.partitions() == {"201501", "201505", "201453", "0"}
-    assert table.merge(weekly((201508, "d")), DataFrame.union) == [201505]
-    with pytest.raises(ValueError, match="4_weeks"):
-        WeeklyTable(spark, str(tmp_path)).merge(weekly((201501, "e")), DataFrame.union)
+    assert table.partitions() == {"201503", "201505", "201453", "0"}
+    reopened = WeeklyTable(spark, str(tmp_path), "value")
+    assert reopened.merge(weekly((201508, "d")), DataFrame.union) == [201507]
     assert StoredTable(spark, str(tmp_path)).read().count() == 5
 
 
+def test_the_number_of_writers_follows_a_partitions_size(spark, tmp_path):
+    rows = spark.range(200_000, numPartitions=40).selectExpr("int(id < 40) day", "hash(id) title")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        StoredTable(spark, str(tmp_path), "day", ["title"]).write(rows)
+    large, small = (data_files(tmp_path / "version=00000001" / f"day={day}") for day in (0, 1))
+    assert len(large) > 16 and len(small) == 1
+
+
 def test_new_files_are_added_without_rewriting_stored_ones(spark, tmp_path):
     def load(name: str, *values: int):
         rows = spark.createDataFrame([(name, one) for one in values], "file_name string, n int")
