@@ -4,9 +4,9 @@ import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column
@@ -39,6 +39,14 @@ class Span:
         above = self.first is None or self.first <= value
         return above and (self.last is None or value <= self.last)
 
+    def covers(self, *others: Self) -> bool:
+        """Whether other ranges lie wholly within this one."""
+        return all(
+            own is None if end is None else end in self
+            for other in others
+            for own, end in ((self.first, other.first), (self.last, other.last))
+        )
+
     def holds(self, column: ColumnOrName = "epiweek") -> Column:
         """Whether the column lies in the range, as comparisons that reach the file scan."""
         value = as_column(column)
@@ -53,6 +61,8 @@ Selector = int | str | Span | Iterable[int | str | Span]
 
 def selector_items(selector: Selector) -> list:
     """The values and ranges that a selector is made of."""
+    if isinstance(selector, DataFrame):
+        raise TypeError("a DataFrame cannot stand for a list of values here")
     return [selector] if isinstance(selector, int | str | Span) else list(selector)
 
 

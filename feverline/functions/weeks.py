@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column
-from feverline.functions.selectors import Span
+from feverline.functions.selectors import Span, all_of
 
 SECONDS_PER_DAY = 86_400
 SEASON_FIRST_WEEK = 40
@@ -91,6 +91,12 @@ def utc_time(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
+def utc_instant(time: ColumnOrName) -> Column:
+    """A zoneless UTC timestamp as an instant, whatever the session's time zone."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds((as_column(time) - epoch).cast("decimal(18, 6)"))
+
+
 def date_sequence(first: Column, last: Column, step_days: int = 1) -> Column:
     """An array of the dates from ``first`` to ``last``."""
     days = F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step_days))
@@ -110,6 +116,39 @@ def sunday_of(epiweek: int) -> date:
     return anchor + timedelta(days=-(anchor.isoweekday() % 7), weeks=week - 1)
 
 
+def week_days(weeks: Span) -> Span:
+    """Dates that enclose a range of epiweeks. Its ends need not be real weeks."""
+
+    def day(epiweek: int | None, is_last: bool) -> date | None:
+        year, week = divmod(epiweek or 0, 100)
+        if not date.min.year < year < date.max.year:
+            return None
+        week = min(max(week, 1), 53 if is_last else 52)
+        return sunday_of(year * 100 + week) + timedelta(days=6 * is_last)
+
+    return Span(day(weeks.first, False), day(weeks.last, True))
+
+
+def stamp_days(stamps: Span) -> Span:
+    """Dates that enclose a range of numbers ``YYYYMMDD``. An end that is no date stays open."""
+
+    def day(stamp: int | None) -> date | None:
+        try:
+            return date.fromisoformat(f"{stamp or 0:08d}")
+        except ValueError:
+            return None
+
+    return Span(day(stamps.first), day(stamps.last))
+
+
+def on_days(time: str, days: Span) -> Column:
+    """Whether a zoneless time falls on a range of days, as comparisons that reach the file scan."""
+    first, last = (F.lit(end).cast("date") for end in (days.first, days.last))
+    tests = [F.col(time) >= first.cast("timestamp_ntz")] if days.first else []
+    tests += [F.col(time) < F.date_add(last, 1).cast("timestamp_ntz")] if days.last else []
+    return all_of(tests)
+
+
 def last_epiweek(year: int) -> int:
     """Week 52 or week 53 of an epi-year, whichever ends it."""
     return year * 100 + (sunday_of(year * 100 + 101) - sunday_of(year * 100 + 1)).days // 7

@@ -12,8 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import as_rows
-from feverline.functions.selectors import EVERY, Selector, all_of, any_of, matches
-from feverline.functions.weeks import day_stamp, to_epiweek, weeks_between
+from feverline.functions.selectors import (
+    EVERY,
+    Selector,
+    Span,
+    all_of,
+    any_of,
+    matches,
+    selector_items,
+)
+from feverline.functions.weeks import (
+    day_stamp,
+    on_days,
+    stamp_days,
+    to_epiweek,
+    week_days,
+    weeks_between,
+)
 from feverline.operators.records import latest, select_series
 from feverline.operators.rollups import total
 
@@ -75,7 +90,8 @@ _COLUMNS = {
 class FeedRequest:
     """Selectors for one feed or several, checked when the request is made.
 
-    ``regions`` and ``states`` are other words for ``locations``.
+    ``regions`` and ``states`` are other words for ``locations``. Instead of a list, a selector of a
+    stored column can be a frame that has that column. An empty list is refused.
     """
 
     def __init__(self, feeds: str | Sequence[str], **selectors: Selector | DataFrame | None):
@@ -90,6 +106,11 @@ class FeedRequest:
         for name in names & SINGLE_VALUED:
             if not isinstance(self.selectors[name], int | str):
                 raise ValueError(f"{name} takes a single value")
+        for name, value in self.selectors.items():
+            if not isinstance(value, int | str | Span | DataFrame):
+                self.selectors[name] = selector_items(value)
+                if not self.selectors[name]:
+                    raise ValueError(f"{name} is empty; pass EVERY to ask for all")
         for feed in self.feeds:
             self._check_against(feed)
 
@@ -126,8 +147,20 @@ class FeedRequest:
         wanted &= matches(period, self.selectors["dates" if by_day else "epiweeks"])
         return "date" if by_day else "epiweek", F.when(wanted, period)
 
+    def time_bounds(self) -> Column:
+        """Plain bounds on ``hour_ts`` around all the periods asked for."""
+        by_day = "dates" in self.selectors
+        items = selector_items(self.selectors["dates" if by_day else "epiweeks"])
+        spans = [item if isinstance(item, Span) else Span(item, item) for item in items]
+        firsts, lasts = [span.first for span in spans], [span.last for span in spans]
+        first = None if None in firsts else min(map(int, firsts))
+        last = None if None in lasts else max(map(int, lasts))
+        return on_days("hour_ts", (stamp_days if by_day else week_days)(Span(first, last)))
+
 
-def _test(selector: str, value: Selector) -> Column:
+def _test(selector: str, value: Selector | DataFrame) -> Column:
+    if isinstance(value, DataFrame):
+        return F.col(_COLUMNS[selector]).isin(value.select(_COLUMNS[selector]))
     if selector == "lag":
         return weeks_between("epiweek", "issue") == value
     if selector == "as_of":
@@ -194,7 +227,8 @@ def answer_at_grain(hourly: DataFrame, value: str, *requests: FeedRequest) -> Da
         raise ValueError("requests that are answered together must differ in grain")
     answers = as_rows(*({"grain": grain, "period": period} for grain, period in periods.items()))
     sums = (
-        hourly.select(key, value, answers)
+        hourly.where(any_of(request.time_bounds() for request in requests))
+        .select(key, value, answers)
         .where(F.isnotnull("period"))
         .groupBy("grain", key, "period")
         .agg(total(value).alias(value))

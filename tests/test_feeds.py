@@ -2,10 +2,11 @@
 
 import pytest
 
-from feverline.functions.selectors import EVERY, Span
+from feverline.functions.selectors import EVERY, Span, selector_items
 from feverline.operators import feeds
 from feverline.operators.feeds import FEEDS, FeedRequest
 from feverline.plans.feeds.selections import query_feed
+from feverline.plans.inputs import Inputs
 from tests.support import assert_rows
 
 SINGLE_VALUES = {"query": "velkar fever", "system": "sys_a", "epiweek": 201601}
@@ -43,6 +44,7 @@ def test_every_feed_answers_and_needs_each_of_its_selectors(spark, medium_dir, f
         ("wiki", {"epiweeks": 201501}, "exactly one of dates and epiweeks"),
         ("gft", {"lag": 1}, "does not take lag"),
         ("ght", {"query": ["a", "b"]}, "single value"),
+        ("wiki", {"articles": []}, "articles is empty"),
         ("stateili", {"states": "x"}, "only one of"),
     ],
 )
@@ -65,6 +67,19 @@ def test_only_matching_requests_share_a_scan(revisions, second, complaint):
         feeds.answer_at_grain(revisions, "feed_value", first, second)
 
 
+def test_a_frame_selects_like_the_equal_list(spark, small_dir):
+    records = Inputs(spark, small_dir).ili_as_feed()
+    frame = records.where("location_code = 'reg1'").select("location_code")
+    by_frame, by_list = (
+        feeds.feed_select(records, "fluview", locations=places, epiweeks=Span(201501, 201510))
+        for places in (frame, ["reg1"])
+    )
+    assert_rows(by_frame, by_list)
+    assert 0 < by_list.count() < records.count()
+    with pytest.raises(TypeError, match="DataFrame"):
+        selector_items(frame)
+
+
 def test_unknown_feeds_are_refused():
     with pytest.raises(ValueError, match="unknown feed"):
         FeedRequest("weather", locations=EVERY)
