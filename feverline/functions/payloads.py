@@ -1,5 +1,7 @@
 """Strict readings of JSON bodies, which may be empty, cut off or not JSON at all."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,28 +9,43 @@ from feverline.functions.columns import ColumnOrName, as_column
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 
 def whole_object(body: ColumnOrName, data_type: str) -> Column:
-    """The body as ``data_type``, or null unless it is exactly one complete JSON object.
+    """The body as ``data_type``, or null unless it is exactly one JSON object of that type.
 
-    ``from_json`` stops at the first closing brace and ignores what follows, so the body is put
-    inside a wrapper whose last field is reached only if nothing does. ``data_type`` is a struct
-    or map of strings and variants: those hold any JSON value, so only bad syntax can fail.
+    ``from_json`` stops at the first closing brace and ignores what follows. So the body is put
+    inside a wrapper that begins and ends with a key that no body can know, and must come out with
+    nothing between the two but one object. Strings hold any JSON value, so a struct or map of them
+    fails only on bad syntax.
     """
+    opening, closing = f'{{"{_SEAL}":{{"":[', f'],"{_SEAL}":[]}}}}'
     wrapper = F.from_json(
-        F.concat(F.lit('{"items":['), as_column(body), F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, malformed string",
+        F.concat(F.lit(opening), as_column(body), F.lit(closing)),
+        f"{_SEAL} map<string, array<{data_type}>>, malformed string",
         STANDARD_JSON | {"columnNameOfCorruptRecord": "malformed"},
     )
 
     def only_item(parsed: Column) -> Column:
-        intact = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(intact, F.get(parsed["items"], 0))
+        items = F.get(F.map_values(parsed[_SEAL]), 0)
+        sealed = F.map_keys(parsed[_SEAL]) == F.array(F.lit(""), F.lit(_SEAL))
+        return F.when(parsed["malformed"].isNull() & sealed & (F.size(items) == 1), F.get(items, 0))
 
     # Passing the wrapper through a lambda parses the body once for its four uses.
     return F.get(F.transform(F.array(wrapper), only_item), 0)
 
 
+def without_strings(body: ColumnOrName) -> Column:
+    """Valid JSON with every string value emptied and the keys kept.
+
+    Read as text, a string that holds ``{}`` or ``5`` looks just like that object or number.
+    """
+    key_or_value = rf'("{_STRING_CONTENT}"\s*:)|("){_STRING_CONTENT}(")'
+    return F.regexp_replace(body, key_or_value, "$1$2$3")
+
+
 def json_integer(value: Column, data_type: str = "bigint") -> Column:
     """A variant's value if it was written as an integer; ``"1"``, ``1.0`` and ``true`` are not."""
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", data_type))

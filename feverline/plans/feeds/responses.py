@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feverline.concurrency import together
 from feverline.functions.selectors import any_of
 from feverline.operators.feeds import REVISION_ORDER
 from feverline.operators.records import latest
@@ -15,6 +16,8 @@ from feverline.sources.responses import (
     ILI_FEED,
     VIEW_FEED,
     feed_failures,
+    open_envelopes,
+    open_responses,
     read_feed_records,
     read_responses,
     response_records,
@@ -22,6 +25,7 @@ from feverline.sources.responses import (
 from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import WeeklyTable, write_snapshot
 
+VIEW_TABLE = "weekly_views"
 VIEW_KEY = ["article", "epiweek"]
 ILI_KEY = ["region_code", "epiweek"]
 ILI_VALUES = ["issue", "ili", "wili"]
@@ -34,7 +38,7 @@ def feed_response_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that failed, with code and message, so that they can be sent again."""
-    return feed_failures(Inputs(spark, data_dir).responses())
+    return feed_failures(open_envelopes(Inputs(spark, data_dir).responses()))
 
 
 def merge_views(spark: SparkSession, responses: str, target: str, history: str) -> DataFrame:
@@ -44,9 +48,11 @@ def merge_views(spark: SparkSession, responses: str, target: str, history: str)
     Returns the table with each row's ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
     table = WeeklyTable(spark, f"{target}/views")
-    if not table.exists():
-        table.write(current_counts(read_archive(spark, history, "weekly_views")))
-    records = _complete_records(spark, responses, target, VIEW_FEED, [*VIEW_KEY, "view_count"])
+    _, records = together(
+        spark,
+        lambda: table.start_with(lambda: current_counts(read_archive(spark, history, VIEW_TABLE))),
+        lambda: _complete_records(spark, responses, target, VIEW_FEED, [*VIEW_KEY, "view_count"]),
+    )
     incoming = latest(records, VIEW_KEY, FETCH_ORDER).select(*VIEW_KEY, "view_count")
 
     def decide(old: Column, new: Column) -> tuple[Column, Column]:
@@ -63,10 +69,16 @@ def merge_ili(spark: SparkSession, responses: str, target: str, history: str) ->
     ``replaced``, ``stale`` or ``untouched``.
     """
     table = WeeklyTable(spark, f"{target}/ili", series="region_code")
-    if not table.exists():
+
+    def current_ili() -> DataFrame:
         revisions = read_archive(spark, history, "ili_records")
-        table.write(latest(revisions, ILI_KEY, REVISION_ORDER).select(*ILI_KEY, *ILI_VALUES))
-    records = _complete_records(spark, responses, target, ILI_FEED, [*ILI_KEY, "issue"])
+        return latest(revisions, ILI_KEY, REVISION_ORDER).select(*ILI_KEY, *ILI_VALUES)
+
+    _, records = together(
+        spark,
+        lambda: table.start_with(current_ili),
+        lambda: _complete_records(spark, responses, target, ILI_FEED, [*ILI_KEY, "issue"]),
+    )
     incoming = latest(records, ILI_KEY, ["issue", *FETCH_ORDER]).select(*ILI_KEY, *ILI_VALUES)
 
     def decide(old: Column, new: Column) -> tuple[Column, Column]:
@@ -81,13 +93,13 @@ def _complete_records(
     spark: SparkSession, path: str, target: str, feed: str, needed: list[str]
 ) -> DataFrame:
     """A feed's usable records. Failed responses and records that lack a field are set aside."""
-    responses = read_responses(spark, path).where(F.col("feed") == feed)
-    records = pin(response_records(responses))
+    opened = pin(open_responses(read_responses(spark, path).where(F.col("feed") == feed)))
+    records = response_records(opened)
     lacking = any_of(F.isnull(name) for name in needed)
     write_snapshot(
         spark,
         f"{target}/set_aside/{feed}",
-        failed_responses=feed_failures(responses),
+        failed_responses=feed_failures(opened),
         incomplete_records=records.where(lacking),
     )
     return records.where(~lacking)

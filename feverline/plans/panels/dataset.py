@@ -18,11 +18,12 @@ from feverline.sources.responses import (
     ILI_FEED,
     VIEW_FEED,
     feed_failures,
+    open_responses,
     read_responses,
     response_records,
 )
 from feverline.sources.watchlist import read_watchlist
-from feverline.storage.scratch import new_folder
+from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import write_snapshot
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def build_weekly_dataset(
     ``failed_responses`` that were left out. Every run replaces all of them. Returns the panel with
     the target attached.
     """
-    saved, weeks = read_responses(spark, responses), weeks_of_years(years)
+    saved, weeks = pin(open_responses(read_responses(spark, responses))), weeks_of_years(years)
     views = slice_epiweeks(response_records(saved, VIEW_FEED), weeks)
     illness = slice_epiweeks(response_records(saved, ILI_FEED), weeks)
     failures, views, illness = write_snapshot(

@@ -3,21 +3,17 @@
 import re
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import computed_once
-from feverline.functions.payloads import json_integer, whole_object
+from feverline.functions.payloads import whole_object, without_strings
 from feverline.functions.selectors import Span
 from feverline.functions.text import iso_date
 from feverline.sources.archive import read_saved_answers
 
 PROJECT_SUFFIX = ".wikipedia"
 
-# Each day's object is kept as text at first, so that a bad day does not spoil the others.
-DAYS = "map<string, string>"
-ARTICLES = "map<string, variant>"
-
 
 def read_view_responses(spark: SparkSession, path: str) -> DataFrame:
     """``response_id, project, json_body`` from JSON Lines files or an archive."""
@@ -49,24 +45,35 @@ def daily_views(
     days = responses.where(wanted).select(
         "response_id",
         F.left(project, F.length(project) - len(PROJECT_SUFFIX)).alias("language"),
-        F.posexplode(whole_object("json_body", DAYS)).alias("day_no", "day", "articles"),
+        F.posexplode(_views_by_day("json_body")).alias("day_no", "day", "articles"),
     )
     cells = (
         computed_once(days, view_date=iso_date("day"))
         .where(F.col("view_date").isNotNull() & in_bounds)
-        .select(
-            "*",
-            F.posexplode(F.from_json("articles", ARTICLES)).alias("cell_no", "article", "views"),
-        )
+        .select("*", F.posexplode("articles").alias("cell_no", "article", "views"))
     )
     if article is not None:
         cells = cells.where(F.col("article") == article)
     mention = F.struct("response_id", "day_no", "cell_no")
     return cells.groupBy("language", "article", "view_date").agg(
-        F.max_by(json_integer(F.col("views")), mention).alias("view_count")
+        F.max_by("views", mention).alias("view_count")
     )
 
 
+def _views_by_day(body: str) -> Column:
+    """Date to article to views; null in place of a day or cell of the wrong JSON type."""
+
+    def cells(_: Column, day: Column) -> Column:
+        texts = F.from_json(day, "map<string, string>")
+        return F.transform_values(texts, lambda _, text: text.try_cast("bigint"))
+
+    # One value of the wrong type voids the typed reading; only then is each parsed by itself.
+    singly = F.transform_values(F.from_json(without_strings(body), "map<string, string>"), cells)
+    is_object = whole_object(body, "struct<>").isNotNull()
+    typed = whole_object(body, "map<string, map<string, bigint>>")
+    return F.coalesce(typed, F.when(is_object, singly))
+
+
 def _bound(text: str, later_by_hours: int = 0) -> date:
     if not re.fullmatch("[0-9]{10}", text):
         raise ValueError(f"a bound must be YYYYMMDDHH: {text!r}")

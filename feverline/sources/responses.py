@@ -5,11 +5,11 @@ is good if it is one complete JSON object whose ``result`` is the integer 1; its
 in the array ``epidata``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import computed_once
-from feverline.functions.payloads import STANDARD_JSON, json_integer, whole_object
+from feverline.functions.payloads import STANDARD_JSON, json_integer, whole_object, without_strings
 from feverline.sources.archive import (
     SCHEMAS,
     arriving_files,
@@ -17,6 +17,7 @@ from feverline.sources.archive import (
     read_saved_answers,
     watch_archive,
 )
+from feverline.storage.scratch import pin
 
 SUCCESS = 1
 UNREADABLE = 0
@@ -55,7 +56,31 @@ def watch_responses(spark: SparkSession, path: str) -> DataFrame:
     return arriving_files(spark).json(path, SCHEMAS["feed_responses"])
 
 
-def feed_failures(responses: DataFrame) -> DataFrame:
+def open_envelopes(responses: DataFrame) -> DataFrame:
+    """Replace each body by its ``envelope`` and ``result``, skipping over the records."""
+    return _opened(responses, whole_object("json_body", ENVELOPE))
+
+
+def open_responses(responses: DataFrame) -> DataFrame:
+    """``open_envelopes`` with the records in the envelope too. A normal body is parsed once.
+
+    Pin the result to take both records and failures from it.
+    """
+
+    def elements(body: Column | str) -> Column:
+        return F.from_json(body, "epidata array<string>", STANDARD_JSON)["epidata"]
+
+    def record(text: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(text, RECORD, STANDARD_JSON))
+
+    # One value of the wrong type voids the typed reading; only then is each parsed by itself.
+    singly = F.zip_with(elements("json_body"), elements(without_strings("json_body")), record)
+    careful = whole_object("json_body", ENVELOPE).withField("epidata", singly)
+    typed = whole_object("json_body", ENVELOPE.replace(">", f", epidata array<{RECORD}>>"))
+    return _opened(responses, F.coalesce(typed, careful))
+
+
+def feed_failures(opened: DataFrame) -> DataFrame:
     """The requests to send again, with ``reason``, ``result_code`` and ``message``.
 
     The reason is ``unreadable`` (code 0), ``error`` (the service's code) or ``no_result``.
@@ -65,8 +90,7 @@ def feed_failures(responses: DataFrame) -> DataFrame:
         F.when(unreadable, "unreadable").when(F.isnull("result"), "no_result").otherwise("error")
     )
     return (
-        _with_result(responses)
-        .where(~F.col("result").eqNullSafe(SUCCESS))
+        opened.where(~F.col("result").eqNullSafe(SUCCESS))
         .select(
             "response_id",
             "feed",
@@ -80,29 +104,17 @@ def feed_failures(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_records(
-    responses: DataFrame, feed: str | None = None, strict: bool = False
-) -> DataFrame:
-    """One typed row per record of the good responses, optionally of one feed.
+def response_records(opened: DataFrame, feed: str | None = None) -> DataFrame:
+    """One typed row per record of the good ``open_responses``, optionally of one feed.
 
-    A field that is absent or of the wrong JSON type is null; the record stays. With ``strict``,
-    the earliest bad response raises ``FeedError``.
+    A field that is absent or of the wrong JSON type is null; the record stays. So does an element
+    that is not an object, with all fields null.
     """
     if feed is not None:
-        responses = responses.where(F.col("feed") == feed)
-    if strict and (failure := feed_failures(responses).orderBy("response_id").first()):
-        raise FeedError(failure.response_id, failure.result_code, failure.message or failure.reason)
-
-    def elements(data_type: str):
-        return F.from_json("json_body", f"epidata array<{data_type}>", STANDARD_JSON)["epidata"]
-
-    # One element that is not an object voids the typed array; only then is each parsed by itself.
-    singly = F.transform(elements("string"), lambda text: F.from_json(text, RECORD, STANDARD_JSON))
-    records = F.posexplode(F.coalesce(elements(RECORD), singly)).alias("position", "record")
+        opened = opened.where(F.col("feed") == feed)
     return (
-        _with_result(responses)
-        .where(F.col("result") == SUCCESS)
-        .select("response_id", "feed", records)
+        opened.where(F.col("result") == SUCCESS)
+        .select("response_id", "feed", F.posexplode("envelope.epidata").alias("position", "record"))
         .select(
             "response_id",
             (F.col("position") + 1).alias("record_no"),
@@ -119,10 +131,18 @@ def response_records(
 
 
 def read_feed_records(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """The ``response_records`` of the responses saved at ``path``."""
-    return response_records(read_responses(spark, path), strict=strict)
+    """The ``response_records`` saved at ``path``.
+
+    With ``strict``, the earliest bad response raises ``FeedError``.
+    """
+    opened = open_responses(read_responses(spark, path))
+    if strict:
+        opened = pin(opened)
+        if bad := feed_failures(opened).orderBy("response_id").first():
+            raise FeedError(bad.response_id, bad.result_code, bad.message or bad.reason)
+    return response_records(opened)
 
 
-def _with_result(responses: DataFrame) -> DataFrame:
-    opened = computed_once(responses, envelope=whole_object("json_body", ENVELOPE))
+def _opened(responses: DataFrame, envelope: Column) -> DataFrame:
+    opened = computed_once(responses, envelope=envelope).drop("json_body", "fetched_at")
     return opened.withColumn("result", json_integer(F.col("envelope.result")))

@@ -11,6 +11,7 @@ from feverline.sources.responses import (
     FETCH_ORDER,
     VIEW_FEED,
     feed_failures,
+    open_responses,
     response_records,
     watch_responses,
 )
@@ -28,10 +29,11 @@ def follow_responses(
     quarantine = Journal(spark, f"{target}/quarantine")
 
     def handle(responses: DataFrame, label: str) -> None:
-        quarantine.record(feed_failures(responses), label)
-        records = response_records(responses, VIEW_FEED)
+        opened = pin(open_responses(responses))
+        quarantine.record(feed_failures(opened), label)
+        records = response_records(opened, VIEW_FEED)
         complete = records.select("article", "epiweek", "view_count", *FETCH_ORDER).dropna()
-        keep_latest(views, pin(complete), ["article", "epiweek"], FETCH_ORDER, label)
+        keep_latest(views, complete, ["article", "epiweek"], FETCH_ORDER, label)
 
     return follow(watch_responses(spark, landing), views, handle, every).drop("record_no")
 

@@ -159,6 +159,7 @@ def test_only_one_complete_object_is_a_body(spark):
     # Every truncation of a made-up body, and bodies that only lenient parsers accept.
     broken = [whole[:end] for end in range(len(whole))]
     broken += [whole + tail for tail in ("x", "}", "]", "]}", ",", ",{}", whole)]
+    broken += [whole + tail for tail in ('],"closed":true} junk', '],"x":[{}', ']},"x":{"":[{}')]
     broken += [f"[{whole}]", "null", "7", '""', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', None]
     good = [whole, f" {whole}\r\n", "{}", '{"a": 1, "a": 2}']
     for data_type in ("map<string, string>", "struct<e string>"):
