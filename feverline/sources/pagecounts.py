@@ -5,16 +5,18 @@ The logs lie in ``YYYY/YYYY-MM/pagecounts-YYYYMMDD-HHMMSS.gz`` and hold lines of
 """
 
 import os.path
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import computed_once
-from feverline.functions.selectors import any_of
+from feverline.functions.selectors import Span, any_of
 from feverline.functions.text import whole_number
 from feverline.functions.titles import decode_title, title_fault, title_key
 from feverline.functions.weeks import stamp_day, utc_time
@@ -25,11 +27,15 @@ from feverline.sources.archive import (
     read_archive,
     watch_archive,
 )
+from feverline.storage.files import Files, literally
 from feverline.storage.tables import no_rows
 
 NAME_PREFIX = "pagecounts-"
 STAMP_LENGTH = len("YYYYMMDD")
 
+# What an archived line is taken to weigh when commits are sized.
+LINE_BYTES = 64
+
 KEPT = "kept"
 MALFORMED = ["too_short", "bad_views"]
 
@@ -52,6 +58,14 @@ ALL_LANGUAGES = LogRules(project=None)
 EXACT_TITLES = LogRules(loose_extensions=False, decode_again=False)
 
 
+class LogDay(NamedTuple):
+    """A day that has logs, about how many bytes they take, and the folders that hold them."""
+
+    day: date
+    size: int
+    folders: list[str]
+
+
 def with_log_date(files: DataFrame) -> DataFrame:
     """Add the ``log_date`` that ``file_path`` names; null unless it is a finished hourly log.
 
@@ -79,38 +93,53 @@ def read_pagecounts(spark: SparkSession, root: str) -> DataFrame:
     return _log_lines(spark.read.text(root, recursiveFileLookup=True))
 
 
-def log_days(
+def log_files(
     spark: SparkSession, root: str, start: date | None = None, end: date | None = None
-) -> list[date]:
-    """The days from ``start`` up to, but not including, ``end`` that have a log file."""
-    if is_archive(root):
-        files = read_archive(spark, root, "pagecount_lines").select("file_path").distinct()
-    else:
+) -> DataFrame:
+    """``file_path, size, log_date`` of the logs from ``start`` up to, but not including, ``end``.
+
+    Year and month folders outside that range are not even listed.
+    """
+    days = Span(start, end and end - timedelta(days=1))
+    if start and end and end <= start:
+        files = no_rows(spark, "file_path string, size long")
+    elif is_archive(root):
+        lines = read_pagecounts(spark, root)
+        if start and end:
+            lines = lines.where(_near([start + timedelta(no) for no in range((end - start).days)]))
+        files = lines.groupBy("file_path").agg((F.count("*") * LINE_BYTES).alias("size"))
+    elif places := list(_places(Files(spark, root), root.rstrip("/"), days)):
         # Without its content column, this source lists the files and opens none.
-        listing = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-        files = listing.select(F.col("path").alias("file_path"))
-    days = with_log_date(files).agg(F.collect_set("log_date")).first()[0]
-    return sorted(day for day in days if (start or date.min) <= day and (not end or day < end))
+        listing = spark.read.load(places, format="binaryFile", recursiveFileLookup=True)
+        files = listing.select("path", "length").toDF("file_path", "size")
+    else:
+        files = no_rows(spark, "file_path string, size long")
+    return with_log_date(files).where(F.isnotnull("log_date") & days.holds("log_date"))
+
 
+def log_days(files: DataFrame) -> list[LogDay]:
+    """The days of some ``log_files``, in order."""
+    folder = F.regexp_replace("file_path", "/[^/]*$", "")
+    days = files.groupBy("log_date").agg(F.sum("size"), F.collect_set(folder)).collect()
+    return sorted(LogDay(*day) for day in days)
 
-def read_pagecount_days(spark: SparkSession, root: str, days: Sequence[date]) -> DataFrame:
-    """The lines of some days. No other day's log file is opened."""
+
+def read_pagecount_days(spark: SparkSession, root: str, days: Sequence[LogDay]) -> DataFrame:
+    """The lines of some days. No other day's log file is opened, and no other folder listed."""
     if not days:
         return no_rows(spark, SCHEMAS["pagecount_lines"])
-    stamps = sorted(day.isoformat().replace("-", "") for day in days)
+    stamps = [f"{one.day:%Y%m%d}" for one in days]
     if not is_archive(root):
         names = NAME_PREFIX + "{" + ",".join(stamps) + "}-*.gz"
-        return _log_lines(spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=names))
-    # Parquet can skip row groups on "contains", which it cannot on a date parsed from the path.
-    months = [os.path.commonprefix(list(month)) for _, month in groupby(stamps, lambda s: s[:6])]
-    nearby = any_of(F.col("file_path").contains(NAME_PREFIX + prefix) for prefix in months)
+        folders = sorted({literally(folder) for one in days for folder in one.folders})
+        return _log_lines(spark.read.text([f"{folder}/{names}" for folder in folders]))
     stamp = F.substring(F.substring_index("file_path", "/", -1), len(NAME_PREFIX) + 1, STAMP_LENGTH)
-    return read_pagecounts(spark, root).where(nearby & stamp.isin(stamps))
+    return read_pagecounts(spark, root).where(_near([one.day for one in days]) & stamp.isin(stamps))
 
 
 def read_pagecounts_range(spark: SparkSession, root: str, start: date, end: date) -> DataFrame:
     """The lines of the days from ``start`` up to, but not including, ``end``."""
-    return read_pagecount_days(spark, root, log_days(spark, root, start, end))
+    return read_pagecount_days(spark, root, log_days(log_files(spark, root, start, end)))
 
 
 def watch_pagecounts(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +190,30 @@ def article_requests(
     return classify_lines(lines, rules).where(keep).drop("status")
 
 
+def _near(days: Sequence[date]) -> Column:
+    """A rough test of an archived path for the days, on which Parquet can skip row groups."""
+    stamps = sorted(f"{day:%Y%m%d}" for day in days)
+    shared = len("YYYYMM") if len(stamps) <= 366 else len("YYY")
+    stretches = (list(own) for _, own in groupby(stamps, lambda stamp: stamp[:shared]))
+    prefixes = (NAME_PREFIX + os.path.commonprefix(own) for own in stretches)
+    return any_of(F.col("file_path").contains(prefix) for prefix in prefixes)
+
+
+def _places(files: Files, folder: str, days: Span) -> Iterator[str]:
+    """Paths that cover all of a folder but its ``YYYY`` and ``YYYY-MM`` folders of other days."""
+    dated = re.compile(r".*/([0-9]{4}(?:-[0-9]{2})?)")
+    children = files.glob(f"{folder}/*") if days != Span() else []
+    if not any(map(dated.fullmatch, children)):
+        yield folder
+        return
+    first, last = (days.first or date.min).isoformat(), (days.last or date.max).isoformat()
+    for child in children:
+        period = found[1] if (found := dated.fullmatch(child)) else ""
+        if first[: len(period)] <= period <= last:
+            is_year = len(period) == len("YYYY")
+            yield from _places(files, literally(child), days) if is_year else [literally(child)]
+
+
 def _log_lines(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),
