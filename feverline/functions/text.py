@@ -65,7 +65,8 @@ def csv_record(line: ColumnOrName, names: Sequence[str]) -> Column:
     schema = ", ".join(f"`{name}` string" for name in (*names, "malformed"))
     options = {"escape": '"', "columnNameOfCorruptRecord": "malformed"}
     overlong = (F.octet_length(line) >= _PARSER_COLUMNS) & (F.size(csv_fields(line)) > len(names))
-    return F.from_csv(F.when(overlong, "").otherwise(without_cr(line)), F.lit(schema), options)
+    parsable = F.when(overlong, "," * len(names)).otherwise(without_cr(line))
+    return F.from_csv(parsable, F.lit(schema), options)
 
 
 def csv_fields(line: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feverline.functions.selectors import Span
 from feverline.functions.statistics import Moments
 from feverline.functions.weeks import epi_year, epiweek_start, to_epiweek, utc_time, weeks_of_years
-from feverline.operators.calendars import closed_intervals, epiweek_calendar
+from feverline.operators.calendars import calendar_covering, closed_intervals, epiweek_calendar
 from feverline.operators.joins import align_with_target, bucket_by_interval, on_target_weeks
 from feverline.operators.ordering import number_rows, time_ordered
 from feverline.operators.records import slice_epiweeks, slice_time
@@ -21,9 +21,8 @@ from feverline.operators.rollups import (
 from feverline.operators.scaling import minmax_normalize
 from feverline.plans.inputs import Inputs
 from feverline.plans.periods import STUDY_YEARS
-from feverline.sources.comments import read_event_log, timed_comments, untimed_comments
-from feverline.storage.scratch import new_folder, pin
-from feverline.storage.tables import StoredTable
+from feverline.sources.comments import timed_comments, with_time
+from feverline.storage.scratch import pin
 
 OVERLAY_WEEKS = Span(201440, 201552)
 
@@ -41,10 +40,8 @@ def comment_weekly_trend(
     The window on ``week_end`` is ``[start, end]``, or ``(start, end]`` with ``closed="right"``, and
     applies after scaling. Comments without a usable time are listed at ``rejects``.
     """
-    comments = read_event_log(spark, Inputs(spark, data_dir).path("forum_comments"))
-    rejects = rejects or new_folder(spark, "untimed-comments")
-    StoredTable(spark, rejects).write(untimed_comments(comments).drop("body_text"))
-    shares = pin(weekly_share_of_year(timed_comments(comments), "n_comments"))
+    comments = Inputs(spark, data_dir).dated_comments(rejects)
+    shares = pin(weekly_share_of_year(comments, "n_comments"))
     scaled = minmax_normalize(shares, [], scaled_share="year_share")
     return slice_time(scaled, "week_end", start, end, closed)
 
@@ -59,7 +56,7 @@ def comment_epiweek_shares(
     """
     if intervals is None:
         intervals = closed_intervals(epiweek_calendar(spark, STUDY_YEARS))
-    comments = Inputs(spark, data_dir).comments()
+    comments = timed_comments(Inputs(spark, data_dir).comments())
     times = comments.select(utc_time("created_at").alias("time"))
     placed = bucket_by_interval(times, "time", intervals)
     counts = placed.groupBy("epiweek").agg(F.count("*").alias("n_comments"))
@@ -67,16 +64,30 @@ def comment_epiweek_shares(
     return epiweek_share_of_year(weeks.fillna({"n_comments": 0}), "n_comments", comments)
 
 
-def comment_whole_week_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comments in each whole epiweek, Saturday's last hour included, and their year's share."""
-    comments = Inputs(spark, data_dir).comments()
-    counts = epiweek_counts(comments, "n_comments", weeks=weeks_of_years(STUDY_YEARS))
-    return epiweek_share_of_year(counts, "n_comments", comments)
+def comment_whole_week_shares(
+    spark: SparkSession, data_dir: str, years: Span | None = None, rejects: str | None = None
+) -> DataFrame:
+    """The comments in each whole epiweek, Saturday's last hour included, and their year's share.
+
+    The weeks are those of the epi-``years``, by default from the first comment's to the last one's.
+    Comments without a usable time are listed at ``rejects``.
+    """
+    comments = Inputs(spark, data_dir).dated_comments(rejects)
+    counts = pin(epiweek_counts(comments, "n_comments"))
+    calendar = epiweek_calendar(spark, years) if years else calendar_covering(counts)
+    weeks = calendar.select("epiweek").join(counts, "epiweek", "left").fillna({"n_comments": 0})
+    return epiweek_share_of_year(weeks, "n_comments", comments)
+
 
+def forum_yearly_counts(
+    spark: SparkSession, data_dir: str, rejects: str | None = None
+) -> DataFrame:
+    """Each forum's comments in every year of its life: the growth that shares correct for.
 
-def forum_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forum's comments in every year of its life: the growth that shares correct for."""
-    return yearly_counts(Inputs(spark, data_dir).comments().where(F.isnotnull("forum")), ["forum"])
+    Comments without a usable time are listed at ``rejects``.
+    """
+    comments = Inputs(spark, data_dir).dated_comments(rejects)
+    return yearly_counts(comments.where(F.isnotnull("forum")), ["forum"])
 
 
 def comment_ili_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,20 +105,24 @@ def forum_ili_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each forum's weekly share of its own yearly comments follows national illness.
 
     A forum is judged over all weeks of the years in which it was active. Its empty weeks count as
-    0 by formula, so the many small forums are not blown up to a row per week.
+    0 by formula, so the many small forums are not blown up to a row per week. ``n_comments`` also
+    counts those whose time lies outside the calendar.
     """
     inputs = Inputs(spark, data_dir)
-    comments = inputs.comments().where(F.isnotnull("forum"))
+    comments = with_time(inputs.comments().dropna(subset=["forum", "created_utc"]))
     target = slice_epiweeks(inputs.national_ili(), weeks_of_years(STUDY_YEARS)).dropna()
     target = target.withColumn("year", epi_year())
-    years = yearly_counts(comments, ["forum"]).where("year_total > 0")
+    periods = [F.year("day").alias("year"), to_epiweek("day").alias("epiweek")]
+    counts = pin(comments.groupBy("forum", *periods).count())
+    years = counts.groupBy("forum", "year").agg(F.sum("count").alias("year_total"))
+    weeks = counts.groupBy("forum", "epiweek").agg(F.sum("count").alias("n"))
     frames = (
         years.join(F.broadcast(target), "year")
         .groupBy("forum")
         .agg(Moments.of("ili", "ili").as_struct().alias("frame"))
     )
     active_weeks = (
-        align_with_target(epiweek_counts(comments, "n", ["forum"]), target, "inner")
+        align_with_target(weeks, target, "inner")
         .join(years, ["forum", "year"])
         .groupBy("forum")
         .agg(Moments.of(F.col("n") / F.col("year_total"), "ili").as_struct().alias("seen"))
@@ -130,9 +145,16 @@ def forum_ili_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def comments_time_ordered(
     spark: SparkSession, data_dir: str, n: int | None = None, last: bool = False
 ) -> DataFrame:
-    """Every comment with its position in event time; given ``n``, the first or ``last`` ones."""
+    """Every comment with its position in event time; given ``n``, the first or ``last`` ones.
+
+    A time outside the years 1 to 9999 has its position but no ``created_at`` or ``epiweek``.
+    """
     comments = Inputs(spark, data_dir).comments().select("created_utc", "comment_id")
-    numbered = timed_comments(number_rows(comments, comments.columns, "row_no")).select(
+    comments = number_rows(comments.dropna(subset=["created_utc"]), comments.columns, "row_no")
+    numbered = with_time(comments).select(
         "row_no", "comment_id", "created_at", to_epiweek("day").alias("epiweek")
     )
-    return numbered if n is None else time_ordered(numbered, ["row_no"], n, last)
+    if n is None:
+        return numbered
+    wanted = F.col("row_no") > comments.count() - n if last else F.col("row_no") <= n
+    return time_ordered(numbered.where(wanted), ["row_no"])

@@ -17,10 +17,10 @@ EVENING_VIEWS = {"epiweeks": Span(200801, 201352), "hours": Span(18, 23)}
 REQUESTED_WEEKS = [201453, Span(201510, 201530), Span(201620, 201525)]
 
 
-def _posts(inputs: Inputs) -> DataFrame:
+def _posts(inputs: Inputs, rejects: str | None = None) -> DataFrame:
     """The comments in the shape of the social-media feed."""
     return (
-        inputs.comments()
+        inputs.dated_comments(rejects)
         .where(F.isnotnull("forum"))
         .select(
             F.col("forum").alias("location_code"),
@@ -77,10 +77,13 @@ def views_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def comments_at_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every forum's comments by day and by epiweek, as the social-media feed serves them."""
+def comments_at_grain(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Every forum's comments by day and by epiweek, as the social-media feed serves them.
+
+    Comments without a usable time are listed at ``rejects``.
+    """
     counts = feeds.answer_at_grain(
-        _posts(Inputs(spark, data_dir)),
+        _posts(Inputs(spark, data_dir), rejects),
         "n_comments",
         FeedRequest(POST_FEED, locations=EVERY, dates=EVERY),
         FeedRequest(POST_FEED, locations=EVERY, epiweeks=EVERY),

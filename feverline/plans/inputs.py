@@ -1,5 +1,6 @@
 """The inputs in a data folder, and the basic views of them that many reports share."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,14 @@ from feverline.operators.joins import align_with_target
 from feverline.operators.records import latest, target_series
 from feverline.sources.archive import locate, read_archive
 from feverline.sources.case_reports import case_records, read_case_reports
-from feverline.sources.comments import read_event_log, timed_comments
+from feverline.sources.comments import read_event_log, timed_comments, untimed_comments
 from feverline.sources.pagecounts import read_pagecounts
 from feverline.sources.responses import ILI_FEED, read_responses
 from feverline.sources.watchlist import read_watchlist
+from feverline.storage.scratch import new_folder
+from feverline.storage.tables import StoredTable
+
+log = logging.getLogger(__name__)
 
 NATION = "nat"
 
@@ -46,8 +51,16 @@ class Inputs:
         return read_responses(self.spark, self.path("feed_responses"))
 
     def comments(self) -> DataFrame:
-        """The comments that have a usable time."""
-        return timed_comments(read_event_log(self.spark, self.path("forum_comments")))
+        """All forum comments."""
+        return read_event_log(self.spark, self.path("forum_comments"))
+
+    def dated_comments(self, rejects: str | None = None) -> DataFrame:
+        """The comments whose time has a ``day``. The others are listed at ``rejects``."""
+        comments, rejects = self.comments(), rejects or new_folder(self.spark, "untimed-comments")
+        untimed = untimed_comments(comments).drop("body_text")
+        if count := StoredTable(self.spark, rejects).store(untimed).count():
+            log.warning("left out %d comments without a usable time, listed in %s", count, rejects)
+        return timed_comments(comments)
 
     def case_records(self) -> DataFrame:
         """The typed records of all case reports."""

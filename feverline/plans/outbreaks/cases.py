@@ -1,6 +1,7 @@
 """Case reports: loading them, totalling them and following each location over time."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from feverline.operators.panels import complete_grid
 from feverline.operators.rollups import case_totals
 from feverline.plans.inputs import Inputs
 from feverline.sources.case_reports import (
+    MALFORMED,
     case_records,
     header_mismatches,
     malformed_report_lines,
-    parse_report_lines,
     read_case_reports,
+    typed_fields,
 )
-from feverline.sources.lines import read_lines
 from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import FileTable, StoredTable
 
@@ -32,8 +33,8 @@ def load_case_reports(spark: SparkSession, reports: str, target: str, parts: int
     start with the expected header. The load is stored in ``parts`` pieces, of which replacing a
     file later rewrites one, so give a large load many. Returns all records.
     """
-    lines = read_lines(spark, reports, "case_report_lines")
-    parsed, files = parse_report_lines(lines), pin(lines.select("file_name").distinct())
+    parsed = pin(read_case_reports(spark, reports))
+    files = parsed.select("file_name").distinct()
 
     def replace_files(name: str, rows: DataFrame) -> DataFrame:
         return FileTable(spark, f"{target}/{name}").replace_files(files, rows, parts)
@@ -41,7 +42,7 @@ def load_case_reports(spark: SparkSession, reports: str, target: str, parts: int
     records, bad_headers, _ = together(
         spark,
         lambda: replace_files("records", case_records(parsed)),
-        lambda: replace_files("bad_headers", header_mismatches(lines)),
+        lambda: replace_files("bad_headers", header_mismatches(parsed)),
         lambda: replace_files("quarantine", malformed_report_lines(parsed)),
     )
     if mismatched := bad_headers.count():
@@ -49,6 +50,23 @@ def load_case_reports(spark: SparkSession, reports: str, target: str, parts: int
     return records
 
 
+def case_totals_and_malformed(
+    parsed: DataFrame, by: Sequence[str] = ("report_date",)
+) -> tuple[DataFrame, DataFrame]:
+    """The ``case_totals`` of the records, and the ``malformed_report_lines``.
+
+    Both come out of one pinned aggregate, so each line is read and parsed only once.
+    """
+    kind = F.col("kind")
+    line = [name for name in parsed.columns if name not in ("record", "kind")]
+    problem = F.when(kind != "record", F.struct(*line, kind.alias("reason")))
+    lines = parsed.where(kind.isin("record", *MALFORMED)).withColumn("problem", problem)
+    counted = pin(case_totals(typed_fields(lines), [*by, "problem"]))
+    copies = F.explode(F.array_repeat("problem", F.col("n_rows").cast("int"))).alias("line")
+    malformed = counted.where(F.isnotnull("problem")).select(copies).select("line.*")
+    return counted.where(F.isnull("problem")).drop("problem"), malformed
+
+
 def case_changes(records: DataFrame) -> DataFrame:
     """Each series' ``case_count`` on every report date from its first, and how that changed.
 
@@ -87,8 +105,9 @@ def case_report_totals(spark: SparkSession, data_dir: str, rejects: str | None =
     """The cases reported on each date, summed as reported. Malformed lines go to ``rejects``."""
     parsed = read_case_reports(spark, Inputs(spark, data_dir).path("case_report_lines"))
     rejects = rejects or new_folder(spark, "malformed-reports")
-    StoredTable(spark, rejects).write(malformed_report_lines(parsed))
-    return case_totals(case_records(parsed))
+    totals, malformed = case_totals_and_malformed(parsed)
+    StoredTable(spark, rejects).write(malformed)
+    return totals
 
 
 def case_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ VIEW_SERIES = ["language", "article"]
 WINDOW_DAYS = 7
 
 
-def outbreak_views(inputs: Inputs) -> DataFrame:
-    """The daily views of every language and article in the years of the outbreak."""
+def outbreak_views(inputs: Inputs, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The daily views of every language and article, optionally within ``YYYYMMDDHH`` bounds."""
     responses = read_view_responses(inputs.spark, inputs.path("daily_view_responses"))
-    return daily_views(responses, OUTBREAK_START, OUTBREAK_END)
+    return daily_views(responses, start, end)
 
 
 def views_before_reports(views: DataFrame, reports: DataFrame) -> DataFrame:
@@ -64,10 +64,12 @@ def article_daily_views(
     return views.repartition(*VIEW_SERIES).sortWithinPartitions(*VIEW_SERIES, "view_date")
 
 
-def outbreak_views_vs_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbreak_views_vs_cases(
+    spark: SparkSession, data_dir: str, start: str = OUTBREAK_START, end: str = OUTBREAK_END
+) -> DataFrame:
     """How each series' views in the week before a case report correlate with its total."""
     inputs = Inputs(spark, data_dir)
     reports = case_totals(inputs.case_records()).select("report_date", "reported_cases")
-    pairs = views_before_reports(outbreak_views(inputs), reports)
+    pairs = views_before_reports(outbreak_views(inputs, start, end), reports)
     correlations = correlate_series(pairs, VIEW_SERIES, "recent_views", "reported_cases")
     return correlations.withColumnRenamed("n_weeks", "n_reports")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from feverline.functions.selectors import Span
 from feverline.functions.titles import strip_project_prefix
 from feverline.functions.weeks import epiweek_sequence, to_epiweek
+from feverline.operators.joins import broadcast_if_small
 from feverline.operators.panels import complete_grid
 from feverline.operators.rollups import daily_sums, epiweek_sums
 from feverline.plans.inputs import Inputs
 from feverline.plans.periods import ARCHIVE_WEEKS
 from feverline.sources.lines import read_lines
 from feverline.sources.matrices import HourlyMatrices, read_hourly_matrix
-from feverline.storage.scratch import new_folder
+from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import Journal, materialize
 
 QUANTILE_ACCURACY = 1_000
@@ -23,6 +24,15 @@ def hourly_panel(inputs: Inputs, weeks: Span = ARCHIVE_WEEKS) -> DataFrame:
     return epiweek_sums(inputs.hourly_articles(), ["article"], weeks)
 
 
+def archive_weeks(inputs: Inputs, *ranges: Span) -> Span:
+    """The study's weeks of the archive or, for ranges that reach past them, all that it spans."""
+    if ARCHIVE_WEEKS.covers(*ranges):
+        return ARCHIVE_WEEKS
+    ends = (to_epiweek(end("hour_ts")) for end in (F.min, F.max))
+    first, last = inputs.table("hourly_views").agg(*ends).first()
+    return ARCHIVE_WEEKS if first is None else Span(first, last)
+
+
 def matrix_panels(matrices: HourlyMatrices, weeks: Span) -> DataFrame:
     """``file_name, article, epiweek, view_count`` from each export's first week to its last."""
     epiweek = to_epiweek("hour_ts")
@@ -53,13 +63,17 @@ def load_matrices(
 
     Stored panels are reused and malformed lines go to ``quarantine``. Returns all panels.
     """
-    panels, quarantine = Journal(spark, f"{target}/panels"), Journal(spark, f"{target}/quarantine")
+    files, quarantine, panels = (
+        Journal(spark, f"{target}/{name}") for name in ("files", "quarantine", "panels")
+    )
     lines, loads = read_lines(spark, exports, "matrix_lines"), panels.partitions()
+    new = lines.select("file_name").distinct()
     if loads:
-        known = panels.read().select("file_name").union(quarantine.read(loads).select("file_name"))
-        lines = lines.join(known.distinct(), "file_name", "left_anti")
-    if not loads or not lines.isEmpty():
+        new = pin(new.join(files.read(loads), "file_name", "left_anti"))
+        lines = lines.join(broadcast_if_small(new), "file_name", "left_semi")
+    if not loads or not new.isEmpty():
         matrices, load = HourlyMatrices(lines), f"load-{len(loads) + 1}"
+        files.record(new, load)
         quarantine.record(matrices.malformed_lines(), load)
         panels.record(matrix_panels(matrices, weeks), load)
     return panels.read().drop("delivery")

@@ -21,6 +21,7 @@ FIELDS = (
     "unit",
 )
 MISSING = ["", "NA"]
+MALFORMED = ["field_count", "bad_date"]
 
 
 def read_case_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -46,25 +47,29 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
 
 
 def case_records(parsed: DataFrame) -> DataFrame:
-    """The typed records, with ``value`` as ``case_count``. Empty and ``NA`` fields are null."""
+    """The lines that are records, with their ``typed_fields``."""
+    return typed_fields(parsed.where(F.col("kind") == "record"))
+
+
+def typed_fields(parsed: DataFrame) -> DataFrame:
+    """Each line's fields, with ``value`` as ``case_count``. Empty and ``NA`` fields are null."""
     record = F.col("record")
     typed = {
         "report_date": iso_date(record["report_date"]).alias("report_date"),
         "value": whole_number(record["value"]).alias("case_count"),
     }
     text = {name: F.when(~record[name].isin(MISSING), record[name]).alias(name) for name in FIELDS}
-    records = parsed.where(F.col("kind") == "record").select("*", *(text | typed).values())
-    return records.drop("raw_line", "record", "kind")
+    return parsed.select("*", *(text | typed).values()).drop("raw_line", "record", "kind")
 
 
 def malformed_report_lines(parsed: DataFrame) -> DataFrame:
     """The lines that are neither records, headers nor blank, each with its ``reason``."""
-    broken = parsed.where(F.col("kind").isin("field_count", "bad_date"))
+    broken = parsed.where(F.col("kind").isin(MALFORMED))
     return broken.drop("record").withColumnRenamed("kind", "reason")
 
 
-def header_mismatches(lines: DataFrame) -> DataFrame:
+def header_mismatches(parsed: DataFrame) -> DataFrame:
     """``file_name, first_line`` of the files that do not begin with the expected header."""
-    first = lines.groupBy("file_name").agg(F.min_by("raw_line", "line_no").alias("raw_line"))
-    mismatched = parse_report_lines(first).where(F.col("kind") != "header")
-    return mismatched.select("file_name", F.col("raw_line").alias("first_line"))
+    first = F.min_by(F.struct("kind", "raw_line"), "line_no").alias("first")
+    mismatched = parsed.groupBy("file_name").agg(first).where(F.col("first.kind") != "header")
+    return mismatched.select("file_name", F.col("first.raw_line").alias("first_line"))

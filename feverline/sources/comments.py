@@ -29,7 +29,7 @@ def read_event_log(spark: SparkSession, path: str, time_col: str = "created_utc"
     """
     if is_archive(path):
         return read_archive(spark, path, "forum_comments")
-    text = spark.read.options(**CSV_DIALECT).csv(path, pathGlobFilter=CSV_FILES)
+    text = spark.read.csv(path, pathGlobFilter=CSV_FILES, recursiveFileLookup=True, **CSV_DIALECT)
     return _typed(text.withColumn("created_utc", F.col(time_col)))
 
 
@@ -42,11 +42,16 @@ def watch_event_log(spark: SparkSession, path: str) -> DataFrame:
     return _typed(reader.options(**CSV_DIALECT).csv(path, pathGlobFilter=CSV_FILES))
 
 
+def with_time(comments: DataFrame) -> DataFrame:
+    """Add the instant ``created_at`` and its UTC ``day``; both are null outside the calendar."""
+    seconds = F.when(_has_time(), F.col("created_utc"))
+    added = {"created_at": F.timestamp_seconds(seconds), "day": utc_day(seconds)}
+    return comments.withColumns(added)
+
+
 def timed_comments(comments: DataFrame) -> DataFrame:
-    """The comments with a usable time, plus that instant as ``created_at`` and its UTC ``day``."""
-    return comments.where(_has_time()).withColumns(
-        {"created_at": F.timestamp_seconds("created_utc"), "day": utc_day("created_utc")}
-    )
+    """The comments that have a ``day``, as ``with_time`` gives it."""
+    return with_time(comments.where(_has_time()))
 
 
 def untimed_comments(comments: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Text files as numbered lines."""
 
+import re
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +14,15 @@ from feverline.sources.archive import (
     read_archive,
     watch_archive,
 )
+from feverline.storage.files import Files
 from feverline.storage.scratch import pin
 
 
 def read_lines(spark: SparkSession, path: str, table: str, names: str = CSV_FILES) -> DataFrame:
     """``file_name, line_no, raw_line`` for the files called ``names``, or an archive of ``table``.
 
+    Subfolders are read too, and a file's name is its path under ``path``.
+
     Lines are numbered within each file split and then shifted by the lines of the splits before
     it, so a large file never passes through one task. They are pinned first, because a second scan
     might split the files differently if executors came or went.
@@ -24,8 +30,8 @@ def read_lines(spark: SparkSession, path: str, table: str, names: str = CSV_FILE
     if is_archive(path):
         return read_archive(spark, path, table)
     lines = pin(
-        spark.read.text(path, lineSep="\n", pathGlobFilter=names).select(
-            *_name_and_line(),
+        spark.read.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
+            *_name_and_line(spark, path),
             F.col("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_order"),
@@ -48,10 +54,16 @@ def watch_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     if is_archive(path):
         return watch_archive(spark, path, table).select("file_name", "raw_line")
     files = arriving_files(spark).text(path, lineSep="\n", pathGlobFilter=CSV_FILES)
-    return files.select(*_name_and_line())
+    return files.select(*_name_and_line(spark, path))
 
 
-def _name_and_line() -> list:
+def _name_and_line(spark: SparkSession, root: str) -> list:
+    """The line, and its file's path below the folders of ``root`` that hold no wildcard."""
+    absolute = unquote(urlparse(Files(spark, root).qualified(root)).path)
+    depth = re.sub(r"/[^/]*[*?\[{].*", "", absolute).rstrip("/").count("/")
+    scheme_and_folders = rf"^[^/]*+(?://[^/]*)?+(?:/[^/]+){{{depth}}}/"
+    below = F.regexp_extract("_metadata.file_path", f"{scheme_and_folders}(.+)", 1)
+    name = F.coalesce(F.nullif(below, F.lit("")), F.col("_metadata.file_name"))
     # Spark reports file names URI-encoded; in a URI a plus sign stands for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    encoded = F.replace(name, F.lit("+"), F.lit("%2B"))
     return [F.url_decode(encoded).alias("file_name"), F.col("value").alias("raw_line")]

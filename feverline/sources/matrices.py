@@ -4,7 +4,7 @@ Every file has its own header, so one ``read.csv`` cannot take them all. Lines a
 and their cells matched to the header by position, which reads any number of files in one scan.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column, computed_once
@@ -16,6 +16,8 @@ from feverline.storage.scratch import pin
 
 # Decimals add up exactly, so a truncated sum does not depend on the order of the cells.
 CELL_TYPE = "decimal(38, 18)"
+# A cell with more digits before or after the point than that type holds.
+_OVERLONG_CELL = r',"?-?(0*+[0-9]{21,}+(\.[0-9]+)?|[0-9]++\.[0-9]{18}0*+[0-9]+)"?(,|\r?$)'
 
 
 class HourlyMatrices:
@@ -32,8 +34,15 @@ class HourlyMatrices:
         self._body = body.withColumn("reason", reason)
 
     def malformed_lines(self) -> DataFrame:
-        """The lines that don't fit their header or have no real time, each with its ``reason``."""
-        broken = self._body.where(F.col("reason").isNotNull())
+        """The lines that could not be read whole, each with its ``reason``.
+
+        A line with a wrong ``field_count`` or ``bad_timestamp`` is left out. One with an
+        ``overlong_cell`` still counts: that cell is cut after 18 decimals, or adds nothing if it
+        has over 20 digits before the point.
+        """
+        overlong = F.when(F.col("raw_line").rlike(_OVERLONG_CELL), "overlong_cell")
+        broken = self._body.withColumn("reason", F.coalesce("reason", overlong))
+        broken = broken.where(F.col("reason").isNotNull())
         return broken.select("file_name", "line_no", "raw_line", "reason")
 
     def sums(self, period: ColumnOrName = "hour_ts") -> DataFrame:
@@ -49,7 +58,7 @@ class HourlyMatrices:
             .where("position > 0")
         )
         sums = cells.groupBy("file_name", "position", "period").agg(
-            F.sum(plain_number("cell", CELL_TYPE)).alias("views")
+            F.sum(_cell_value(F.col("cell"))).alias("views")
         )
         names = self._headers.select(
             "file_name", F.posexplode("names").alias("position", "series_name")
@@ -58,6 +67,12 @@ class HourlyMatrices:
         return named.select("file_name", "series_name", "period", "views")
 
 
+def _cell_value(cell: Column) -> Column:
+    """The cell's number. Further decimals are cut off first, since a cast would round them."""
+    cut = F.regexp_replace(cell, r"(\.[0-9]{18})[0-9]+", "$1")
+    return plain_number(F.when(F.octet_length(cell) > 20, cut).otherwise(cell), CELL_TYPE)
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line as ``header_no`` and ``names``, found without sorting any lines."""
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))

@@ -12,6 +12,6 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     if is_archive(path):
         lines = read_archive(spark, path, "watchlist_lines")
     else:
-        lines = spark.read.text(path, lineSep="\n").toDF("raw_line")
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("raw_line")
     names = lines.select(strip_space("raw_line").alias("article"))
     return names.where(F.col("article") != "").distinct()

@@ -1,20 +1,23 @@
 """Streams of forum comments and case reports."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.functions.weeks import epiweek_start, to_epiweek
-from feverline.operators.rollups import case_totals
 from feverline.plans.inputs import Inputs
-from feverline.sources.case_reports import case_records, malformed_report_lines, parse_report_lines
-from feverline.sources.comments import read_event_log, timed_comments, watch_event_log
+from feverline.plans.outbreaks.cases import case_totals_and_malformed
+from feverline.sources.case_reports import parse_report_lines
+from feverline.sources.comments import watch_event_log, with_time
 from feverline.sources.lines import read_lines, watch_lines
 from feverline.storage.scratch import pin
-from feverline.storage.tables import Journal, StoredTable
+from feverline.storage.tables import Journal, StoredTable, WeeklyTable
 from feverline.streaming.replay import replay, scattered
-from feverline.streaming.runner import add_up, follow
+from feverline.streaming.runner import add_up, follow, keep_latest
+
+log = logging.getLogger(__name__)
 
 
 def follow_comments(
@@ -22,22 +25,24 @@ def follow_comments(
 ) -> DataFrame:
     """Count distinct comments per epiweek, however late or often they are delivered.
 
-    The keys of counted comments are appended to ``counted`` in week order. A batch is checked only
-    against the weeks it touches, so Parquet statistics skip the rest.
+    The keys of counted comments are kept by week in ``counted``. A batch reads only the weeks it
+    touches and counts them anew. Keys whose time lies outside the calendar go to ``quarantine``.
     """
-    counts, counted = StoredTable(spark, f"{target}/counts"), Journal(spark, f"{target}/counted")
+    counts = StoredTable(spark, f"{target}/counts")
+    counted = WeeklyTable(spark, f"{target}/counted", series="created_utc", weeks=1)
 
     def handle(comments: DataFrame, label: str) -> None:
+        stamped = with_time(comments.dropna(subset=["created_utc"]))
         week = to_epiweek("day").alias("epiweek")
-        keys = timed_comments(comments).select(week, "created_utc", "comment_id").distinct()
-        if earlier := counted.partitions() - {label}:
-            keys = pin(keys)
-            weeks = keys.agg(F.collect_set("epiweek")).first()[0]
-            known = counted.read(earlier).where(F.col("epiweek").isin(weeks))
-            keys = keys.join(known, keys.columns, "left_anti")
-        counted.record(keys.sortWithinPartitions("epiweek"), label)
-        new = counted.read([label]).groupBy("epiweek", epiweek_start().alias("week_start"))
-        add_up(counts, new.agg(F.count("*").alias("n_comments")), ["epiweek", "week_start"], label)
+        keys = pin(stamped.select(week, "created_utc", "comment_id").distinct())
+        weeks = dict(keys.groupBy("epiweek").count().collect())
+        if undated := weeks.pop(None, 0):
+            Journal(spark, f"{target}/quarantine").record(keys.where(F.isnull("epiweek")), label)
+            log.warning("%d comments have no date, listed in %s/quarantine", undated, target)
+        counted.merge(keys.dropna(subset=["epiweek"]), lambda old, new: old.union(new).distinct())
+        by_week = counted.read(weeks).groupBy("epiweek", epiweek_start().alias("week_start"))
+        recounted = by_week.agg(F.count("*").alias("n_comments"))
+        keep_latest(counts, recounted, ["epiweek"], ["n_comments"], label)
 
     return follow(watch_event_log(spark, landing), counts, handle, every)
 
@@ -50,17 +55,16 @@ def follow_case_reports(
     quarantine, key = Journal(spark, f"{target}/quarantine"), ["report_date", "data_field"]
 
     def handle(lines: DataFrame, label: str) -> None:
-        parsed = parse_report_lines(lines)
-        quarantine.record(malformed_report_lines(parsed), label)
-        records = case_records(parsed).dropna(subset=["data_field"])
-        add_up(totals, case_totals(records, key).drop("n_missing"), key, label)
+        sums, malformed = case_totals_and_malformed(parse_report_lines(lines), key)
+        quarantine.record(malformed, label)
+        add_up(totals, sums.dropna(subset=["data_field"]).drop("n_missing"), key, label)
 
     return follow(watch_lines(spark, landing, "case_report_lines"), totals, handle, every)
 
 
 def stream_comment_epiweek_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct comments per epiweek as kept by the streaming job, replaying the comment log."""
-    comments = read_event_log(spark, Inputs(spark, data_dir).path("forum_comments"))
+    comments = Inputs(spark, data_dir).comments()
     return replay(comments, scattered("comment_id", "score"), partial(follow_comments, spark))
 
 

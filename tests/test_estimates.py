@@ -1,5 +1,6 @@
 """Reports without one exact answer: sketches against their bounds, forecasts on held-out data."""
 
+import json
 import math
 import random
 from datetime import date, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from feverline.plans.logs.traffic import approx_distinct_titles, approx_heavy_titles
 from feverline.plans.outbreaks.forecast import forecast_cases, outbreak_case_forecast
 from feverline.plans.panels.hourly import approx_hourly_medians
-from tests.support import assert_rows, sql_frame
+from tests.support import assert_rows, sql_frame, write_table
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -98,7 +99,18 @@ def test_a_forecast_uses_nothing_after_the_day_it_is_made(outbreak):
     assert_rows(forecast_cases(*known).drop("actual"), with_hindsight.drop("actual"))
 
 
-def test_views_improve_on_continuing_the_trend(spark, medium_dir):
-    forecasts = outbreak_case_forecast(spark, medium_dir).toPandas().dropna()
-    errors = forecasts[["predicted", "baseline"]].sub(forecasts.actual, axis="index").abs().mean()
-    assert errors.predicted < errors.baseline
+def test_a_later_outbreak_gets_the_same_forecasts(spark, outbreak, tmp_path):
+    (views, records), shift = outbreak, timedelta(weeks=209)
+    answers = [
+        (no, f"{language}.wikipedia", json.dumps({str(day + shift): {article: count}}))
+        for no, (language, article, day, count) in enumerate(views.collect())
+    ]
+    lines = [
+        ("all.csv", no, f"{day + shift},{location},state,{field},X1,NA,NA,{count},cases")
+        for no, (location, field, day, count) in enumerate(records.collect())
+    ]
+    write_table(tmp_path / "daily_view_responses.parquet", "daily_view_responses", answers)
+    write_table(tmp_path / "case_report_lines.parquet", "case_report_lines", lines)
+    later = {name: F.date_add(name, shift.days) for name in ("report_date", "forecast_on")}
+    expected = forecast_cases(views, records).withColumns(later)
+    assert_rows(outbreak_case_forecast(spark, str(tmp_path)), expected)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from feverline.sources import comments, pagecounts, responses
+from feverline.sources import case_reports, comments, pagecounts, responses
 from feverline.sources.daily_views import daily_views, unreadable_responses
 from feverline.sources.dated_target import malformed_target_lines, read_dated_target
 from feverline.sources.lines import read_lines
@@ -36,6 +36,44 @@ def test_a_range_of_days_opens_no_other_log(spark, tmp_path):
     assert_rows(requests, [(date(2008, 1, 4), "fever", 3), (date(2008, 1, 5), "fever", 2)])
 
 
+def test_a_range_of_days_lists_no_other_month(spark, tmp_path):
+    for folder in ("2007/2007-12", "2008/2008-01", "2008/2008-02", "2008/resent [1]"):
+        write_lines(tmp_path / folder / "pagecounts-20080104-000000.gz", [folder])
+    days = date(2008, 1, 4), date(2008, 2, 1)
+    lines = pagecounts.read_pagecounts_range(spark, str(tmp_path), *days)
+    assert_rows(lines.select("raw_line"), [("2008/2008-01",), ("2008/resent [1]",)])
+
+
+def test_a_string_is_never_read_as_a_record(spark, tmp_path):
+    elements = ['{"article": "a"}', 7, {"article": 'b": "c', "count": "1", "epiweek": 201501}]
+    saved = {"response_id": 1, "json_body": json.dumps({"result": 1, "epidata": elements})}
+    records = responses.read_feed_records(spark, write_json_lines(tmp_path / "s.jsonl", [saved]))
+    expected = [(1, None, None, None), (2, None, None, None), (3, 'b": "c', None, 201501)]
+    assert_rows(records.select("record_no", "article", "view_count", "epiweek"), expected)
+
+
+def test_a_bad_cell_or_day_of_views_spoils_only_itself(spark):
+    days = '"2016-01-01": {"A": 5, "B": {"x": 1, "x": 2}, "C": "6"}, "2016-01-02": "{\\"A\\": 7}"'
+    saved = [(1, "en.wikipedia", "{" + days + "}")]
+    views = daily_views(spark.createDataFrame(saved, ["response_id", "project", "json_body"]))
+    assert_rows(views.select("article", "view_count"), [("A", 5), ("B", None), ("C", None)])
+
+
+def test_too_many_fields_have_the_same_reason_at_any_length(spark):
+    lines = spark.createDataFrame([["2016-02-03" + ",x" * n] for n in (9, 30_000)], ["raw_line"])
+    assert_rows(case_reports.parse_report_lines(lines).select("kind"), [("field_count",)] * 2)
+
+
+def test_overlong_cells_are_reported_and_never_rounded_up(spark, tmp_path):
+    cells = ["0." + "9" * 19, "1" * 21, "0" * 30 + "4." + "0" * 30]
+    lines = [f"2016-01-02 0{no}:00:00,{cell}" for no, cell in enumerate(cells)]
+    matrices = read_hourly_matrix(spark, write_lines(tmp_path / "a.csv", ["timestamp,en", *lines]))
+    sums = matrices.sums().selectExpr("hour(period)", "bigint(views)")
+    assert_rows(sums, [(0, 0), (1, None), (2, 4)])
+    reported = matrices.malformed_lines().select("file_name", "line_no", "reason")
+    assert_rows(reported, [("a.csv", no, "overlong_cell") for no in (2, 3)])
+
+
 def test_strict_log_reading_names_the_bad_line(spark, tmp_path):
     write_lines(tmp_path / "pagecounts-20080104-000000.gz", ["en Fever 3 10", "en Fever x 10"])
     lines = pagecounts.read_pagecounts(spark, str(tmp_path))

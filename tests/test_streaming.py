@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from feverline.plans.logs.totals import backfill_pagecounts, load_pagecounts
+from feverline.plans.outbreaks.cases import load_case_reports
 from feverline.sources import archive
 from feverline.storage.tables import Journal, StoredTable
 from feverline.streaming.events import follow_case_reports, follow_comments
@@ -110,6 +111,29 @@ def test_a_comment_delivered_again_counts_once(folders, landing, stopped_table):
     assert_rows(follow_comments(*folders), [(201552, date(2015, 12, 27), 2)])
 
 
+def test_a_comment_batch_reads_only_its_own_weeks(spark, folders, landing, tmp_path):
+    def deliver(name: str, *times: int):
+        rest = dict.fromkeys(["forum", "author", "score", "body_text"])
+        write_csv(landing / name, [{"comment_id": 1, "created_utc": one} | rest for one in times])
+        return follow_comments(*folders).select("epiweek", "n_comments")
+
+    deliver("1.csv", 1451779199)
+    for file in data_files(tmp_path / "target" / "counted"):
+        file.write_text("spoiled on purpose")
+    assert_rows(deliver("2.csv", 1451779200, 1451779200_000), [(201552, 1), (201601, 1)])
+    assert_rows(quarantined(spark, tmp_path, "created_utc"), [(1451779200_000,)])
+
+
+def test_loads_and_streams_agree_on_nested_folders(spark, folders, landing, tmp_path):
+    names = ["report.csv", "late/report.csv", "late/a b/report.csv"]
+    for name in names:
+        write_lines(landing / name, ["2016-02-03,A,state,local,A1,NA,NA,4,cases", "broken"])
+    assert_rows(follow_case_reports(*folders), [(date(2016, 2, 3), "local", 12, 3)])
+    assert_rows(quarantined(spark, tmp_path, "file_name"), zip(names))
+    loaded = load_case_reports(spark, str(landing), str(tmp_path / "loaded"))
+    assert_rows(loaded.select("file_name", "case_count"), [(name, 4) for name in names])
+
+
 def test_a_report_resent_under_another_name_counts_again(spark, folders, landing, tmp_path):
     lines = [CASE_HEADER, '"2016-02-03","A,b",state,local,A1,NA,NA,"4",cases\r', "2016-02-03,A"]
     for name in ("report.csv", "report-resent.csv"):
