@@ -5,6 +5,7 @@ names the columns that identify a model, such as a region or a forecast horizon.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -58,14 +59,15 @@ def predict(models: DataFrame, design: DataFrame, by: Sequence[str]) -> DataFram
 
 
 def backtest(
-    design: DataFrame, by: Sequence[str], train: Span, test: Span, y: str = "ili"
+    design: DataFrame, by: Sequence[str], train: Span, test: Span, y: str = "ili", alpha: float = 0
 ) -> DataFrame:
     """``fit_multiple`` and ``predict`` in one shuffle, for the complete weeks of both ranges.
 
-    Each row gets its ``split`` and its model's ``intercept`` and ``slopes``.
+    Each row gets its ``split`` and its model's ``intercept`` and ``slopes``. A positive ``alpha``
+    makes each model a lasso with that penalty.
     """
     weeks = split_by_time(design.dropna(subset=["features", y]), train, test)
-    solution = _least_squares(F.when(F.col("split") == "train", F.col(y)))
+    solution = _least_squares(F.when(F.col("split") == "train", F.col(y)), alpha)
     return (
         weeks.withColumn("solution", solution.over(Window.partitionBy(*by)))
         .where(F.isnotnull("solution"))
@@ -94,8 +96,9 @@ def with_split_summary(predictions: DataFrame, by: Sequence[str], y: str = "ili"
     return predictions.select("*", *_split_scores(y, Window.partitionBy(*by)))
 
 
-def _least_squares(target: Column) -> Column:
+def _least_squares(target: Column, alpha: float = 0) -> Column:
     """An aggregate of the rows with a target: the intercept and then the slopes, or null."""
+    fit = partial(solvers.lasso, alpha=alpha) if alpha else solvers.least_squares
 
     @F.arrow_udf("array<double>")
     def solve(features: pa.Array, values: pa.Array) -> list[float] | None:
@@ -103,7 +106,7 @@ def _least_squares(target: Column) -> Column:
         if not len(known):
             return None
         matrix = features.filter(values.is_valid()).flatten().to_numpy().reshape(len(known), -1)
-        intercept, slopes = solvers.least_squares(matrix, known)
+        intercept, slopes = fit(matrix, known)
         return [intercept, *slopes]
 
     return solve("features", target.cast("double"))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feverline.functions.columns import literal_array
 from feverline.functions.selectors import EVERY, Selector
 from feverline.functions.weeks import date_sequence, week_number
 from feverline.operators.records import latest, select_series
@@ -61,14 +62,17 @@ def build_panel(
     order: Sequence[str],
     names: DataFrame | Selector = EVERY,
     key: str = "article",
+    weeks: Sequence[int] | None = None,
 ) -> DataFrame:
-    """For each named series, a cell in every week that any of them has a record for.
+    """For each named series, a cell in all ``weeks``, by default those that any has a record for.
 
     A cell holds the value of its last record in ``order``, or null if it has none.
     """
     current = latest(records, [key, "epiweek"], order).select(key, "epiweek", value)
     cells = select_series(current, names, key)
-    return complete_grid(cells, [key], "epiweek")
+    if weeks is None:
+        return complete_grid(cells, [key], "epiweek")
+    return complete_grid(cells, [key], "epiweek", literal_array(weeks, "int"))
 
 
 def with_series_stats(panel: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:

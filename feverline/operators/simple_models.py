@@ -59,19 +59,21 @@ def cross_validate(
 def rolling_predictions(
     pairs: DataFrame, by: Sequence[str], count: str, weeks: int, min_pairs: int, y: str = "ili"
 ) -> DataFrame:
-    """Add ``predicted`` from a line refitted to the ``weeks`` calendar weeks before each pair.
+    """Add ``predicted`` from a line refitted to the ``weeks`` calendar weeks before each count.
 
-    Pairs with fewer than ``min_pairs`` in that window are dropped. A window's sums are differences
-    of running sums, so its length costs nothing. ``count`` must hold integers: all large terms are
-    summed as whole numbers, which keeps the differences exact after a spike has left the window.
+    The week itself needs no ``y``, but is dropped with under ``min_pairs`` pairs in its window. A
+    window's sums are differences of running sums, so its length costs nothing. ``count`` must hold
+    integers: all large terms are summed as whole numbers, which keeps the differences exact after
+    a spike has left the window.
     """
     in_order = Window.partitionBy(*by).orderBy("week_no")
-    weekly = pairs.dropna(subset=[count, y]).withColumn("week_no", week_number())
+    weekly = pairs.dropna(subset=[count]).withColumn("week_no", week_number())
     weekly = weekly.withColumn("dx", F.col(count) - F.min(count).over(Window.partitionBy(*by)))
 
     def windowed(value: Column) -> Column:
+        paired = F.when(F.isnotnull(y), value)
         before, dropped = (
-            F.sum(value).over(in_order.rangeBetween(Window.unboundedPreceding, end))
+            F.sum(paired).over(in_order.rangeBetween(Window.unboundedPreceding, end))
             for end in (-1, -weeks - 1)
         )
         return before - F.coalesce(dropped, F.lit(0))

@@ -56,7 +56,7 @@ class SignalMatrix:
         self.target = np.array([row.ili for row in calendar], dtype=float)
         self.training = np.array([row.epiweek in train for row in calendar], dtype=bool)
         complete = (F.col("n_values") == len(calendar)) & F.lit(bool(self.training.any()))
-        self._columns = pin(packed.where(complete).select("article", "x"))
+        self._columns = packed.where(complete).select("article", "x")
 
     def is_empty(self) -> bool:
         """Whether there are no training weeks or no complete series."""

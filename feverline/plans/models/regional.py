@@ -25,7 +25,7 @@ REGION_WEEK = ["region_code", "epiweek"]
 
 def fit_regional_models(panel: DataFrame, illness: DataFrame, weeks: Span) -> DataFrame:
     """``region_code, articles, intercept, slopes``: each region's best articles and their fit."""
-    pairs = panel.join(illness, "epiweek")
+    pairs = panel.join(broadcast_if_small(illness), "epiweek")
     choices = choose_articles(pairs, "view_count", weeks, ARTICLES_PER_MODEL, ["region_code"])
     design = design_matrix(panel, "view_count", broadcast_if_small(pin(choices)))
     return fit_multiple(design.join(illness, REGION_WEEK), MODEL, weeks)

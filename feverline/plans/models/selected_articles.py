@@ -1,14 +1,16 @@
 """Multiple regressions on the few articles that correlate best."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.concurrency import together
-from feverline.functions.columns import as_rows
+from feverline.functions.columns import as_rows, literal_array
 from feverline.functions.selectors import Span
-from feverline.functions.weeks import epiweek_start
+from feverline.functions.weeks import epiweek_start, on_days, week_days
+from feverline.operators.correlation import correlate_series, top_correlated, well_defined
 from feverline.operators.joins import align_with_target
 from feverline.operators.multiple_models import (
     backtest,
@@ -18,11 +20,19 @@ from feverline.operators.multiple_models import (
     with_split_summary,
 )
 from feverline.operators.panels import shift_series, shifted
+from feverline.operators.records import select_series, slice_epiweeks
+from feverline.operators.rollups import epiweek_sums
 from feverline.plans.comments.trends import comment_epiweek_shares
 from feverline.plans.inputs import Inputs
-from feverline.plans.panels.hourly import hourly_panel
-from feverline.plans.panels.study import quiet_weekly_signals, relative_signals, scaled_signals
-from feverline.plans.periods import TEST_WEEKS, TRAIN_WEEKS, is_quiet
+from feverline.plans.panels.hourly import archive_weeks
+from feverline.plans.panels.study import (
+    quiet_weekly_signals,
+    relative_signals,
+    scaled_signals,
+    source_signals,
+)
+from feverline.plans.panels.weekly import weekly_panel
+from feverline.plans.periods import TEST_WEEKS, TRAIN_WEEKS, feed_weeks, is_quiet
 from feverline.storage.scratch import pin
 
 ARTICLES_PER_MODEL = 5
@@ -62,7 +72,21 @@ def select_then_fit(
     ranked: DataFrame, fitted: DataFrame, target: DataFrame, experiment: Experiment
 ) -> DataFrame:
     """The test predictions of one regression on a ``selected_design``, each with its scores."""
-    design = selected_design(ranked, fitted, target, experiment)
+    return scored_predictions(selected_design(ranked, fitted, target, experiment), experiment)
+
+
+def named_design(
+    signals: DataFrame, articles: Sequence[str], target: DataFrame, offset: int
+) -> DataFrame:
+    """The design of one model on the named articles, each taken ``offset`` rows earlier."""
+    names = literal_array(articles, "string").alias("articles")
+    choice = F.broadcast(signals.sparkSession.range(1, numPartitions=1).select(names))
+    predictors = shift_series(signals, ["article"], "x", offset)
+    return align_with_target(design_matrix(predictors, "x", choice), target)
+
+
+def scored_predictions(design: DataFrame, experiment: Experiment) -> DataFrame:
+    """The test predictions of one regression on a design, each with its scores."""
     predictions = backtest(design, ["articles"], experiment.train, experiment.test)
     return (
         with_split_summary(predictions, ["articles"])
@@ -88,28 +112,73 @@ def usable_in(signals: DataFrame, fitted: DataFrame) -> DataFrame:
     return signals.join(usable, "article", "left_semi")
 
 
-def weekly_experiment_signals(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Quiet relative views to rank the articles by, and quiet scaled feed views to fit."""
-    weekly, hourly = together(
-        inputs.spark, lambda: pin(quiet_weekly_signals(inputs)), lambda: pin(hourly_panel(inputs))
-    )
-    relative = relative_signals(hourly, inputs.national_ili())
-    return usable_in(relative.where(is_quiet()), weekly), weekly
-
+def articles_with_values(signals: DataFrame) -> set[str]:
+    """Those of a few chosen articles that have some ``x``."""
+    return set(signals.dropna(subset=["x"]).agg(F.collect_set("article")).first()[0])
 
-def select_and_fit_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions from the feed views of the five articles with the best relative views."""
-    inputs = Inputs(spark, data_dir)
-    ranked, fitted = weekly_experiment_signals(inputs)
-    return select_then_fit(ranked, fitted, inputs.national_ili(), WEEKLY_EXPERIMENT)
 
+def weekly_experiment_design(inputs: Inputs, experiment: Experiment) -> DataFrame:
+    """The quiet scaled feed views of the watched articles with the best quiet relative views.
 
-def select_and_fit_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions from five archive series, chosen on early years and fitted on later ones."""
-    inputs = Inputs(spark, data_dir)
-    target = inputs.national_ili()
-    signals = pin(scaled_signals(hourly_panel(inputs), target))
-    return select_then_fit(signals, signals.where(is_quiet()), target, HOURLY_EXPERIMENT)
+    The articles are ranked first, so that only the chosen ones are ever filled in and scaled.
+    """
+    weeks, target = feed_weeks(experiment.train, experiment.test), inputs.national_ili()
+    watched = select_series(slice_epiweeks(inputs.table("weekly_views"), weeks), inputs.watchlist())
+    varies = (F.min("view_count") < F.max("view_count")).alias("varies")
+    by_article_or_week = watched.groupingSets([["article"], ["epiweek"]], "article", "epiweek")
+    summary, correlations = together(
+        inputs.spark,
+        lambda: pin(by_article_or_week.agg(varies)),
+        lambda: pin(_relative_correlations(inputs, experiment.rank)),
+    )
+    candidates = select_series(correlations, summary.where("varies"))
+    calendar = [row.epiweek for row in summary.select("epiweek").dropna().collect()]
+    while True:
+        best = top_correlated(candidates, experiment.k).select("article_rank", "article").collect()
+        names = [row.article for row in sorted(best)]
+        panel = weekly_panel(inputs, weeks, names, calendar)
+        signals = pin(scaled_signals(panel, target).where(is_quiet()).drop("ili"))
+        # An article can vary only in counts that were corrected or replaced, and so be flat.
+        if not (flat := set(names) - articles_with_values(signals)):
+            return named_design(signals, names, target, experiment.offset)
+        candidates = candidates.where(~F.col("article").isin(*flat))
+
+
+def _relative_correlations(inputs: Inputs, weeks: Span) -> DataFrame:
+    held = archive_weeks(inputs, weeks)
+    hourly = inputs.hourly_articles().where(on_days("hour_ts", week_days(weeks)))
+    panel = epiweek_sums(hourly, ["article"], weeks if held.covers(weeks) else held)
+    pairs = relative_signals(panel, inputs.national_ili()).where(is_quiet() & weeks.holds())
+    return well_defined(correlate_series(pairs, ["article"], "x"))
+
+
+def select_and_fit_weekly(
+    spark: SparkSession,
+    data_dir: str,
+    rank: Span = WEEKLY_EXPERIMENT.rank,
+    train: Span = WEEKLY_EXPERIMENT.train,
+    test: Span = WEEKLY_EXPERIMENT.test,
+    k: int = ARTICLES_PER_MODEL,
+    offset: int = 0,
+) -> DataFrame:
+    """Test predictions from the feed views of the ``k`` articles with the best relative views."""
+    inputs, experiment = Inputs(spark, data_dir), Experiment(rank, train, test, k, offset)
+    return scored_predictions(weekly_experiment_design(inputs, experiment), experiment)
+
+
+def select_and_fit_hourly(
+    spark: SparkSession,
+    data_dir: str,
+    rank: Span = HOURLY_EXPERIMENT.rank,
+    train: Span = HOURLY_EXPERIMENT.train,
+    test: Span = HOURLY_EXPERIMENT.test,
+    k: int = ARTICLES_PER_MODEL,
+    offset: int = 0,
+) -> DataFrame:
+    """Test predictions from ``k`` archive series, chosen on some weeks and fitted on others."""
+    inputs, experiment = Inputs(spark, data_dir), Experiment(rank, train, test, k, offset)
+    signals = pin(source_signals(inputs, "hourly", [rank, train, test]))
+    return select_then_fit(signals, signals.where(is_quiet()), inputs.national_ili(), experiment)
 
 
 def forecast_horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,30 +14,41 @@ from feverline.operators.simple_models import (
     rolling_predictions,
 )
 from feverline.plans.inputs import Inputs
-from feverline.plans.panels.hourly import hourly_panel
-from feverline.plans.panels.study import quiet_weekly_signals, relative_signals, stack_sources
+from feverline.plans.panels.study import quiet_weekly_signals, source_signals, stack_sources
 from feverline.plans.periods import MIN_WEEKS, TEST_WEEKS, TRAIN_WEEKS, is_quiet
 
-FORECAST = {"train": Span(200801, 201401), "test": Span(201401, 201652), "offset": 1}
-NOWCAST = {"train": Span(200751, 201152), "test": Span(201201, 201408), "offset": 0}
+FORECAST_TRAIN, FORECAST_TEST = Span(200801, 201401), Span(201401, 201652)
+NOWCAST_TRAIN, NOWCAST_TEST = Span(200751, 201152), Span(201201, 201408)
 RECALIBRATION_WEEKS = 104
 
 
-def article_forecast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of next week's illness from each watched article, ranked by fit on later years."""
-    signals = quiet_weekly_signals(Inputs(spark, data_dir))
-    return rank_models(fit_per_series(signals, ["article"], "x", **FORECAST))
+def article_forecast_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    train: Span = FORECAST_TRAIN,
+    test: Span = FORECAST_TEST,
+    offset: int = 1,
+) -> DataFrame:
+    """A forecast of illness ``offset`` weeks on from each watched article, ranked by test fit."""
+    signals = quiet_weekly_signals(Inputs(spark, data_dir), train, test)
+    return rank_models(fit_per_series(signals, ["article"], "x", train, test, offset))
 
 
-def article_nowcast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def article_nowcast_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    train: Span = NOWCAST_TRAIN,
+    test: Span = NOWCAST_TEST,
+    offset: int = 0,
+) -> DataFrame:
     """A same-week estimate from each article's scaled and relative views, ranked per source."""
-    inputs = Inputs(spark, data_dir)
-    relative = relative_signals(hourly_panel(inputs), inputs.national_ili()).where(is_quiet())
-    fits = stack_sources(
-        weekly=fit_per_series(quiet_weekly_signals(inputs), ["article"], "x", **NOWCAST),
-        relative=fit_per_series(relative, ["article"], "x", **NOWCAST),
-    )
-    return rank_models(fits, by=["source"])
+
+    def fits(source: str) -> DataFrame:
+        signals = source_signals(Inputs(spark, data_dir), source, [train, test]).where(is_quiet())
+        return fit_per_series(signals, ["article"], "x", train, test, offset)
+
+    stacked = stack_sources(weekly=fits("weekly"), relative=fits("relative"))
+    return rank_models(stacked, by=["source"])
 
 
 def article_gain_over_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +81,15 @@ def article_gain_over_persistence(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def recalibrated_nowcasts(inputs: Inputs) -> DataFrame:
+    """Each article's weekly counts with ``predicted`` from a line fitted to the past two years."""
+    pairs = inputs.counts_with_ili()
+    return rolling_predictions(pairs, ["article"], "view_count", RECALIBRATION_WEEKS, MIN_WEEKS)
+
+
 def rolling_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of each article's nowcast when it is refitted weekly to the past two years."""
-    pairs = Inputs(spark, data_dir).counts_with_ili()
-    predictions = rolling_predictions(
-        pairs, ["article"], "view_count", RECALIBRATION_WEEKS, MIN_WEEKS
-    )
+    predictions = recalibrated_nowcasts(Inputs(spark, data_dir)).dropna(subset=["ili"])
     errors = Errors.of("predicted", "ili")
     return predictions.groupBy("article").agg(
         errors.n.alias("n_predictions"),

@@ -10,9 +10,10 @@ from feverline.operators.ordering import top_k
 from feverline.operators.wide_models import SignalMatrix, SparseModel, fit_lasso, select_forward
 from feverline.plans.inputs import Inputs
 from feverline.plans.models.selected_articles import (
+    ARTICLES_PER_MODEL,
     WEEKLY_EXPERIMENT,
-    selected_design,
-    weekly_experiment_signals,
+    Experiment,
+    weekly_experiment_design,
 )
 from feverline.plans.panels.study import quiet_weekly_signals
 from feverline.plans.periods import TEST_WEEKS, TRAIN_WEEKS
@@ -47,19 +48,34 @@ def lasso_report(matrix: SignalMatrix, alpha: float) -> DataFrame:
     return repeated.select(*coefficients.columns, "scores.*")
 
 
-def lasso_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lasso on the five articles and the weeks of ``select_and_fit_weekly``."""
-    inputs, experiment = Inputs(spark, data_dir), WEEKLY_EXPERIMENT
-    design = selected_design(*weekly_experiment_signals(inputs), inputs.national_ili(), experiment)
+def lasso_nowcast(
+    spark: SparkSession,
+    data_dir: str,
+    rank: Span = WEEKLY_EXPERIMENT.rank,
+    train: Span = WEEKLY_EXPERIMENT.train,
+    test: Span = WEEKLY_EXPERIMENT.test,
+    k: int = ARTICLES_PER_MODEL,
+    offset: int = 0,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """A lasso on the articles and the weeks of ``select_and_fit_weekly``."""
+    experiment = Experiment(rank, train, test, k, offset)
+    design = weekly_experiment_design(Inputs(spark, data_dir), experiment)
     cells = F.explode(F.map_from_arrays("articles", "features")).alias("article", "x")
     pairs = design.select("epiweek", "ili", cells)
-    return lasso_report(SignalMatrix(pairs, "x", experiment.train, experiment.test), ALPHA)
+    return lasso_report(SignalMatrix(pairs, "x", train, test), alpha)
 
 
-def lasso_all_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_all_articles(
+    spark: SparkSession,
+    data_dir: str,
+    train: Span = TRAIN_WEEKS,
+    test: Span = TEST_WEEKS,
+    alpha: float = ALPHA,
+) -> DataFrame:
     """One lasso over all watched articles at once, however far they outnumber the weeks."""
-    signals = quiet_weekly_signals(Inputs(spark, data_dir))
-    return lasso_report(SignalMatrix(signals, "x", TRAIN_WEEKS, TEST_WEEKS), ALPHA)
+    signals = quiet_weekly_signals(Inputs(spark, data_dir), train, test)
+    return lasso_report(SignalMatrix(signals, "x", train, test), alpha)
 
 
 def lasso_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The whole study, from raw tables to one scoreboard, in stages that survive a stop."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -10,27 +10,36 @@ from pyspark.sql import functions as F
 
 from feverline.concurrency import together
 from feverline.functions.selectors import Span
+from feverline.functions.weeks import epiweek_start
 from feverline.operators.panels import shift_series
 from feverline.operators.records import union_chunks
 from feverline.operators.simple_models import fit_per_series, rank_models
 from feverline.plans.inputs import Inputs
 from feverline.plans.models.selected_articles import (
+    ARTICLES_PER_MODEL,
     HOURLY_EXPERIMENT,
     WEEKLY_EXPERIMENT,
+    Experiment,
     select_then_fit,
     usable_in,
 )
-from feverline.plans.models.single_article import FORECAST, NOWCAST
-from feverline.plans.panels.hourly import hourly_panel
+from feverline.plans.models.single_article import (
+    FORECAST_TEST,
+    FORECAST_TRAIN,
+    NOWCAST_TEST,
+    NOWCAST_TRAIN,
+)
+from feverline.plans.panels.hourly import archive_weeks, hourly_panel
 from feverline.plans.panels.study import relative_signals, scaled_signals
 from feverline.plans.panels.weekly import national_target, weekly_panel
-from feverline.plans.periods import is_quiet
+from feverline.plans.periods import feed_weeks, is_quiet
+from feverline.storage.files import Files
 from feverline.storage.scratch import new_folder
 from feverline.storage.tables import StoredTable, materialize
 
 MODEL = ["model_name", "model_rank"]
 SCORES = ["articles", "n_train", "n_test", "mse", "r2"]
-PREDICTIONS = ["epiweek", "actual", "predicted"]
+PREDICTIONS = ["epiweek", "week_start", "articles", "actual", "predicted"]
 
 
 @dataclass(frozen=True)
@@ -60,20 +69,43 @@ class _LineStudy:
     def predictions(self, models: DataFrame) -> DataFrame:
         own = F.broadcast(models.where(F.col("model_name") == self.name))
         chosen = shift_series(self.signals.join(own, "article"), ["article"], "x", self.offset)
-        predicted = F.col("intercept") + F.col("slope") * F.col("x")
-        return (
-            chosen.where(self.test.holds())
-            .select(*MODEL, "epiweek", F.col("ili").alias("actual"), predicted.alias("predicted"))
-            .dropna()
-        )
-
-
-def run_study(spark: SparkSession, data_dir: str, output: str) -> StudyResult:
+        described = {
+            "week_start": epiweek_start(),
+            "articles": F.col("article"),
+            "actual": F.col("ili"),
+            "predicted": F.col("intercept") + F.col("slope") * F.col("x"),
+        }
+        tested = chosen.where(self.test.holds()).withColumns(described)
+        return tested.select(*MODEL, *PREDICTIONS).dropna()
+
+
+def run_study(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    train: Span | None = None,
+    test: Span | None = None,
+    k: int = ARTICLES_PER_MODEL,
+    offset: int = 1,
+) -> StudyResult:
     """Run every model of the study and store the scoreboard and the test predictions.
 
+    Each model has its own weeks of 2007-2016, unless ``train`` and ``test`` give those of all.
+    The multiple regressions take ``k`` articles, and the forecasts look ``offset`` weeks ahead.
+
     Each stage is a table in the output folder. A run reuses those that are complete and builds the
     rest, so use a new folder for new data. The table ``stages`` tells what the last run did.
     """
+    if (train is None) != (test is None):
+        raise ValueError("give both train and test, or neither")
+    _claim(spark, output, f"train={train} test={test} k={k} offset={offset}")
+    ranges = [train, test] if train else []
+    experiments = [
+        Experiment(train, train, test, k) if ranges else replace(standard, k=k)
+        for standard in (WEEKLY_EXPERIMENT, HOURLY_EXPERIMENT)
+    ]
+    forecast = ranges or [FORECAST_TRAIN, FORECAST_TEST]
+    nowcast = ranges or [NOWCAST_TRAIN, NOWCAST_TEST]
     inputs, stages = Inputs(spark, data_dir), {}
 
     def run_stages(**builders: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -84,9 +116,9 @@ def run_study(spark: SparkSession, data_dir: str, output: str) -> StudyResult:
         return together(spark, *jobs)
 
     feed, archive, illness = run_stages(
-        weekly_panel=partial(weekly_panel, inputs),
-        hourly_panel=partial(hourly_panel, inputs),
-        target=partial(national_target, inputs),
+        weekly_panel=lambda: weekly_panel(inputs, feed_weeks(*ranges)),
+        hourly_panel=lambda: hourly_panel(inputs, archive_weeks(inputs, *ranges)),
+        target=lambda: national_target(inputs, feed_weeks(*ranges)),
     )
     target = illness.select("epiweek", "ili")
     weekly, hourly = run_stages(
@@ -95,13 +127,13 @@ def run_study(spark: SparkSession, data_dir: str, output: str) -> StudyResult:
     )
     relative = relative_signals(archive, target).where(is_quiet())
     line_studies = (
-        _LineStudy("forecast_weekly", weekly, 3, **FORECAST),
-        _LineStudy("nowcast_weekly", weekly, 3, **NOWCAST),
-        _LineStudy("nowcast_relative", relative, 5, **NOWCAST),
+        _LineStudy("forecast_weekly", weekly, 3, *forecast, offset),
+        _LineStudy("nowcast_weekly", weekly, 3, *nowcast, 0),
+        _LineStudy("nowcast_relative", relative, 5, *nowcast, 0),
     )
     lines, multiple = run_stages(
         line_models=lambda: union_chunks(*(one.models() for one in line_studies)),
-        multiple_models=lambda: _multiple_models(weekly, relative, hourly, target),
+        multiple_models=lambda: _multiple_models(weekly, relative, hourly, target, *experiments),
     )
 
     def all_predictions() -> DataFrame:
@@ -118,12 +150,26 @@ def run_study(spark: SparkSession, data_dir: str, output: str) -> StudyResult:
     return StudyResult(scoreboard, predictions, stages)
 
 
+def _claim(spark: SparkSession, output: str, parameters: str) -> None:
+    """Note a folder's parameters, so that stages built with others are never reused."""
+    files, note = Files(spark, output), f"{output}/_parameters"
+    if not files.exists(note):
+        files.create(note, parameters)
+    elif (earlier := files.read(note)) != parameters:
+        raise ValueError(f"{output} holds a study with {earlier}; use a new folder")
+
+
 def _multiple_models(
-    weekly: DataFrame, relative: DataFrame, hourly: DataFrame, target: DataFrame
+    weekly: DataFrame,
+    relative: DataFrame,
+    hourly: DataFrame,
+    target: DataFrame,
+    on_weekly: Experiment,
+    on_hourly: Experiment,
 ) -> DataFrame:
     runs = {
-        "multiple_weekly": (usable_in(relative, weekly), weekly, target, WEEKLY_EXPERIMENT),
-        "multiple_hourly": (hourly, hourly.where(is_quiet()), target, HOURLY_EXPERIMENT),
+        "multiple_weekly": (usable_in(relative, weekly), weekly, target, on_weekly),
+        "multiple_hourly": (hourly, hourly.where(is_quiet()), target, on_hourly),
     }
     named = (
         select_then_fit(*arguments).withColumn("model_name", F.lit(name))
@@ -135,3 +181,10 @@ def _multiple_models(
 def forecast_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoreboard of the whole study: its best single-article and its multiple regressions."""
     return run_study(spark, data_dir, new_folder(spark, "study")).scoreboard
+
+
+def study_test_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The weekly test predictions of every model on the scoreboard, as stored in ``output``."""
+    return run_study(spark, data_dir, output or new_folder(spark, "study")).predictions

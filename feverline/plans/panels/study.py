@@ -1,15 +1,19 @@
 """The model inputs: view panels scaled to ``x``, with the target attached."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feverline.functions.selectors import Span
 from feverline.operators.joins import align_with_target
-from feverline.operators.records import union_chunks
-from feverline.operators.scaling import minmax_normalize, relative_to_total
+from feverline.operators.records import select_series, union_chunks
+from feverline.operators.rollups import epiweek_sums
+from feverline.operators.scaling import PROJECT_TOTAL, minmax_normalize, relative_to_total
 from feverline.plans.inputs import Inputs
-from feverline.plans.panels.hourly import hourly_panel
+from feverline.plans.panels.hourly import archive_weeks, hourly_panel
 from feverline.plans.panels.weekly import weekly_panel
-from feverline.plans.periods import is_quiet, noise_period
+from feverline.plans.periods import feed_weeks, is_quiet, noise_period
 
 
 def scaled_signals(panel: DataFrame, target: DataFrame) -> DataFrame:
@@ -24,9 +28,28 @@ def relative_signals(panel: DataFrame, target: DataFrame) -> DataFrame:
     return align_with_target(shares.select("article", "epiweek", "x"), target)
 
 
-def quiet_weekly_signals(inputs: Inputs) -> DataFrame:
+def quiet_weekly_signals(inputs: Inputs, *ranges: Span) -> DataFrame:
     """The scaled weekly panel outside the noisy periods, which most models are fitted to."""
-    return scaled_signals(weekly_panel(inputs), inputs.national_ili()).where(is_quiet())
+    return source_signals(inputs, "weekly", ranges).where(is_quiet())
+
+
+def source_signals(
+    inputs: Inputs, source: str, ranges: Sequence[Span], articles: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``weekly``, ``hourly`` or ``relative`` signals, optionally of named articles.
+
+    They span the study's weeks, or all weeks of the data if ``ranges`` reach past those.
+    """
+    target = inputs.national_ili()
+    if source == "weekly":
+        return scaled_signals(weekly_panel(inputs, feed_weeks(*ranges), articles), target)
+    if source not in ("hourly", "relative"):
+        raise ValueError(f"source must be 'weekly', 'hourly' or 'relative': {source!r}")
+    hourly = inputs.hourly_articles()
+    if articles is not None:
+        hourly = select_series(hourly, [*articles, *[PROJECT_TOTAL] * (source == "relative")])
+    panel = epiweek_sums(hourly, ["article"], archive_weeks(inputs, *ranges))
+    return (scaled_signals if source == "hourly" else relative_signals)(panel, target)
 
 
 def stack_sources(**signals: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Panels made from the weekly view feed, and the calendar and target that go with them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,21 @@ MATRIX_COLUMNS = {
 }
 
 
-def weekly_panel(inputs: Inputs, weeks: Span = FEED_WEEKS) -> DataFrame:
-    """``article, epiweek, view_count, origin`` for the watched articles that have any count.
+def weekly_panel(
+    inputs: Inputs,
+    weeks: Span = FEED_WEEKS,
+    articles: Sequence[str] | None = None,
+    calendar: Sequence[int] | None = None,
+) -> DataFrame:
+    """``article, epiweek, view_count, origin`` for the watched or named articles with any count.
 
-    The ``origin`` of a cell is ``observed``, ``median`` for a filled gap, or ``week53``.
+    Each gets the ``calendar``, by default the weeks for which any of them has a record. The
+    ``origin`` of a cell is ``observed``, ``median`` for a filled gap, or ``week53`` for the two
+    weeks that the feed left out during the study.
     """
-    by = ["article"]
+    by, names = ["article"], inputs.watchlist() if articles is None else articles
     records = slice_epiweeks(inputs.table("weekly_views"), weeks)
-    panel = build_panel(records, "view_count", ["record_id"], names=inputs.watchlist())
+    panel = build_panel(records, "view_count", ["record_id"], names, weeks=calendar)
     panel = panel.withColumn("was_missing", F.isnull("view_count"))
     filled = impute_median(panel, by, "view_count", truncate=True).dropna(subset=["view_count"])
     origin = (
@@ -39,7 +48,7 @@ def weekly_panel(inputs: Inputs, weeks: Span = FEED_WEEKS) -> DataFrame:
         .when(F.col("was_missing"), "median")
         .otherwise("observed")
     )
-    complete = fill_week53(filled, by, "view_count", weeks, overwrite=True)
+    complete = fill_week53(filled, by, "view_count", FEED_WEEKS, overwrite=True)
     return complete.select("article", "epiweek", "view_count", origin.alias("origin"))
 
 
@@ -76,10 +85,13 @@ def epiweek_calendar(spark: SparkSession, data_dir: str, store: str | None = Non
     return materialize(spark, store or new_folder(spark, "calendar"), build)
 
 
-def weekly_wide_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The week-by-article matrix of six named articles, with nothing filled in."""
+def weekly_wide_matrix(
+    spark: SparkSession, data_dir: str, articles: Sequence[str] | None = None
+) -> DataFrame:
+    """The week-by-article matrix of the named articles, by default six, with nothing filled in."""
     views = Inputs(spark, data_dir).table("weekly_views")
-    return pivot_wide(views, MATRIX_COLUMNS, "view_count", order="record_id")
+    columns = MATRIX_COLUMNS if articles is None else articles
+    return pivot_wide(views, columns, "view_count", order="record_id")
 
 
 def lagged_views(spark: SparkSession, data_dir: str) -> DataFrame:

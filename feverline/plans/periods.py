@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feverline.functions.selectors import Span
+from feverline.functions.selectors import EVERY, Span
 from feverline.operators.records import outside
 
 STUDY_YEARS = Span(2008, 2016)
@@ -23,6 +23,11 @@ NOISY_PERIODS = (PANDEMIC, PRESEASON)
 MIN_WEEKS = 52
 
 
+def feed_weeks(*ranges: Span) -> Span:
+    """The study's weeks of the feed or, for ranges that reach past them, all weeks."""
+    return FEED_WEEKS if FEED_WEEKS.covers(*ranges) else EVERY
+
+
 def is_quiet() -> Column:
     """Whether a row's epiweek lies outside the noisy periods."""
     return outside(NOISY_PERIODS)

@@ -1,5 +1,7 @@
 """Ranking articles by how well their views follow illness."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,12 @@ from feverline.functions.columns import as_rows, literal_array
 from feverline.functions.selectors import Span
 from feverline.functions.statistics import Moments
 from feverline.operators.correlation import correlate_series, top_correlated, well_defined
-from feverline.operators.joins import align_with_target
-from feverline.operators.records import select_series, slice_epiweeks
+from feverline.operators.joins import align_with_target, broadcast_if_small
+from feverline.operators.records import exclude_periods, select_series, slice_epiweeks
 from feverline.plans.inputs import Inputs
-from feverline.plans.panels.study import study_panels
+from feverline.plans.panels.study import source_signals, study_panels
 from feverline.plans.panels.weekly import weekly_panel
-from feverline.plans.periods import ARCHIVE_WEEKS, MIN_WEEKS, PANDEMIC, is_quiet
+from feverline.plans.periods import ARCHIVE_WEEKS, MIN_WEEKS, PANDEMIC, feed_weeks, is_quiet
 
 TOP_ARTICLES = 10
 TOP_PER_GROUP = 5
@@ -20,13 +22,27 @@ CANDIDATES = 50
 RANKING = ["article", "article_rank", "r", "n_weeks"]
 
 
-def top_correlated_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten watched articles whose weekly views correlate best with national illness."""
+def top_correlated_articles(
+    spark: SparkSession,
+    data_dir: str,
+    weeks: Span = ARCHIVE_WEEKS,
+    k: int = TOP_ARTICLES,
+    excluded: Sequence[Span] = (),
+    source: str = "weekly",
+) -> DataFrame:
+    """The ``k`` articles whose views correlate best with national illness over some ``weeks``.
+
+    The ``source`` is the watched articles' ``weekly`` feed, or the ``hourly`` or ``relative`` views
+    of the archive. The ``excluded`` periods are left out.
+    """
     inputs = Inputs(spark, data_dir)
-    panel = slice_epiweeks(weekly_panel(inputs), ARCHIVE_WEEKS)
-    pairs = align_with_target(panel, inputs.national_ili())
-    correlations = correlate_series(pairs, ["article"], "view_count")
-    return top_correlated(correlations, TOP_ARTICLES).select(*RANKING)
+    if source == "weekly":
+        panel = weekly_panel(inputs, feed_weeks(weeks)).withColumnRenamed("view_count", "x")
+        pairs = align_with_target(panel, inputs.national_ili())
+    else:
+        pairs = source_signals(inputs, source, [weeks])
+    pairs = exclude_periods(slice_epiweeks(pairs, weeks), excluded)
+    return top_correlated(correlate_series(pairs, ["article"], "x"), k).select(*RANKING)
 
 
 def article_ili_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +97,7 @@ def regional_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     # Partitioning before the join keeps the rows that it multiplies out of the shuffle.
     counts = inputs.weekly_counts().where(is_quiet()).dropna().repartition("article")
-    pairs = counts.join(inputs.regional_ili().dropna(), "epiweek")
+    pairs = counts.join(broadcast_if_small(inputs.regional_ili().dropna()), "epiweek")
     correlations = correlate_series(pairs, ["region_code", "article"], "view_count")
     best = top_correlated(well_defined(correlations, MIN_WEEKS), TOP_PER_GROUP, ["region_code"])
     return best.select("region_code", *RANKING)

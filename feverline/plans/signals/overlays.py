@@ -1,5 +1,6 @@
 """Signals set beside illness on a common time axis, ready for a chart."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from feverline.operators.scaling import (
 )
 from feverline.plans.inputs import Inputs
 from feverline.plans.panels.weekly import weekly_panel
-from feverline.plans.periods import ARCHIVE_WEEKS
+from feverline.plans.periods import ARCHIVE_WEEKS, feed_weeks
 from feverline.sources.dated_target import malformed_target_lines, read_dated_target
 from feverline.storage.scratch import new_folder
 from feverline.storage.tables import StoredTable
@@ -52,16 +53,26 @@ def signal_vs_target(
     )
 
 
-def views_ili_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watched article's centred views beside national illness, 2011 to early 2014."""
+def views_ili_overlay(
+    spark: SparkSession,
+    data_dir: str,
+    weeks: Span = OVERLAY_WEEKS,
+    articles: Sequence[str] | None = None,
+    scale: str = "mean",
+) -> DataFrame:
+    """Each watched or named article's scaled views beside national illness over some ``weeks``."""
     inputs = Inputs(spark, data_dir)
-    return signal_vs_target(weekly_panel(inputs), inputs.national_ili(), OVERLAY_WEEKS)
+    panel = weekly_panel(inputs, feed_weeks(weeks), articles)
+    return signal_vs_target(panel, inputs.national_ili(), weeks, scale=scale)
 
 
 def hourly_truth_overlay(
-    spark: SparkSession, data_dir: str, rejects: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rejects: str | None = None,
+    series: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Centred weekly sums of the hourly archive beside the dated ground-truth file.
+    """Centred weekly sums of all or the named archive series beside the dated ground-truth file.
 
     Malformed lines of that file are stored at ``rejects``.
     """
@@ -71,6 +82,7 @@ def hourly_truth_overlay(
     StoredTable(spark, rejects).write(malformed_target_lines(spark, truth_file))
     truth = read_dated_target(spark, truth_file).where(OVERLAY_WEEK_ENDS.holds("week_end"))
     sums = weekly_sums(inputs.table("hourly_views"), ["series_name"], OVERLAY_WEEK_ENDS)
+    sums = select_series(sums, EVERY if series is None else series, "series_name")
     centred = mean_normalize(sums, ["series_name"], "view_count", "scaled_views")
     return centred.join(F.broadcast(truth), "week_end", "left").select(*centred.columns, "wili")
 
