@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import re
+import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -11,11 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from feverline.catalog import reports
-from feverline.functions.selectors import EVERY, Selector, Span
+from feverline.functions.selectors import EVERY, Span
 from feverline.operators.feeds import FEEDS
 from feverline.plans.feeds.responses import merge_ili, merge_views
 from feverline.plans.feeds.selections import query_feed
 from feverline.plans.logs.audit import audit_pagecounts
+from feverline.plans.logs.hourly_archive import build_hourly_archive
 from feverline.plans.logs.interest import store_weekly_shares
 from feverline.plans.logs.totals import backfill_pagecounts, load_pagecounts, publish_pagecounts
 from feverline.plans.models.study import StudyResult, run_study
@@ -24,6 +26,7 @@ from feverline.plans.panels.dataset import build_weekly_dataset
 from feverline.plans.panels.hourly import load_matrices
 from feverline.session import start_session
 from feverline.sources.pagecounts import ENGLISH, EXACT_TITLES, LogRules
+from feverline.storage.tables import list_superseded
 from feverline.streaming import events, feeds, views
 
 JOBS = (
@@ -32,6 +35,7 @@ JOBS = (
     publish_pagecounts,
     audit_pagecounts,
     store_weekly_shares,
+    build_hourly_archive,
     load_matrices,
     load_case_reports,
     build_weekly_dataset,
@@ -39,6 +43,7 @@ JOBS = (
     merge_ili,
     query_feed,
     run_study,
+    list_superseded,
     views.save_article_models,
     views.follow_pagecounts,
     views.follow_hourly_views,
@@ -49,13 +54,14 @@ JOBS = (
     events.follow_case_reports,
 )
 
+SELECTORS = {name for feed in FEEDS.values() for name in (*feed.required, *feed.optional)}
 TEXT_SELECTORS = {"locations", "articles", "names", "query", "system"}
 
 
 def span(text: str) -> Span:
-    """A range such as ``200801-201352``."""
+    """A range such as ``200801-201352``, or ``201401-`` without an end."""
     first, last = text.split("-")
-    return Span(int(first), int(last))
+    return Span(int(first), int(last) if last else None)
 
 
 def rules(text: str) -> LogRules:
@@ -78,7 +84,18 @@ def name_or_all(text: str) -> str | Span:
     return EVERY if text == "*" else text
 
 
-CONVERTERS = {str: str, int: int, date: date.fromisoformat, Span: span, LogRules: rules}
+# How a parameter of each type is read.
+OPTIONS = {
+    str: {"type": str},
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+    date: {"type": date.fromisoformat},
+    Span: {"type": span},
+    LogRules: {"type": rules},
+    Sequence[str]: {"nargs": "+"},
+    Sequence[Span]: {"type": span, "nargs": "*"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -100,18 +117,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+        kind = parameter.annotation
+        if isinstance(kind, types.UnionType):
+            kind, *_ = typing.get_args(kind)
         if parameter.kind is parameter.VAR_KEYWORD:
             _add_selectors(command)
         elif parameter.default is parameter.empty:
-            command.add_argument(name, type=CONVERTERS[kind])
-        elif kind in CONVERTERS:
-            command.add_argument(_flag(name), type=CONVERTERS[kind], default=argparse.SUPPRESS)
+            command.add_argument(name, **OPTIONS[kind])
+        elif kind in OPTIONS:
+            command.add_argument(_flag(name), **OPTIONS[kind], default=argparse.SUPPRESS)
 
 
 def _add_selectors(command: argparse.ArgumentParser) -> None:
-    names = {name for feed in FEEDS.values() for name in (*feed.required, *feed.optional)}
-    for name in sorted(names):
+    for name in sorted(SELECTORS):
         convert = name_or_all if name in TEXT_SELECTORS else number_or_span
         command.add_argument(_flag(name), type=convert, nargs="+", default=argparse.SUPPRESS)
 
@@ -120,17 +138,16 @@ def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 
 
-def _unwrapped(value) -> Selector:
-    return value[0] if isinstance(value, list) and len(value) == 1 else value
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result or save them all as Parquet."""
     arguments = vars(build_parser().parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feverline").setLevel(logging.INFO)
-    result = function(start_session(), **{name: _unwrapped(one) for name, one in arguments.items()})
+    for name in SELECTORS & arguments.keys() if function is query_feed else ():
+        if len(arguments[name]) == 1:
+            [arguments[name]] = arguments[name]
+    result = function(start_session(), **arguments)
     rows: DataFrame = result.scoreboard if isinstance(result, StudyResult) else result
     if save:
         rows.write.parquet(save)

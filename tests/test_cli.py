@@ -27,6 +27,13 @@ def test_ranges_are_parsed_and_bad_ones_refused(capsys):
     assert "invalid span value" in capsys.readouterr().err
 
 
+def test_models_take_articles_ranges_and_penalties():
+    options = "--articles a --test 201901- --alpha 0.5 --excluded 202010-202020 202101-202102"
+    parsed = build_parser().parse_args(["named_article_models", "data", *options.split()])
+    assert (parsed.articles, parsed.test, parsed.alpha) == (["a"], Span(first=201901), 0.5)
+    assert parsed.excluded == [Span(202010, 202020), Span(202101, 202102)]
+
+
 def test_logs_are_loaded_and_published(tmp_path, capsys):
     logs, target = tmp_path / "logs", str(tmp_path / "target")
     for day in (4, 5, 6):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from feverline.plans.comments.trends import (
 from feverline.plans.feeds.responses import merge_ili, merge_views
 from feverline.plans.logs import totals
 from feverline.plans.logs.audit import audit_pagecounts
+from feverline.plans.logs.hourly_archive import build_hourly_archive
 from feverline.plans.models.study import run_study
 from feverline.plans.outbreaks.cases import load_case_reports
 from feverline.plans.outbreaks.views import article_daily_views
@@ -39,7 +41,8 @@ def test_a_restarted_load_finishes_the_remaining_days(spark, tmp_path):
     logs, target = tmp_path / "logs", tmp_path / "target"
     for day in (1, 2, 3, 4):
         write_log(logs, day, 0, f"en Fever {day} 1", "en Fever x 1")
-    arguments = spark, str(logs), str(target), january(1), january(4), 2
+    two_days = 2 * max(file.stat().st_size for file in logs.rglob("*.gz"))
+    arguments = spark, str(logs), str(target), january(1), january(4), two_days
     with stopping_at("totals", after_commits=1):
         totals.load_pagecounts(*arguments)
     assert totals.totals_table(spark, str(target)).read().count() == 2
@@ -49,10 +52,40 @@ def test_a_restarted_load_finishes_the_remaining_days(spark, tmp_path):
         assert_rows(totals.load_pagecounts(*arguments), expected)
     added = data_files(target / "totals") - before
     assert [file.parent.name for file in added] == ["log_date=2008-01-03"]
-    quarantined = Journal(spark, f"{target}/quarantine").read().select("raw_line", "status")
+    quarantined = StoredTable(spark, f"{target}/quarantine").read().select("raw_line", "status")
     assert_rows(quarantined, [("en Fever x 1", "bad_views")] * 3)
 
 
+def test_malformed_lines_are_kept_once_however_days_are_grouped(spark, tmp_path):
+    logs, folders = tmp_path / "logs", (spark, str(tmp_path / "logs"), str(tmp_path / "target"))
+    for day in (1, 2):
+        write_log(logs, day, 0, "en Fever 1 1", "broken")
+    with stopping_at("totals"):
+        totals.load_pagecounts(*folders)
+    write_log(logs, 3, 0, "broken")
+    totals.load_pagecounts(*folders)
+    totals.backfill_pagecounts(*folders, january(2), january(3))
+    kept = StoredTable(spark, f"{tmp_path}/target/quarantine").read().select("log_date", "n_lines")
+    assert_rows(kept, [(january(day), 1) for day in (1, 2, 3)])
+
+
+def test_a_built_archive_feeds_the_reports_and_can_be_rebuilt(spark, tmp_path):
+    def build(*watched: str, **days: date):
+        watchlist = write_lines(tmp_path / f"{len(watched)}.txt", watched)
+        return build_hourly_archive(spark, str(logs), watchlist, f"{tmp_path}/hourly_views", **days)
+
+    write_log(logs := tmp_path / "logs", 1, 5, "en Fever 1 1", "en Cough 2 1", "en Main_Page 4 1")
+    write_log(logs, 2, 5, "en Fever 8 1", "en FEVER 16 1", "en Cough 32 1", "de Fever 9 1")
+    write_log(logs, 2, 6)
+    write_log(logs, 2, 24, "en Fever 9 1")
+    build("fever")
+    build("fever", "cough", start=january(2))
+    expected = {"en": (7, 1, 56, 2), "en-fever": (1, 1, 24, 1), "en-cough": (0, 0, 32, 1)}
+    rows = [(name, january(1), *own[:2]) for name, own in expected.items()]
+    rows += [(name, january(2), *own[2:]) for name, own in expected.items()]
+    assert_rows(reports()["hourly_daily_sums"](spark, str(tmp_path)), rows)
+
+
 def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
     logs, target = tmp_path / "logs", tmp_path / "target"
     for day in (1, 2, 3):
@@ -84,7 +117,20 @@ def test_repeating_a_day_appends_no_key_twice(spark, tmp_path):
     for rows in (fitting[:2], fitting + too_large, fitting + too_large):
         stored = totals.append_totals(spark.createDataFrame(rows, schema), database, "t", rejects)
     assert_rows(stored, [(str(day), *rest) for day, *rest in fitting])
-    assert_rows(Journal(spark, rejects).read().drop("delivery"), too_large)
+    assert_rows(StoredTable(spark, rejects).read(), too_large)
+
+
+def test_overlapping_publishes_commit_by_days_and_reject_once(spark, tmp_path, monkeypatch):
+    database, rejects = embedded_database(spark, str(tmp_path / "db")), str(tmp_path / "rejects")
+    rows = spark.createDataFrame(
+        [(january(day), str(count), 1, count) for day in (4, 5, 6) for count in (1, 2**31)],
+        "log_date date, title string, num_entries long, num_requests long",
+    )
+    monkeypatch.setattr(totals, "append_once", commits := Mock(wraps=totals.append_once))
+    assert totals.append_totals(rows, database, "t", rejects, rows_per_commit=4).count() == 3
+    assert commits.call_count == 2
+    totals.append_totals(rows.where("day(log_date) = 4"), database, "t", rejects)
+    assert_rows(StoredTable(spark, rejects).read(), rows.where("num_requests > 1"))
 
 
 def test_database_errors_are_raised_and_append_nothing(spark, tmp_path):
@@ -171,13 +217,14 @@ def test_only_new_matrices_are_loaded(spark, tmp_path):
     load_matrices(spark, str(exports), str(target))
     write_lines(exports / "a.csv", ["timestamp,en", "2010-01-03 00:00:00,99"])
     write_lines(exports / "b.csv", ["timestamp,en-B", "2010-01-03 00:00:00,2", "broken"])
+    write_lines(exports / "no_kept_line.csv", ["timestamp,en", "1999-01-03 00:00:00,2"])
     with stopping_at("panels"):
         load_matrices(spark, str(exports), str(target))
     expected = [("a.csv", "en", 201001, 1), ("b.csv", "b", 201001, 2)]
     assert_rows(load_matrices(spark, str(exports), str(target)), expected)
-    before = data_files(target)
+    before = set(target.rglob("*"))
     assert_rows(load_matrices(spark, str(exports), str(target)), expected)
-    assert data_files(target) == before
+    assert set(target.rglob("*")) == before
     assert Journal(spark, f"{target}/quarantine").read().count() == 2
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from feverline.catalog import reports
 from feverline.operators import joins
+from feverline.plans.feeds.selections import query_feed
 from feverline.plans.inputs import Inputs
 from feverline.plans.panels.hourly import hourly_panel
 from feverline.plans.panels.study import quiet_weekly_signals
@@ -57,6 +58,18 @@ def test_selectors_reach_the_scan(spark, small_dir):
     assert len(pushed) == 2 and all("EqualTo(issue,201453)" in filters for filters in pushed)
 
 
+@pytest.mark.parametrize(
+    ("grain", "first", "after"),
+    [({"dates": 20120301}, "03-01", "03-02"), ({"epiweeks": [201203, 201201]}, "01-01", "01-22")],
+)
+def test_time_bounds_reach_the_hourly_scan(spark, small_dir, grain, first, after):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        plan = final_plan(query_feed(spark, small_dir, "wiki", articles="en", **grain))
+    [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan)
+    assert f"GreaterThanOrEqual(hour_ts,2012-{first}" in pushed
+    assert f"LessThan(hour_ts,2012-{after}" in pushed
+
+
 def test_each_line_and_body_is_parsed_once_and_in_the_jvm(spark, small_dir):
     logs = final_plan(reports()["daily_pagecounts_exact_titles"](spark, small_dir))
     assert logs.count("split(") == logs.count("UrlCodec") == 1
@@ -80,6 +93,7 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_dir):
         "comments_time_ordered",
         "hourly_daily_sums",
         "log_delivery_gaps",
+        "hourly_archive_build",
         "views_at_grain",
     ],
 )
