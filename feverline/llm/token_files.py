@@ -8,6 +8,7 @@ the manifest last, so a retried task changes nothing and a stopped job leaves no
 import json
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -38,11 +39,11 @@ def write_token_files(
 ) -> None:
     """Store every whole text's ids, each followed by ``end_id``, in ascending ``doc_id`` order.
 
-    ``tokenizer_path`` is a file of the ``tokenizers`` library; no special tokens are added. A null
-    or empty text is just the end id. Null ids come first, equal ids are ordered by a hash of the
-    text, and repeated rows are all written. Other columns are ignored, and an empty corpus gives
-    an empty manifest. A shard holds whole documents, about ``shard_tokens`` ids of them. A folder
-    that already has a manifest is refused.
+    ``tokenizer_path`` is a file of the ``tokenizers`` library. No special tokens are added, and a
+    text that spells one out stays ordinary text. A null or empty text is just the end id. Null ids
+    come first, equal ids are ordered by a hash of the text, and repeated rows are all written.
+    Other columns are ignored, and an empty corpus gives an empty manifest. A shard holds whole
+    documents, about ``shard_tokens`` ids of them. A folder that has a manifest is refused.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
@@ -86,24 +87,32 @@ class LibraryEncoder:
     """A ``tokenizers`` tokenizer that sees each distinct word once, where that changes nothing."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
         parsed = json.loads(definition)
-        self._added = [token["content"].encode() for token in parsed["added_tokens"]]
         self._by_chunks = ChunkEncoder(self._encode_chunks) if _is_plain_bpe(parsed) else None
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        data = texts.data.tobytes()
-        if self._by_chunks and not any(token in data for token in self._added):
+        if self._by_chunks:
             return self._by_chunks(texts)
         encoded = [self._ids(text.decode(errors="replace")) for text in texts.array.to_pylist()]
         return np.fromiter(chain(*encoded), TOKEN_ID), np.array(list(map(len, encoded)))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
     def _ids(self, text: str | list[str]) -> list[int]:
         is_split = isinstance(text, list)
         return self._tokenizer.encode_batch_fast([text], is_split, add_special_tokens=False)[0].ids
@@ -122,6 +131,7 @@ def _is_plain_bpe(definition: dict) -> bool:
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition["normalizer"] is None
+        and all(token["special"] for token in definition["added_tokens"])
         and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]

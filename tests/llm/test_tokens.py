@@ -50,7 +50,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    return Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    library = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE))
+    library.encode_special_tokens = True
+    return library
 
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
