@@ -4,7 +4,7 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from feverline.storage.tables import StoredTable
-from tests.llm.corpora import CLASHING, COLUMNS, ODD_ROWS, bag, corpus, frame, prose
+from tests.llm.corpora import CLASHING, COLUMNS, ODD_ROWS, bag, corpus, frame, prose, words_of
 
 CLEAN = {no: prose(no, 400) for no in range(40)}
 PASSAGE = f" {prose(99, 90)} "
@@ -16,6 +16,12 @@ FAULTY = {
     104: "too short",
     **{no: prose(no, 400).replace(" ", "### ") for no in range(110, 120)},
 }
+ODD_ROWS_KEPT = {
+    "quality_rules": 6,
+    "simhash_near_dedup": 12,
+    "suffix_array_dedup": 11,
+    "byte_bpe": len(ODD_ROWS),
+}
 
 
 def write_labels(spark, folder, labels):
@@ -44,11 +50,15 @@ def test_each_stage_removes_its_fault_and_a_rerun_reuses_them(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
-@pytest.mark.parametrize("name, kept", list(zip(dict(STAGES), [6, 12, 11, 13, len(ODD_ROWS)])))
-def test_every_stage_takes_odd_and_empty_input(spark, odd_docs, no_docs, tmp_path, name, kept):
+@pytest.mark.parametrize("name, stage", STAGES)
+def test_every_stage_takes_odd_and_empty_input(spark, odd_docs, no_docs, tmp_path, name, stage):
     write_labels(spark, tmp_path, [])
-    stage = dict(STAGES)[name]
     result = stage(spark, odd_docs, str(tmp_path))
-    assert len(result.collect()) == kept
+    if name == "source_mixing":
+        sizes = [len(words_of(row.text)) for row in result.collect()]
+        budget = int(0.9 * sum(len(words_of(text)) for _, text in ODD_ROWS))
+        assert min(sizes) > 0 and 0 <= sum(sizes) - budget < max(sizes)
+    else:
+        assert len(result.collect()) == ODD_ROWS_KEPT[name]
     assert name == "byte_bpe" or result.columns == COLUMNS + CLASHING
     assert stage(spark, no_docs, str(tmp_path)).collect() == []
