@@ -64,7 +64,7 @@ def follow_case_reports(
 
 def stream_comment_epiweek_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct comments per epiweek as kept by the streaming job, replaying the comment log."""
-    comments = Inputs(spark, data_dir).comments()
+    comments = Inputs(spark, data_dir).comments().drop("body_text", "author", "forum")
     return replay(comments, scattered("comment_id", "score"), partial(follow_comments, spark))
 
 
