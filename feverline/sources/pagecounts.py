@@ -202,12 +202,11 @@ def _near(days: Sequence[date]) -> Column:
 def _places(files: Files, folder: str, days: Span) -> Iterator[str]:
     """Paths that cover all of a folder but its ``YYYY`` and ``YYYY-MM`` folders of other days."""
     dated = re.compile(r".*/([0-9]{4}(?:-[0-9]{2})?)")
-    children = files.glob(f"{folder}/*") if days != Span() else []
-    if not any(map(dated.fullmatch, children)):
+    if days == Span() or not any(map(dated.fullmatch, files.glob_descending(f"{folder}/[0-9]*"))):
         yield folder
         return
     first, last = (days.first or date.min).isoformat(), (days.last or date.max).isoformat()
-    for child in children:
+    for child in files.glob(f"{folder}/*"):
         period = found[1] if (found := dated.fullmatch(child)) else ""
         if first[: len(period)] <= period <= last:
             is_year = len(period) == len("YYYY")
