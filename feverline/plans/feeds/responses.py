@@ -25,7 +25,6 @@ from feverline.sources.responses import (
 from feverline.storage.scratch import new_folder, pin
 from feverline.storage.tables import WeeklyTable, write_snapshot
 
-VIEW_TABLE = "weekly_views"
 VIEW_KEY = ["article", "epiweek"]
 ILI_KEY = ["region_code", "epiweek"]
 ILI_VALUES = ["issue", "ili", "wili"]
@@ -48,9 +47,13 @@ def merge_views(spark: SparkSession, responses: str, target: str, history: str)
     Returns the table with each row's ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
     table = WeeklyTable(spark, f"{target}/views")
+
+    def current_views() -> DataFrame:
+        return current_counts(read_archive(spark, history, "weekly_views"))
+
     _, records = together(
         spark,
-        lambda: table.start_with(lambda: current_counts(read_archive(spark, history, VIEW_TABLE))),
+        lambda: table.start_with(current_views),
         lambda: _complete_records(spark, responses, target, VIEW_FEED, [*VIEW_KEY, "view_count"]),
     )
     incoming = latest(records, VIEW_KEY, FETCH_ORDER).select(*VIEW_KEY, "view_count")

@@ -29,6 +29,7 @@ RECORD = (
     "struct<article string, region string, epiweek int, issue int, count bigint, "
     "ili double, wili double>"
 )
+FILLED_ENVELOPE = f"struct<result variant, message string, epidata array<{RECORD}>>"
 
 # Later responses, and later records within one, supersede earlier ones.
 FETCH_ORDER = ("response_id", "record_no")
@@ -76,7 +77,7 @@ def open_responses(responses: DataFrame) -> DataFrame:
     # One value of the wrong type voids the typed reading; only then is each parsed by itself.
     singly = F.zip_with(elements("json_body"), elements(without_strings("json_body")), record)
     careful = whole_object("json_body", ENVELOPE).withField("epidata", singly)
-    typed = whole_object("json_body", ENVELOPE.replace(">", f", epidata array<{RECORD}>>"))
+    typed = whole_object("json_body", FILLED_ENVELOPE)
     return _opened(responses, F.coalesce(typed, careful))
 
 
