@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A small write to a table still makes a file per day or block of weeks, best side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing that many folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The study generates more classes than the default cache holds, and reuses most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
