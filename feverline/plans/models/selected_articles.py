@@ -22,15 +22,11 @@ from feverline.operators.multiple_models import (
 from feverline.operators.panels import shift_series, shifted
 from feverline.operators.records import select_series, slice_epiweeks
 from feverline.operators.rollups import epiweek_sums
+from feverline.operators.scaling import minmax_normalize
 from feverline.plans.comments.trends import comment_epiweek_shares
 from feverline.plans.inputs import Inputs
 from feverline.plans.panels.hourly import archive_weeks
-from feverline.plans.panels.study import (
-    quiet_weekly_signals,
-    relative_signals,
-    scaled_signals,
-    source_signals,
-)
+from feverline.plans.panels.study import quiet_weekly_signals, relative_signals, source_signals
 from feverline.plans.panels.weekly import weekly_panel
 from feverline.plans.periods import TEST_WEEKS, TRAIN_WEEKS, feed_weeks, is_quiet
 from feverline.storage.scratch import pin
@@ -123,27 +119,32 @@ def weekly_experiment_design(inputs: Inputs, experiment: Experiment) -> DataFram
     The articles are ranked first, so that only the chosen ones are ever filled in and scaled.
     """
     weeks, target = feed_weeks(experiment.train, experiment.test), inputs.national_ili()
-    watched = select_series(slice_epiweeks(inputs.table("weekly_views"), weeks), inputs.watchlist())
-    varies = (F.min("view_count") < F.max("view_count")).alias("varies")
-    by_article_or_week = watched.groupingSets([["article"], ["epiweek"]], "article", "epiweek")
-    summary, correlations = together(
+    (varying, calendar), correlations = together(
         inputs.spark,
-        lambda: pin(by_article_or_week.agg(varies)),
+        lambda: _feed_outline(inputs, weeks),
         lambda: pin(_relative_correlations(inputs, experiment.rank)),
     )
-    candidates = select_series(correlations, summary.where("varies"))
-    calendar = [row.epiweek for row in summary.select("epiweek").dropna().collect()]
+    candidates = select_series(correlations, varying)
     while True:
         best = top_correlated(candidates, experiment.k).select("article_rank", "article").collect()
         names = [row.article for row in sorted(best)]
         panel = weekly_panel(inputs, weeks, names, calendar)
-        signals = pin(scaled_signals(panel, target).where(is_quiet()).drop("ili"))
+        signals = pin(minmax_normalize(panel, ["article"], x="view_count").where(is_quiet()))
         # An article can vary only in counts that were corrected or replaced, and so be flat.
         if not (flat := set(names) - articles_with_values(signals)):
             return named_design(signals, names, target, experiment.offset)
         candidates = candidates.where(~F.col("article").isin(*flat))
 
 
+def _feed_outline(inputs: Inputs, weeks: Span) -> tuple[DataFrame, list[int]]:
+    """From one scan: the watched articles whose stored counts differ, and the panel's weeks."""
+    watched = select_series(slice_epiweeks(inputs.table("weekly_views"), weeks), inputs.watchlist())
+    by_article_or_week = watched.groupingSets([["article"], ["epiweek"]], "article", "epiweek")
+    varies = (F.min("view_count") < F.max("view_count")).alias("varies")
+    outline = pin(by_article_or_week.agg(varies))
+    return outline.where("varies"), [week for week, in outline.select("epiweek").dropna().collect()]
+
+
 def _relative_correlations(inputs: Inputs, weeks: Span) -> DataFrame:
     held = archive_weeks(inputs, weeks)
     hourly = inputs.hourly_articles().where(on_days("hour_ts", week_days(weeks)))
