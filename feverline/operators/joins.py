@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.weeks import date_sequence
@@ -10,6 +11,10 @@ from feverline.operators.panels import complete_grid
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALT_SLICES = 1024
+SLICE_ROWS = 50_000
+MAX_HOT_KEYS = 10_000
+
+_SAMPLED_PER_SLICE = 100
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,10 +24,55 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark the rows for broadcast if they fit. Otherwise the join shuffles and splits hot keys."""
+    """Mark the rows for broadcast if they fit. Otherwise the join shuffles."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a ``lookup`` that is cheap to read twice if it fits; else a ``salted_join``."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: list[str], how: str = "inner"
+) -> DataFrame:
+    """``rows.join(lookup, on, how)`` for a lookup with few rows per key, however hot a key is.
+
+    A key with over ``SLICE_ROWS`` of the rows is cut into slices of that size by the columns
+    ``spread_by``, and only such a key's lookup rows are copied, once for each slice. Which keys
+    count as hot decides only where rows meet, never which rows are returned.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    if not len(found := _hot_keys(rows.select(key_hash.alias("_hot_key")))):
+        return rows.join(lookup, on, how)
+    hot, slices = F.broadcast(rows.sparkSession.createDataFrame(found)), F.nvl("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_slices")
+
+    sliced = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(keys: DataFrame) -> pa.Table:
+    """The ``_slices`` that each frequent ``_hot_key`` needs, estimated from a thin sample.
+
+    A key beyond the ``MAX_HOT_KEYS`` hottest has less than one in that many of the rows.
+    """
+    share = min(1.0, _SAMPLED_PER_SLICE / SLICE_ROWS)
+    slices = F.ceil(F.count("*") / (share * SLICE_ROWS)).alias("_slices")
+    hot = keys.sample(share, seed=0).groupBy("_hot_key").agg(slices).where(F.col("_slices") > 1)
+    return hot.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS).toArrow()
+
+
 def with_group_size(rows: DataFrame, key: str, spread_by: str, size: str) -> DataFrame:
     """Add the number of rows that share each row's non-null ``key``, however large a group is.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feverline.functions.selectors import Span
 from feverline.functions.titles import strip_project_prefix
 from feverline.functions.weeks import epiweek_sequence, to_epiweek
-from feverline.operators.joins import broadcast_if_small
+from feverline.operators.joins import lookup_join
 from feverline.operators.panels import complete_grid
 from feverline.operators.rollups import daily_sums, epiweek_sums
 from feverline.plans.inputs import Inputs
@@ -70,7 +70,7 @@ def load_matrices(
     new = lines.select("file_name").distinct()
     if loads:
         new = pin(new.join(files.read(loads), "file_name", "left_anti"))
-        lines = lines.join(broadcast_if_small(new), "file_name", "left_semi")
+        lines = lookup_join(lines, new, ["file_name"], spread_by=["line_no"], how="left_semi")
     if not loads or not new.isEmpty():
         matrices, load = HourlyMatrices(lines), f"load-{len(loads) + 1}"
         files.record(new, load)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column, computed_once
 from feverline.functions.text import csv_fields, iso_time, plain_number
-from feverline.operators.joins import broadcast_if_small
+from feverline.operators.joins import broadcast_if_small, lookup_join
 from feverline.sources.archive import spread
 from feverline.sources.lines import read_lines
 from feverline.storage.scratch import pin
@@ -24,9 +24,10 @@ class HourlyMatrices:
     """The exports held by ``lines``, a frame of ``file_name, line_no, raw_line``."""
 
     def __init__(self, lines: DataFrame):
-        self._headers = broadcast_if_small(pin(_headers(lines)))
+        self._headers = pin(_headers(lines))
         shapes = self._headers.select("file_name", "header_no", F.size("names").alias("width"))
-        body = spread(lines, "file_name", "line_no").join(shapes, "file_name")
+        lines = spread(lines, "file_name", "line_no")
+        body = lookup_join(lines, shapes, ["file_name"], spread_by=["line_no"])
         body = computed_once(body.where("line_no > header_no"), fields=csv_fields("raw_line"))
         body = computed_once(body, hour_ts=iso_time(F.get("fields", 0)))
         misfit, untimed = F.size("fields") != F.col("width"), F.isnull("hour_ts")

@@ -99,6 +99,7 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_dir):
 )
 def test_results_hold_without_broadcasts_in_any_time_zone(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SLICE_ROWS", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
