@@ -1,7 +1,7 @@
 """Byte-level BPE as Spark columns: encoding by a transducer, decoding as a stream."""
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -10,6 +10,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from feverline.functions.columns import ColumnOrName
 from feverline.llm.chunks import SPLIT_PATTERN, ChunkEncoder
@@ -27,6 +29,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _splitter() -> Callable[[str], list[str]]:
+    """Finds the matches of ``SPLIT_PATTERN`` as the tokenizer libraries do.
+
+    The faster ``regex`` module knows letters of a later Unicode than they do. So it gets only
+    texts whose characters Python itself knows, on which all of them agree.
+    """
+    find_all, split = regex.compile(SPLIT_PATTERN).findall, Split(Regex(SPLIT_PATTERN), "isolated")
+
+    def pieces(text: str) -> list[str]:
+        if text.isascii() or "".join(text.split()).isprintable():
+            return find_all(text)
+        return [piece for piece, _ in split.pre_tokenize_str(text)]
+
+    return pieces
+
+
 class Codec:
     """One process's encoder and decoder. It keeps what it has determinised between calls."""
 
@@ -61,7 +79,7 @@ class Codec:
 
     @cached_property
     def _encoder(self) -> ChunkEncoder:
-        split, encode = regex.compile(SPLIT_PATTERN).findall, Transducer(self._ranks).encode
+        split, encode = _splitter(), Transducer(self._ranks).encode
 
         def encode_chunk(chunk: bytes) -> bytes:
             if chunk.removeprefix(b" ").isalpha():

@@ -70,6 +70,15 @@ def test_the_codec_matches_the_library(name):
     check()
 
 
+def test_letters_of_any_unicode_version_split_as_in_the_library(ranks):
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    # The apostrophe starts a contraction after a letter or digit, but joins any other sign.
+    texts = [f"{chr(point)}'s" for point in points]
+    ids = Codec(ranks).encode(Texts(pa.array(texts))).to_pylist()
+    encode = library_of(ranks).encode_ordinary
+    assert [text for text, own in zip(texts, ids) if own != encode(text)] == []
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=60))
 def test_any_merge_order_is_compiled_faithfully(tokens, text):
