@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from feverline.functions.columns import as_rows
 from feverline.llm.runtime import settle
+from feverline.operators.joins import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rewire links ``(node, root)`` until each node points at the smallest of its component.
 
     Every link must have ``root < node``. A component's smallest node gets no row. Each step is an
-    aggregate and a join, so a node with very many links is never gathered in one task.
+    aggregate and a salted join, so a node with very many links is never gathered in one task.
     """
     node, root = F.col("node"), F.col("root")
     links = settle(links.distinct())
@@ -25,9 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if unfinished.isEmpty():
             return links
-        lowered = links.join(unfinished, "root", "left")
+        lowered = salted_join(links, unfinished, ["root"], spread_by=["node"], how="left")
         lowered = lowered.select(node, F.coalesce("lowest", root).alias("root"))
         lowest = lowered.groupBy(node).agg(F.min(root).alias("lowest"))
         moved = F.when(root == F.col("lowest"), node).otherwise(root)
-        rewired = lowered.join(lowest, "node").select(moved, "lowest").toDF("node", "root")
-        links = settle(rewired.distinct())
+        rewired = salted_join(lowered, lowest, ["node"], spread_by=["root"])
+        links = settle(rewired.select(moved, "lowest").toDF("node", "root").distinct())

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from feverline.llm.log_bilinear import LogBilinear
 from feverline.llm.runtime import Batches, map_batches, per_text, settle, utf8
 from feverline.llm.texts import Texts, lists, offsets_of, structs
+from feverline.operators.joins import salted_join
 
 END = 0
 ENDINGS = 128
@@ -122,9 +123,9 @@ class LanguageModel:
         )
         rows = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
         rows = settle(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        words = rows.select("row_no", F.explode("others").alias("word"))
         rare = (
-            rows.select("row_no", F.explode("others").alias("word"))
-            .join(self.vocabulary.hint("merge"), "word")
+            salted_join(words, self.vocabulary.hint("merge"), ["word"], spread_by=["row_no"])
             .groupBy("row_no")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import as_rows, literal_array
-from feverline.operators.joins import broadcast_if_small
+from feverline.operators.joins import lookup_join
 from feverline.storage.scratch import pin
 
 LEAF = ["domain", "lang", "source"]
@@ -90,12 +90,12 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
         )
     )
     draw = F.xxhash64("identity", F.lit(recipe.seed), "whole_epochs")
-    drawn = sizes.join(broadcast_if_small(leaves), LEAF).withColumn("draw", draw)
+    drawn = lookup_join(sizes, leaves, LEAF, spread_by=["identity"]).withColumn("draw", draw)
     leaves = pin(leaves.join(_last_draws(drawn), LEAF, "left"))
     in_prefix = F.coalesce(draw <= F.col("last_draw"), F.lit(False))
     readings = F.col("whole_epochs") + in_prefix.cast("long")
     epoch = F.explode(F.when(readings > 0, F.sequence(F.lit(0), readings.cast("int") - 1)))
-    rows = rows.join(broadcast_if_small(leaves), LEAF)
+    rows = lookup_join(rows, leaves, LEAF, spread_by=["identity"])
     return rows.select("document", *LEAF, "n_tokens", epoch.alias("epoch"), "budget")
 
 
@@ -152,7 +152,7 @@ def _last_draws(drawn: DataFrame) -> DataFrame:
         slots = slots.withColumn("rest", F.col("rest") - before)
         last = pin(slots.where(F.col("rest").between(1, F.col("size"))).drop("size"))
         if bits < 64:
-            drawn = drawn.drop("rest").join(broadcast_if_small(last), [*LEAF, "slot"])
+            drawn = lookup_join(drawn.drop("rest"), last, [*LEAF, "slot"], spread_by=["identity"])
     return last.select(*LEAF, F.col("slot").alias("last_draw"))
 
 

@@ -31,6 +31,7 @@ from feverline.llm.runtime import (
 )
 from feverline.llm.suffix_sort import common_prefixes, sort_suffixes
 from feverline.llm.texts import Texts, joined, lists, run_starts, structs
+from feverline.operators.joins import salted_join
 
 CROWD_BYTES = 1 << 20
 
@@ -120,7 +121,8 @@ def _repeated_spans(
         merged = settle(merged.agg(F.sum("copies").alias("copies")))
         inner = _repeated_spans(merged, min_bytes, anchor_lengths[1:], crowd_bytes)
         inner = inner.select(F.col("key").alias("digest"), _united("spans").alias("spans"))
-        found = found.union(crowded.join(settle(inner), "digest").select(*found.columns))
+        crowded = salted_join(crowded, settle(inner), ["digest"], spread_by=["key", "offset"])
+        found = found.union(crowded.select(*found.columns))
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     spans = found.select("key", "offset", F.inline("spans"))
     return spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
@@ -139,7 +141,8 @@ def _shared_segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Dat
         .where(F.col("occurrences") > 1)
     )
     listed = F.sort_array(F.collect_set(F.struct("start", "length", "anchor", "load")))
-    return segments.join(shared, "anchor").groupBy("key").agg(listed.alias("segments"))
+    recurring = salted_join(segments, shared, ["anchor"], spread_by=["key", "start"])
+    return recurring.groupBy("key").agg(listed.alias("segments"))
 
 
 def _united(spans: str) -> Column:

@@ -21,7 +21,7 @@ from feverline.functions.columns import ColumnOrName
 from feverline.llm.components import connected_components
 from feverline.llm.runtime import Batches, document_key, map_batches, per_text, settle, whole_groups
 from feverline.llm.texts import Texts, joined, offsets_of, run_starts
-from feverline.operators.joins import broadcast_if_small
+from feverline.operators.joins import lookup_join, salted_join
 
 BITS = 64
 HASH_SEED = 42
@@ -52,7 +52,8 @@ def near_duplicate_groups(
     """
     members, leaders = _group(docs, shingle_words, max_distance)
     component = F.col("leader.doc_id").alias("component_id")
-    return members.join(leaders, "fingerprint").select("key.doc_id", "fingerprint", component)
+    grouped = salted_join(members, leaders, ["fingerprint"], spread_by=["key"])
+    return grouped.select("key.doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -84,7 +85,7 @@ def link_fingerprints(
     entries = fingerprints.select(fingerprint, F.explode(F.array(*buckets)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / cell_rows).alias("homes"))
     crowded = settle(sizes.where(F.col("homes") > 1))
-    entries = entries.join(broadcast_if_small(crowded), "bucket", "left")
+    entries = lookup_join(entries, crowded, ["bucket"], spread_by=["fingerprint"], how="left")
     cell = F.xxhash64("bucket", _share_of("homes"))
     components = connected_components(_link_cells(entries, cell, max_distance))
     if crowded.isEmpty():
@@ -105,7 +106,8 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Data
     best = firsts.groupBy("root").agg(F.min("first").alias("best"))
     leader = F.col("best.key").alias("leader")
     leads = (F.col("first") == F.col("best")).alias("leads")
-    return members, firsts.join(best, "root").select("fingerprint", leader, leads)
+    leaders = salted_join(firsts, best, ["root"], spread_by=["fingerprint"])
+    return members, leaders.select("fingerprint", leader, leads)
 
 
 def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def _stray_meetings(members: DataFrame, cell_rows: int) -> DataFrame:
             F.ceil(strays / cell_rows).alias("parties"),
         )
     )
-    members = members.join(buckets.where(F.col("parties") > 0), "bucket")
+    with_strays = buckets.where(F.col("parties") > 0)
+    members = salted_join(members, with_strays, ["bucket"], spread_by=["fingerprint"])
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.columns import ColumnOrName, as_column, computed_once
-from feverline.operators.joins import broadcast_if_small
+from feverline.operators.joins import lookup_join
 from feverline.storage.scratch import pin
 
 LEVELS = ("suffix", "domain", "name")
@@ -135,7 +135,7 @@ def judge_urls(
     for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block")):
         case = case.when(rule.fits(F.col("host"), F.col("path")), decision(str(rule), rule.verdict))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, "block").otherwise("allow")
-    judged = parts.join(broadcast_if_small(rates), "host")
+    judged = lookup_join(parts, rates, ["host"], spread_by=["page_id", "path"])
     judged = judged.withColumn("decision", case.otherwise(decision(None, by_reputation)))
     return judged.select("page_id", "host", "path", "decision.*", "bad_rate", "bad_rate_bound")
 

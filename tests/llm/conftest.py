@@ -2,6 +2,7 @@
 
 import pytest
 
+from feverline.operators import joins
 from tests.llm.corpora import ODD_ROWS, corpus, stored_rows, with_clashing_columns
 from tests.support import session_settings
 
@@ -12,6 +13,15 @@ def few_partitions(spark):
         yield
 
 
+@pytest.fixture
+def hot_keys(spark, monkeypatch):
+    """Join as on a huge corpus: no lookup is broadcast, and a key with a few rows is salted."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SLICE_ROWS", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Nulls, repeated ids and rows, empty and very long texts, and extra columns."""

@@ -90,3 +90,9 @@ def test_removal_leaves_no_half_characters(spark):
 
 def test_an_empty_corpus_has_no_repeats(no_docs):
     assert find_repeats(no_docs).count() == remove_repeats(no_docs).count() == 0
+
+
+def test_salted_joins_lose_no_copy_of_a_common_passage(spark, hot_keys):
+    rows = [(no, prose(no, 20) + prose(0, 30) * (no % 3 == 0) + prose(-no, 9)) for no in range(60)]
+    found = find_repeats(corpus(spark, rows), min_bytes=50, crowd_bytes=1000)
+    assert found_rows(found) == bag(expected_rows(rows, 50))

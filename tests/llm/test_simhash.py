@@ -89,3 +89,11 @@ def test_a_long_chain_is_one_component(spark):
     chain = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]
     links = spark.createDataFrame([*chain, (101, 100)], "node long, root long")
     assert bag(connected_components(links)) == bag([(101, 100), *((no, 0) for no in range(1, 40))])
+
+
+def test_salted_joins_lose_no_member_of_a_large_group(spark, hot_keys):
+    text = prose(1, 400)
+    rows = [(no, text) for no in range(20)] + [(no, prose(no, 30)) for no in range(20, 40)]
+    rows += [(no, f"{text} {prose(no, no % 9)}") for no in range(40, 90)]
+    expected = [(no, signed(value), first) for no, value, first in expected_rows(rows)]
+    assert bag(near_duplicate_groups(corpus(spark, rows))) == bag(expected)
