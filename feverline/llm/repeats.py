@@ -8,8 +8,11 @@ anchor occurs only once need not travel at all. Anchors only route; bytes decide
 
 An anchor with too many segments for one task is *crowded*. Its equal segments are merged and
 counted, and the rest are cut again by longer anchors, at last by the whole window.
+
+Repeats of a number of words are found in the same way, once each word is a code of fixed width.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -18,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from feverline.functions.columns import computed_once
 from feverline.llm.runtime import (
@@ -30,7 +34,7 @@ from feverline.llm.runtime import (
     whole_groups,
 )
 from feverline.llm.suffix_sort import common_prefixes, sort_suffixes
-from feverline.llm.texts import Texts, joined, lists, run_starts, structs
+from feverline.llm.texts import Texts, binaries, joined, lists, offsets_of, run_starts, structs
 from feverline.operators.joins import salted_join
 
 CROWD_BYTES = 1 << 20
@@ -40,6 +44,8 @@ _SEGMENTS_PER_SORT = 512
 _SEGMENTS_PER_BATCH = 8192
 _HASHED_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(rb"\S+")
+_WORD_CODE = np.dtype("<u4")
 _SEGMENTS = "array<struct<start: int, length: int, anchor: long, recurs: boolean>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -55,7 +61,8 @@ def find_repeats(
     repeat, other columns are ignored, and an empty corpus gives no rows.
     """
     rows = docs.select(document_key().alias("key"), utf8("text").alias("data"))
-    rows = _with_cuts(rows, F.col("data"), min_bytes, crowd_bytes, whole_characters=False)
+    repeats = _repeats(rows, min_bytes, None, crowd_bytes)
+    rows = _with_cuts(rows, F.col("data"), repeats, whole_characters=False)
     return rows.select(
         "key.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
@@ -64,40 +71,70 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    min_words: int | None = None,
+    crowd_bytes: int = CROWD_BYTES,
+) -> DataFrame:
     """The documents, with all their columns, after the spans of ``find_repeats`` are cut out.
 
+    Given ``min_words``, every run of that many words that occurs twice goes as well, however few
+    bytes it has and whatever ASCII white space parts its words. Words compare by 32-bit hashes.
+    Both kinds of repeat are judged on the input, not on what the other leaves.
+
     A character that a span splits goes whole. A document goes if the cuts leave it no word; null
     and empty texts, which nothing is cut from, stay as they are.
     """
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    rows = _with_cuts(rows, utf8("row.text"), min_bytes, CROWD_BYTES, whole_characters=True)
+    data = utf8("row.text")
+    repeats = _repeats(rows.select("key", data.alias("data")), min_bytes, min_words, crowd_bytes)
+    rows = _with_cuts(rows, data, repeats, whole_characters=True)
     kept = F.col("cut.kept").cast("string")
     rows = rows.where(kept.isNull() | kept.rlike(r"\S"))
     changed = F.col("row").withField("text", F.coalesce(kept, "row.text"))
     return rows.select(changed.alias("row")).select("row.*")
 
 
+def _repeats(
+    texts: DataFrame, min_bytes: int, min_words: int | None, crowd_bytes: int
+) -> DataFrame:
+    """Per ``key`` with a repeat, its ``spans`` of bytes and its ``coded_spans`` of word codes."""
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes and min_words must be positive")
+
+    def spans_of(strings: DataFrame, size: int) -> DataFrame:
+        strings = strings.withColumn("copies", F.lit(1).cast("long"))
+        anchor_lengths = sorted({-(-size // 4), size - size // 25, size})
+        return settle(_repeated_spans(strings, size, anchor_lengths, crowd_bytes))
+
+    spans, none = spans_of(texts, min_bytes), F.array().cast(_SPANS)
+    if min_words is None:
+        return spans.withColumn("coded_spans", none)
+    coded = settle(texts.select("key", per_text("data", _word_codes, "binary").alias("data")))
+    coded_spans = spans_of(coded, min_words * _WORD_CODE.itemsize).toDF("key", "coded_spans")
+    both = spans.join(coded_spans, "key", "full")
+    return both.withColumns({name: F.coalesce(name, none) for name in ("spans", "coded_spans")})
+
+
 def _with_cuts(
-    rows: DataFrame, data: Column, min_bytes: int, crowd_bytes: int, whole_characters: bool
+    rows: DataFrame, data: Column, repeats: DataFrame, whole_characters: bool
 ) -> DataFrame:
     """Add ``cut``, the merged spans and the kept bytes; null for a text without repeats."""
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
-    texts = rows.select("key", data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    anchor_lengths = sorted({-(-min_bytes // 4), min_bytes - min_bytes // 25, min_bytes})
-    spans = settle(_repeated_spans(texts, min_bytes, anchor_lengths, crowd_bytes))
 
     @F.arrow_udf(f"struct<spans: {_SPANS}, kept: binary>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, coded_spans: pa.Array) -> pa.Array:
         results = [
-            _cut_text(text.as_py(), own.as_py(), whole_characters) if own.is_valid else None
-            for text, own in zip(texts, spans)
+            _cut_text(text.as_py(), own.as_py(), coded.as_py(), whole_characters)
+            if own.is_valid
+            else None
+            for text, own, coded in zip(texts, spans, coded_spans)
         ]
         return pa.array(results, pa.struct([("spans", spans.type), ("kept", pa.binary())]))
 
     affected = F.when(F.col("spans").isNotNull(), data)
-    return computed_once(rows.join(spans, "key", "left"), cut=cut(affected, "spans"))
+    rows = rows.join(repeats, "key", "left")
+    return computed_once(rows, cut=cut(affected, "spans", "coded_spans"))
 
 
 def _repeated_spans(
@@ -264,7 +301,30 @@ def _spans_by_suffix_array(segments: pa.Array, copies: np.ndarray, min_bytes: in
     return lists(spans, np.bincount(owners[starts], minlength=len(segments)))
 
 
-def _cut_text(data: bytes, spans: list[dict], whole_characters: bool) -> dict:
+def _word_codes(texts: Texts) -> pa.Array:
+    """Each text as the codes of its words, end to end."""
+    words = texts.words()
+    numbered = words.values.dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    codes = np.fromiter(map(xxh32_intdigest, distinct), _WORD_CODE, len(distinct))
+    coded = binaries(codes[numbered.indices.to_numpy()], offsets_of(words.per_text))
+    return coded.cast(pa.binary())
+
+
+def _spans_of_words(data: bytes, coded_spans: list[dict]) -> Iterator[dict]:
+    """Where in the text those words lie whose whole codes each span covers."""
+    if not coded_spans:
+        return
+    words = np.fromiter(map(re.Match.span, _WORD.finditer(data)), (np.int32, 2))
+    for span in coded_spans:
+        first, after = -(-span["start"] // _WORD_CODE.itemsize), span["end"] // _WORD_CODE.itemsize
+        yield {"start": int(words[first, 0]), "end": int(words[after - 1, 1])}
+
+
+def _cut_text(
+    data: bytes, spans: list[dict], coded_spans: list[dict], whole_characters: bool
+) -> dict:
+    spans = sorted([*spans, *_spans_of_words(data, coded_spans)], key=lambda span: span["start"])
     united = spans[:1]
     for span in spans[1:]:
         if span["start"] <= united[-1]["end"]:

@@ -10,6 +10,7 @@ from feverline.llm.url_filter import UrlRule
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
 
 QUANTIZATION_SCALE = 256
 QUERY_EVERY = 50

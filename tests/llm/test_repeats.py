@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from feverline.llm import reports
 from feverline.llm.repeats import find_repeats, remove_repeats
 from feverline.llm.suffix_sort import common_prefixes, sort_suffixes
-from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, prose, stored_rows
+from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, prose, stored_rows, words_of
 
 PIECES = [b"\x00", b"\x00" * 9, b"a", b"b", b"ab" * 6, b"\xff", b"a" * 20]
 
@@ -30,6 +30,24 @@ def expected_rows(rows, size):
         yield doc_id, len(data), spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def expected_texts(rows, size, n_words):
+    texts = [(text or "").encode() for _, text in rows]
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", data)) for data in texts]
+    runs = [[own[at : at + n_words] for at in range(len(own) - n_words + 1)] for own in words]
+    counts = Counter(tuple(word[0] for word in run) for own in runs for run in own)
+    for row, data, own, (*_, spans, _) in zip(rows, texts, runs, expected_rows(rows, size)):
+        repeated = (run for run in own if counts[tuple(word[0] for word in run)] > 1)
+        stays = bytearray(b"\x01" * len(data))
+        for start, end in [*spans, *((run[0].start(), run[-1].end()) for run in repeated)]:
+            stays[start:end] = bytes(end - start)
+        pieces = (data[slice(*piece.span())] for piece in re.finditer(b"\x01+", stays))
+        kept = "".join(piece.decode(errors="ignore") for piece in pieces)
+        if all(stays):
+            yield row
+        elif words_of(kept):
+            yield row[0], kept
+
+
 def found_rows(found):
     rows = found.collect()
     return bag((no, size, tuple(map(tuple, spans)), bytes(kept)) for no, size, spans, kept in rows)
@@ -88,6 +106,20 @@ def test_removal_leaves_no_half_characters(spark):
     assert bag(remove_repeats(docs, 8).select("text")) == bag([["a!"], ["b?"]])
 
 
+def test_a_run_of_words_goes_however_short_and_however_spaced(spark):
+    docs = corpus(spark, enumerate(["u a b c v", "w a\tb \n c x", "y a b z", "aa b c", "A B C"]))
+    kept = dict(remove_repeats(docs, min_words=3).select("doc_id", "text").collect())
+    assert kept == {0: "u  v", 1: "w  x", 2: "y a b z", 3: "aa b c", 4: "A B C"}
+
+
+def test_removal_by_bytes_and_words_matches_counting_all_windows(spark, small_dir):
+    rows = ODD_ROWS + stored_rows(small_dir, "documents", "doc_id", "text")
+    rows += [(-no, f"{prose(-no, 9)} {prose(7, 45 + no % 9)} end{no}") for no in range(10, 70)]
+    rows += [(-no, f"{no} {prose(8, 99).replace(' ', '_')} {no}") for no in (70, 71)]
+    kept = remove_repeats(corpus(spark, rows), 400, 51, crowd_bytes=5000).select("doc_id", "text")
+    assert bag(kept) == bag(expected_texts(rows, 400, 51))
+
+
 def test_an_empty_corpus_has_no_repeats(no_docs):
     assert find_repeats(no_docs).count() == remove_repeats(no_docs).count() == 0
 
