@@ -43,9 +43,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, count ``n_chars`` anew, and drop emptied texts.
 
-    Null and empty texts pass unchanged. Repeated rows are copies of each other.
+    A passage has 400 bytes or over 50 words, which are often fewer bytes. Null and empty texts
+    pass unchanged. Repeated rows are copies of each other.
     """
-    cut = remove_repeats(docs, settings.MIN_REPEAT_BYTES)
+    cut = remove_repeats(docs, settings.MIN_REPEAT_BYTES, settings.MIN_REPEAT_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
