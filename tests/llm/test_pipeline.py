@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, run
 from feverline.storage.tables import StoredTable
 from tests.llm.corpora import CLASHING, COLUMNS, ODD_ROWS, bag, corpus, frame, prose, words_of
 
@@ -50,6 +50,14 @@ def test_each_stage_removes_its_fault_and_a_rerun_reuses_them(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_passage_of_over_fifty_words_goes_even_if_it_has_few_bytes(spark):
+    long, short = prose(1, 51, "a b c d"), prose(2, 50, "a b c d")
+    texts = [f"start{no} {passage} end{no}" for no, passage in enumerate([long, short] * 2)]
+    cut = cut_repeated_passages(spark, corpus(spark, enumerate(texts)), "")
+    expected = enumerate(text.replace(long, "") for text in texts)
+    assert bag(cut.select("doc_id", "text")) == bag(expected)
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_every_stage_takes_odd_and_empty_input(spark, odd_docs, no_docs, tmp_path, name, stage):
     write_labels(spark, tmp_path, [])
