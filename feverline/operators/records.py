@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.functions.selectors import Selector, Span, any_of, matches
+from feverline.operators.partitioning import gather_series
 
 
 def latest(
@@ -29,6 +30,17 @@ def latest(
     return reduced.select(*kept, *reduced.columns[len(keys) + 1 :])
 
 
+def latest_by_series(
+    records: DataFrame, by: Sequence[str], order: Sequence[str], n_weeks: int = 0
+) -> DataFrame:
+    """The ``latest`` record per series and epiweek, with whole series in tasks of bounded size.
+
+    ``n_weeks`` leaves room for filling every series up to that many rows.
+    """
+    current = partial(latest, keys=[*by, "epiweek"], order=order)
+    return current(gather_series(records, by, current, n_weeks))
+
+
 def target_series(records: DataFrame, value_col: str = "ili") -> DataFrame:
     """``region_code, epiweek, issue`` and the value of each week's newest revision."""
     current = latest(records, ["region_code", "epiweek"], ["issue", "record_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feverline.functions.titles import strip_project_prefix
 from feverline.operators.joins import align_with_target
-from feverline.operators.records import latest, target_series
+from feverline.operators.records import latest_by_series, target_series
 from feverline.sources.archive import locate, read_archive
 from feverline.sources.case_reports import case_records, read_case_reports
 from feverline.sources.comments import read_event_log, timed_comments, untimed_comments
@@ -82,7 +82,7 @@ class Inputs:
         )
 
     def weekly_counts(self) -> DataFrame:
-        """``article, epiweek, view_count`` as last stored in the weekly feed."""
+        """``article, epiweek, view_count`` as last stored in the feed, partitioned by article."""
         return current_counts(self.table("weekly_views"))
 
     def regional_ili(self) -> DataFrame:
@@ -95,10 +95,9 @@ class Inputs:
 
     def counts_with_ili(self) -> DataFrame:
         """``weekly_counts`` with national ``ili`` where known, partitioned by article."""
-        counts = self.weekly_counts().repartition("article")
-        return align_with_target(counts, self.national_ili())
+        return align_with_target(self.weekly_counts(), self.national_ili())
 
 
 def current_counts(weekly_views: DataFrame) -> DataFrame:
     """Each article's count for each week as last stored, even if that is null."""
-    return latest(weekly_views, ["article", "epiweek"], ["record_id"]).drop("record_id")
+    return latest_by_series(weekly_views, ["article"], ["record_id"]).drop("record_id")
