@@ -95,8 +95,8 @@ def noise_exclusion_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's five articles that correlate best with its own illness in quiet weeks."""
     inputs = Inputs(spark, data_dir)
-    # Partitioning before the join keeps the rows that it multiplies out of the shuffle.
-    counts = inputs.weekly_counts().where(is_quiet()).dropna().repartition("article")
+    # The counts come partitioned by article, so the rows that the join multiplies stay in place.
+    counts = inputs.weekly_counts().where(is_quiet()).dropna()
     pairs = counts.join(broadcast_if_small(inputs.regional_ili().dropna()), "epiweek")
     correlations = correlate_series(pairs, ["region_code", "article"], "view_count")
     best = top_correlated(well_defined(correlations, MIN_WEEKS), TOP_PER_GROUP, ["region_code"])

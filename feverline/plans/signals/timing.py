@@ -23,7 +23,6 @@ def lead_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = (
         inputs.weekly_counts()
         .select("article", "view_count", F.when(is_quiet(), week_number()).alias("week_no"))
-        .repartition("article")
         .withColumn("lead_weeks", leads)
         .withColumn("later", F.col("week_no") + F.col("lead_weeks"))
         .join(F.broadcast(target), "later", "left")

@@ -83,3 +83,14 @@ def test_the_combined_nowcast_is_made_in_small_tasks(spark, series_dir):
     rows, tasks = run_counting_tasks(spark, "combined_weekly_nowcast", series_dir)
     assert tasks * ROWS_PER_TASK >= len(ARTICLES) * len(WEEKS)
     assert_rows(rows, run_sql("combined_weekly_nowcast", series_dir))
+
+
+def test_weekly_refits_are_made_in_small_tasks(spark, series_dir):
+    rows, tasks = run_counting_tasks(spark, "rolling_recalibration", series_dir)
+    assert tasks * ROWS_PER_TASK >= len(ARTICLES) * len(WEEKS)
+    assert_rows(rows, run_sql("rolling_recalibration", series_dir))
+
+
+def test_leads_are_correlated_in_the_same_small_tasks(spark, series_dir):
+    leads = reports()["lead_lag_correlations"](spark, series_dir)
+    assert largest_task(leads) < leads.count() / 5
