@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feverline.functions.columns import literal_array
 from feverline.functions.selectors import EVERY, Selector
 from feverline.functions.weeks import date_sequence, week_number
-from feverline.operators.records import latest, select_series
+from feverline.operators.records import latest_by_series, select_series
 
 
 def complete_grid(
@@ -66,9 +66,11 @@ def build_panel(
 ) -> DataFrame:
     """For each named series, a cell in all ``weeks``, by default those that any has a record for.
 
-    A cell holds the value of its last record in ``order``, or null if it has none.
+    A cell holds the value of its last record in ``order``, or null if it has none. The panel is
+    partitioned by series, into tasks that are sized for its cells, gaps included.
     """
-    current = latest(records, [key, "epiweek"], order).select(key, "epiweek", value)
+    n_weeks = records.select("epiweek").distinct().count() if weeks is None else len(weeks)
+    current = latest_by_series(records, [key], order, n_weeks).select(key, "epiweek", value)
     cells = select_series(current, names, key)
     if weeks is None:
         return complete_grid(cells, [key], "epiweek")

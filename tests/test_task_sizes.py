@@ -94,3 +94,9 @@ def test_weekly_refits_are_made_in_small_tasks(spark, series_dir):
 def test_leads_are_correlated_in_the_same_small_tasks(spark, series_dir):
     leads = reports()["lead_lag_correlations"](spark, series_dir)
     assert largest_task(leads) < leads.count() / 5
+
+
+def test_horizons_are_lagged_in_small_tasks(spark, series_dir):
+    rows, tasks = run_counting_tasks(spark, "forecast_horizon_scores", series_dir)
+    assert tasks * ROWS_PER_TASK >= len(ARTICLES) * len(WEEKS)
+    assert sorted(rows["horizon"].to_pylist()) == [0, 1, 2, 3, 4]
