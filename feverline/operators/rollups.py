@@ -13,6 +13,7 @@ from feverline.functions.columns import computed_once, literal_array
 from feverline.functions.selectors import EVERY, Span
 from feverline.functions.weeks import epi_year, epiweeks_in, to_epiweek, week_ending
 from feverline.operators.panels import complete_grid, dates_between
+from feverline.operators.partitioning import partition_series
 
 
 def total(column: str | Column) -> Column:
@@ -71,13 +72,17 @@ def epiweek_sums(hourly: DataFrame, by: Sequence[str], weeks: Span | None = None
     """``view_count`` per series and epiweek.
 
     Given ``weeks``, every series found anywhere gets exactly those weeks, with 0 where it has no
-    count. Otherwise a series has only the weeks in which it has a row.
+    count, and the series are counted now to size the tasks that fill them. Otherwise a series has
+    only the weeks in which it has a row.
     """
     sums = hourly.groupBy(*by, to_epiweek("hour_ts").alias("epiweek")).agg(
         total("view_count").alias("view_count")
     )
     if weeks is None:
         return sums
+    if by:
+        n_cells = hourly.select(*by).distinct().count() * len(epiweeks_in(weeks))
+        sums = partition_series(sums, by, n_cells)
     return _on_weeks(sums, by, weeks, "view_count")
 
 

@@ -100,3 +100,9 @@ def test_horizons_are_lagged_in_small_tasks(spark, series_dir):
     rows, tasks = run_counting_tasks(spark, "forecast_horizon_scores", series_dir)
     assert tasks * ROWS_PER_TASK >= len(ARTICLES) * len(WEEKS)
     assert sorted(rows["horizon"].to_pylist()) == [0, 1, 2, 3, 4]
+
+
+def test_every_study_panel_is_scaled_in_small_tasks(spark, series_dir):
+    panels = reports()["study_panels"](spark, series_dir)
+    assert largest_task(panels) < panels.count() / 10
+    assert_rows(panels, run_sql("study_panels", series_dir))
