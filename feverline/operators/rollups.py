@@ -1,7 +1,7 @@
 """Rolling log lines, hourly counts, events and reports up to days, weeks and years.
 
 Hourly frames have ``hour_ts`` and ``view_count``; event frames have a ``day``. Each rollup combines
-within tasks first and fills empty periods only afterwards.
+a series with many rows within tasks first, and fills empty periods only afterwards.
 """
 
 from collections.abc import Sequence
@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feverline.functions.columns import computed_once, literal_array
+from feverline.functions.columns import literal_array
 from feverline.functions.selectors import EVERY, Span
 from feverline.functions.weeks import epi_year, epiweeks_in, to_epiweek, week_ending
 from feverline.operators.panels import complete_grid, dates_between
-from feverline.operators.partitioning import partition_series
+from feverline.operators.partitioning import gather_series, partition_series
 
 
 def total(column: str | Column) -> Column:
@@ -42,15 +42,24 @@ def daily_sums(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``n_hours`` counts the hours with a value, which tells a true 0 from a gap.
     """
-    timed = computed_once(hourly, view_date=F.col("hour_ts").cast("date"), hour=F.hour("hour_ts"))
+    time = F.col("hour_ts")
+    timed = hourly.withColumns({"view_date": time.cast("date"), "hour": F.hour(time)})
     whole_hour = F.timestamp_add("HOUR", "hour", F.col("view_date").cast("timestamp_ntz"))
-    timed = computed_once(timed, on_the_hour=F.col("hour_ts") == whole_hour)
-    # Whole hours fold into a bit mask before the shuffle; only other times need a distinct count.
-    mask = F.expr("bit_or(IF(on_the_hour AND view_count IS NOT NULL, shiftleft(1, hour), 0))")
-    others = F.expr("count(DISTINCT IF(NOT on_the_hour AND view_count IS NOT NULL, hour_ts, NULL))")
-    sums = timed.groupBy(*by, "view_date").agg(
-        F.sum("view_count").alias("view_count"), (F.bit_count(mask) + others).alias("n_hours")
+    # Whole hours fold into a bit mask; only other times need a distinct count.
+    marked = timed.withColumn("on_the_hour", time == whole_hour).select(
+        *by,
+        "view_date",
+        "view_count",
+        F.expr("IF(on_the_hour AND view_count IS NOT NULL, shiftleft(1, hour), 0) AS hours"),
+        F.expr("IF(NOT on_the_hour AND view_count IS NOT NULL, hour_ts, NULL) AS other_time"),
     )
+    views, mask = F.sum("view_count").alias("view_count"), F.bit_or("hours")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "view_date", "other_time").agg(views, mask.alias("hours"))
+
+    n_hours = (F.bit_count(mask) + F.count_distinct("other_time")).alias("n_hours")
+    sums = gather_series(marked, by, combine).groupBy(*by, "view_date").agg(views, n_hours)
     return complete_grid(sums, by, "view_date", dates_between(), {"view_count": 0, "n_hours": 0})
 
 

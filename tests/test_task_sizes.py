@@ -116,3 +116,12 @@ def test_gaps_count_towards_the_size_of_a_forecast_task(spark, series_dir, tmp_p
     rows, tasks = run_counting_tasks(spark, "article_forecast_ranking", str(tmp_path))
     assert tasks * ROWS_PER_TASK >= len(ARTICLES) * len(WEEKS)
     assert sorted(rows["article"].to_pylist()) == sorted(ARTICLES)
+
+
+@pytest.mark.parametrize("listed", [0, 10])
+def test_hours_are_summed_to_days_in_small_tasks(spark, series_dir, monkeypatch, listed):
+    monkeypatch.setattr(partitioning, "LONG_SERIES_ROWS", len(HOURS))
+    monkeypatch.setattr(partitioning, "MAX_LISTED_SERIES", listed)
+    sums = reports()["hourly_daily_sums"](spark, series_dir)
+    assert largest_task(sums) < sums.count() / 5
+    assert_rows(sums, run_sql("hourly_daily_sums", series_dir))
