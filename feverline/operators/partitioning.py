@@ -22,7 +22,8 @@ _ROWS_WORTH_A_CORE = 10_000
 def partition_series(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     """Partition by series, for steps that will work on ``n_rows`` rows in all."""
     cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_CORE)
-    return rows.repartition(max(ceil(n_rows / ROWS_PER_TASK), cores, 1), *by)
+    # With a single partition Spark drops the keys, and plans all later steps for one task.
+    return rows.repartition(max(ceil(n_rows / ROWS_PER_TASK), cores, 2), *by)
 
 
 def gather_series(
