@@ -7,13 +7,13 @@ a neighbour. Consecutive windows with one anchor travel together as a *segment*,
 anchor occurs only once need not travel at all. Anchors only route; bytes decide.
 
 An anchor with too many segments for one task is *crowded*. Its equal segments are merged and
-counted, and the rest are cut again by longer anchors, at last by the whole window.
+counted, and the rest are sorted a few at a time, which settles the repeats among those. One window
+of each kind goes on, to be cut again by longer anchors, at last by the whole window.
 
 Repeats of a number of words are found in the same way, once each word is a code of fixed width.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -44,14 +44,17 @@ _SEGMENTS_PER_SORT = 512
 _SEGMENTS_PER_BATCH = 8192
 _HASHED_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_WORD = re.compile(rb"\S+")
+_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _WORD_CODE = np.dtype("<u4")
 _SEGMENTS = "array<struct<start: int, length: int, anchor: long, recurs: boolean>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = 400, crowd_bytes: int = CROWD_BYTES
+    docs: DataFrame,
+    min_bytes: int = 400,
+    crowd_bytes: int = CROWD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -59,16 +62,21 @@ def find_repeats(
     anywhere else, in the same text or another; no copy stays. Spans are maximal, ordered and
     half-open. A null text is empty, and repeated rows are copies of each other. Ids may be null or
     repeat, other columns are ignored, and an empty corpus gives no rows.
+
+    Given ``min_words``, ``word_spans`` follows: the bytes in repeated runs of that many words, as
+    ``remove_repeats`` finds them. They are only reported, and change no other column.
     """
     rows = docs.select(document_key().alias("key"), utf8("text").alias("data"))
-    repeats = _repeats(rows, min_bytes, None, crowd_bytes)
-    rows = _with_cuts(rows, F.col("data"), repeats, whole_characters=False)
-    return rows.select(
+    repeats = _repeats(rows, min_bytes, min_words, crowd_bytes)
+    rows = _with_cuts(rows, F.col("data"), repeats, as_text=False)
+    found = rows.select(
         "key.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("cut.spans", F.array()).alias("spans"),
         F.coalesce("cut.kept", "data").alias("kept"),
+        F.coalesce("cut.word_spans", F.array()).alias("word_spans"),
     )
+    return found.drop("word_spans") if min_words is None else found
 
 
 def remove_repeats(
@@ -89,7 +97,7 @@ def remove_repeats(
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     data = utf8("row.text")
     repeats = _repeats(rows.select("key", data.alias("data")), min_bytes, min_words, crowd_bytes)
-    rows = _with_cuts(rows, data, repeats, whole_characters=True)
+    rows = _with_cuts(rows, data, repeats, as_text=True)
     kept = F.col("cut.kept").cast("string")
     rows = rows.where(kept.isNull() | kept.rlike(r"\S"))
     changed = F.col("row").withField("text", F.coalesce(kept, "row.text"))
@@ -117,20 +125,22 @@ def _repeats(
     return both.withColumns({name: F.coalesce(name, none) for name in ("spans", "coded_spans")})
 
 
-def _with_cuts(
-    rows: DataFrame, data: Column, repeats: DataFrame, whole_characters: bool
-) -> DataFrame:
-    """Add ``cut``, the merged spans and the kept bytes; null for a text without repeats."""
+def _with_cuts(rows: DataFrame, data: Column, repeats: DataFrame, as_text: bool) -> DataFrame:
+    """Add ``cut``, the merged spans and the kept bytes; null for a text without repeats.
+
+    ``as_text`` also cuts the repeated words and every character that a span splits.
+    """
 
-    @F.arrow_udf(f"struct<spans: {_SPANS}, kept: binary>")
+    @F.arrow_udf(f"struct<spans: {_SPANS}, word_spans: {_SPANS}, kept: binary>")
     def cut(texts: pa.Array, spans: pa.Array, coded_spans: pa.Array) -> pa.Array:
         results = [
-            _cut_text(text.as_py(), own.as_py(), coded.as_py(), whole_characters)
+            _cut_text(text.as_py(), own.as_py(), coded.as_py(), as_text)
             if own.is_valid
             else None
             for text, own, coded in zip(texts, spans, coded_spans)
         ]
-        return pa.array(results, pa.struct([("spans", spans.type), ("kept", pa.binary())]))
+        fields = {"spans": spans.type, "word_spans": spans.type, "kept": pa.binary()}
+        return pa.array(results, pa.struct(fields))
 
     affected = F.when(F.col("spans").isNotNull(), data)
     rows = rows.join(repeats, "key", "left")
@@ -144,25 +154,57 @@ def _repeated_spans(
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     anchor_bytes = anchor_lengths[0] if anchor_lengths else min_bytes
     texts = texts.where(F.length("data") >= min_bytes)
-    wanted = texts.join(_shared_segments(texts, min_bytes, anchor_bytes), "key")
-    schema = f"{key}, copies long, offset int, anchor long, load long, data binary"
-    segments = settle(map_batches(wanted, _copy_segments, schema))
+    shared = settle(_shared_segments(texts, min_bytes, anchor_bytes))
+
+    def listed(crowded: bool) -> DataFrame:
+        def is_wanted(segment: Column) -> Column:
+            return ((segment["load"] > crowd_bytes) & F.lit(bool(anchor_lengths))) == crowded
+
+        wanted = shared.withColumn("segments", F.filter("segments", is_wanted))
+        return wanted.where(F.size("segments") > 0)
+
+    def copied(crowded: bool) -> DataFrame:
+        schema = f"{key}, copies long, offset int, anchor long, data binary"
+        return map_batches(texts.join(listed(crowded), "key"), _copy_segments, schema)
 
-    is_crowded = (F.col("load") > crowd_bytes) & F.lit(bool(anchor_lengths))
-    dealt = segments.where(~is_crowded).repartition("anchor").sortWithinPartitions("anchor")
+    dealt = copied(crowded=False).repartition("anchor").sortWithinPartitions("anchor")
     found = map_batches(dealt, _sort_segments, f"{key}, offset int, spans {_SPANS}", min_bytes)
 
-    crowded = segments.where(is_crowded).withColumn("digest", F.unhex(F.sha2("data", 256)))
-    if not crowded.isEmpty():
-        merged = crowded.groupBy(F.col("digest").alias("key"), "data")
-        merged = settle(merged.agg(F.sum("copies").alias("copies")))
-        inner = _repeated_spans(merged, min_bytes, anchor_lengths[1:], crowd_bytes)
-        inner = inner.select(F.col("key").alias("digest"), _united("spans").alias("spans"))
+    if not listed(crowded=True).isEmpty():
+        crowded = settle(copied(crowded=True)).withColumn("digest", F.unhex(F.sha2("data", 256)))
+        merged = crowded.groupBy("digest", "data").agg(F.sum("copies").alias("copies"))
+        inner = _crowded_spans(merged, min_bytes, anchor_lengths[1:], crowd_bytes)
         crowded = salted_join(crowded, settle(inner), ["digest"], spread_by=["key", "offset"])
         found = found.union(crowded.select(*found.columns))
+    return _gathered(found, "key")
+
+
+def _crowded_spans(
+    merged: DataFrame, min_bytes: int, anchor_lengths: Sequence[int], crowd_bytes: int
+) -> DataFrame:
+    """Per ``digest`` of distinct segments ``(digest, data, copies)``, its repeated ``spans``.
+
+    No anchor parts the windows of a phrase that is said over and over. Without folding them first,
+    each would end up as a row of its own, with all its bytes.
+    """
+    schema = f"digest binary, data binary, copies long, spans {_SPANS}, firsts {_SPANS}"
+    folded = settle(map_batches(merged, _fold_segments, schema, min_bytes))
+    start, end = F.col("start"), F.col("end")
+    pieces = folded.select("digest", "data", "copies", F.inline("firsts")).select(
+        F.struct("digest", start.alias("offset")).alias("key"),
+        F.substring("data", start + 1, end - start).alias("data"),
+        "copies",
+    )
+    near = folded.select("digest", F.lit(0).alias("offset"), "spans")
+    far = _repeated_spans(pieces, min_bytes, anchor_lengths, crowd_bytes).select("key.*", "spans")
+    return _gathered(near.union(far), "digest").withColumn("spans", _united("spans"))
+
+
+def _gathered(found: DataFrame, owner: str) -> DataFrame:
+    """Per ``owner``, the ordered ``spans`` of all its parts, each moved by its ``offset``."""
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    spans = found.select("key", "offset", F.inline("spans"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    spans = found.select(owner, "offset", F.inline("spans"))
+    return spans.groupBy(owner).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _shared_segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -268,7 +310,6 @@ def _copy_segments(batches: Batches) -> Iterator[dict]:
                 "copies": batch["copies"].take(owners),
                 "offset": segments.field("start"),
                 "anchor": segments.field("anchor"),
-                "load": segments.field("load"),
                 "data": [texts.data[start:end].tobytes() for start, end in zip(starts, ends)],
             }
 
@@ -277,28 +318,52 @@ def _sort_segments(batches: Batches, min_bytes: int) -> Iterator[dict]:
     for rows in whole_groups(batches, "anchor", _SEGMENTS_PER_SORT):
         coded = rows["data"].dictionary_encode()
         copies = np.bincount(coded.indices.to_numpy(), rows["copies"].to_numpy())
-        spans = _spans_by_suffix_array(coded.dictionary, copies, min_bytes)
+        spans = _SortedWindows(coded.dictionary, min_bytes).repeated(copies)
         yield {"key": rows["key"], "offset": rows["offset"], "spans": spans.take(coded.indices)}
 
 
-def _spans_by_suffix_array(segments: pa.Array, copies: np.ndarray, min_bytes: int) -> pa.Array:
-    """For each of distinct segments, the spans covered by windows that occur more than once."""
-    line, bounds = joined(segments, b"\xff")
-    data = np.frombuffer(line, np.uint8)
-    owners = np.repeat(np.arange(len(segments)), np.diff(bounds))[: len(data)]
-    is_window = np.arange(len(data)) + min_bytes < bounds[owners + 1]
+def _fold_segments(batches: Batches, min_bytes: int) -> Iterator[dict]:
+    """Add the ``spans`` that repeat among a few segments, and the ``firsts`` that stand for all."""
+    for batch in batches:
+        for first in range(0, len(batch), _SEGMENTS_PER_SORT):
+            rows = batch.slice(first, _SEGMENTS_PER_SORT)
+            windows = _SortedWindows(rows["data"], min_bytes)
+            yield {name: rows[name] for name in ("digest", "data", "copies")} | {
+                "spans": windows.repeated(rows["copies"].to_numpy()),
+                "firsts": windows.firsts(),
+            }
 
-    order = sort_suffixes(data, min_bytes)
-    classes = np.cumsum(common_prefixes(data, order, min_bytes) < min_bytes)
-    occurrences = np.bincount(classes, (copies[owners] * is_window)[order])
-    repeats = np.zeros(len(data), bool)
-    repeats[order] = occurrences[classes] > 1
 
-    edges = np.flatnonzero(np.diff(repeats & is_window, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2] + min_bytes - 1
-    base = bounds[owners[starts]]
-    spans = structs(start=(starts - base).astype(np.int32), end=(ends - base).astype(np.int32))
-    return lists(spans, np.bincount(owners[starts], minlength=len(segments)))
+class _SortedWindows:
+    """The windows of some distinct segments, put into classes of equal ones by a suffix array."""
+
+    def __init__(self, segments: pa.Array, min_bytes: int):
+        line, self.bounds = joined(segments, b"\xff")
+        data = np.frombuffer(line, np.uint8)
+        self.min_bytes = min_bytes
+        self.owners = np.repeat(np.arange(len(segments)), np.diff(self.bounds))[: len(data)]
+        self.is_window = np.arange(len(data)) + min_bytes < self.bounds[self.owners + 1]
+        order = sort_suffixes(data, min_bytes)
+        self.classes = np.empty_like(order)
+        self.classes[order] = np.cumsum(common_prefixes(data, order, min_bytes) < min_bytes)
+
+    def repeated(self, copies: np.ndarray) -> pa.Array:
+        """For each segment, the spans covered by windows that occur more than once."""
+        occurrences = np.bincount(self.classes, copies[self.owners] * self.is_window)
+        return self._spans((occurrences[self.classes] > 1) & self.is_window)
+
+    def firsts(self) -> pa.Array:
+        """For each segment, the spans whose windows have not occurred before."""
+        windows, is_first = np.flatnonzero(self.is_window), np.zeros_like(self.is_window)
+        is_first[windows[np.unique(self.classes[windows], return_index=True)[1]]] = True
+        return self._spans(is_first)
+
+    def _spans(self, marked: np.ndarray) -> pa.Array:
+        edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + self.min_bytes - 1
+        base = self.bounds[self.owners[starts]]
+        spans = structs(start=(starts - base).astype(np.int32), end=(ends - base).astype(np.int32))
+        return lists(spans, np.bincount(self.owners[starts], minlength=len(self.bounds) - 1))
 
 
 def _word_codes(texts: Texts) -> pa.Array:
@@ -315,25 +380,29 @@ def _spans_of_words(data: bytes, coded_spans: list[dict]) -> Iterator[dict]:
     """Where in the text those words lie whose whole codes each span covers."""
     if not coded_spans:
         return
-    words = np.fromiter(map(re.Match.span, _WORD.finditer(data)), (np.int32, 2))
+    in_word = _IN_WORD.take(np.frombuffer(b" " + data + b" ", np.uint8))
+    words = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
     for span in coded_spans:
         first, after = -(-span["start"] // _WORD_CODE.itemsize), span["end"] // _WORD_CODE.itemsize
         yield {"start": int(words[first, 0]), "end": int(words[after - 1, 1])}
 
 
-def _cut_text(
-    data: bytes, spans: list[dict], coded_spans: list[dict], whole_characters: bool
-) -> dict:
-    spans = sorted([*spans, *_spans_of_words(data, coded_spans)], key=lambda span: span["start"])
-    united = spans[:1]
-    for span in spans[1:]:
-        if span["start"] <= united[-1]["end"]:
+def _maximal(spans: Iterable[dict]) -> list[dict]:
+    united = []
+    for span in sorted(spans, key=lambda span: span["start"]):
+        if united and span["start"] <= united[-1]["end"]:
             united[-1]["end"] = max(united[-1]["end"], span["end"])
         else:
-            united.append(span)
+            united.append(dict(span))
+    return united
+
+
+def _cut_text(data: bytes, spans: list[dict], coded_spans: list[dict], as_text: bool) -> dict:
+    word_spans = _maximal(_spans_of_words(data, coded_spans))
+    united = _maximal(spans + word_spans if as_text else spans)
     starts = [0, *(span["end"] for span in united)]
     ends = [*(span["start"] for span in united), len(data)]
     pieces = [data[start:end] for start, end in zip(starts, ends)]
-    if whole_characters:
+    if as_text:
         pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
-    return {"spans": united, "kept": b"".join(pieces)}
+    return {"spans": united, "word_spans": word_spans, "kept": b"".join(pieces)}

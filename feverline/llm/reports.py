@@ -69,14 +69,23 @@ def token_file_index(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages that occur twice, and a digest of the rest."""
-    found = find_repeats(read_table(spark, data_dir, "documents"), settings.MIN_REPEAT_BYTES)
+    """How much of each document lies in passages that occur twice, and a digest of the rest.
+
+    Passages of 400 bytes are removed. ``n_word_repeat_bytes`` counts the bytes in repeated passages
+    of over 50 words, which are often shorter than that.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = find_repeats(docs, settings.MIN_REPEAT_BYTES, min_words=settings.MIN_REPEAT_WORDS)
+    in_words = F.aggregate(
+        "word_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
     return found.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_words.alias("n_word_repeat_bytes"),
     )
 
 

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feverline.llm import reports
+from feverline.llm import repeats, reports
 from feverline.llm.repeats import find_repeats, remove_repeats
+from feverline.llm.runtime import settle
 from feverline.llm.suffix_sort import common_prefixes, sort_suffixes
 from tests.llm.corpora import CLASHING, ODD_ROWS, bag, corpus, prose, stored_rows, words_of
 
@@ -48,6 +49,19 @@ def expected_texts(rows, size, n_words):
             yield row[0], kept
 
 
+def expected_word_spans(rows, n_words):
+    texts = [(text or "").encode() for _, text in rows]
+    words = [list(re.finditer(rb"[^\x20\x09-\x0D]+", data)) for data in texts]
+    runs = [[own[at : at + n_words] for at in range(len(own) - n_words + 1)] for own in words]
+    counts = Counter(tuple(word[0] for word in run) for own in runs for run in own)
+    for data, own in zip(texts, runs):
+        covered = bytearray(len(data))
+        for run in own:
+            if counts[tuple(word[0] for word in run)] > 1:
+                covered[run[0].start() : run[-1].end()] = b"\x01" * (run[-1].end() - run[0].start())
+        yield tuple(span.span() for span in re.finditer(b"\x01+", covered))
+
+
 def found_rows(found):
     rows = found.collect()
     return bag((no, size, tuple(map(tuple, spans)), bytes(kept)) for no, size, spans, kept in rows)
@@ -66,9 +80,10 @@ def test_suffixes_are_sorted_with_their_common_prefixes(text, depth):
 
 def test_the_report_matches_counting_all_windows(spark, small_dir):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
+    in_words = [sum(end - start for start, end in own) for own in expected_word_spans(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected_rows(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), by_words)
+        for (doc_id, size, spans, kept), by_words in zip(expected_rows(rows, 400), in_words)
     ]
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert bag(reports.repeated_passages(spark, small_dir)) == bag(expected)
@@ -94,6 +109,32 @@ def test_crowded_anchors_are_split_without_loss(spark):
     assert found_rows(found) == bag(expected_rows(rows, 50))
 
 
+def test_a_phrase_said_over_and_over_makes_no_row_per_window(spark, monkeypatch):
+    rows = [(no, prose(no, 3) + " to be" * (60 + no) + prose(-no, 3)) for no in range(1, 60)]
+    rows += [(99, "<" + (" to be" * 9)[:50] + ">")]
+    sizes = []
+
+    def counting(step):
+        sizes.append((settled := settle(step)).count())
+        return settled
+
+    monkeypatch.setattr(repeats, "settle", counting)
+    found = find_repeats(corpus(spark, rows), min_bytes=50, crowd_bytes=1000)
+    assert found_rows(found) == bag(expected_rows(rows, 50))
+    assert max(sizes) < 20 * len(rows)
+
+
+def test_repeated_words_are_reported_beside_the_removed_bytes(spark):
+    fifty = " ".join(map(str, range(50)))
+    rows = ODD_ROWS + [(-1, f"é {fifty} x a"), (-2, f"b {fifty}\n x c"), (-3, f"d {fifty} e")]
+    found = find_repeats(corpus(spark, rows), 400, min_words=51)
+    assert found_rows(found.drop("word_spans")) == bag(expected_rows(rows, 400))
+    expected = [(row[0], own) for row, own in zip(rows, expected_word_spans(rows, 51))]
+    assert [bool(own) for _, own in expected[-3:]] == [True, True, False]
+    reported = found.select("doc_id", "word_spans").collect()
+    assert bag((no, tuple(map(tuple, own))) for no, own in reported) == bag(expected)
+
+
 def test_removal_keeps_columns_and_drops_emptied_documents(odd_docs):
     kept = remove_repeats(odd_docs).collect()
     emptied = {prose(1, 300), prose(2, 120), "a" * 3000, "ab " * 700}
