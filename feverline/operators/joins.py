@@ -61,6 +61,11 @@ def salted_join(
     return sliced.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Estimate whether any key has over ``SLICE_ROWS`` of the rows."""
+    return len(_hot_keys(rows.select(F.xxhash64(*key).alias("_hot_key")))) > 0
+
+
 def _hot_keys(keys: DataFrame) -> pa.Table:
     """The ``_slices`` that each frequent ``_hot_key`` needs, estimated from a thin sample.
 

@@ -5,8 +5,9 @@ or none if it is a gap, but hundreds in the hash tables and sorts of the steps t
 tasks are sized by rows instead: more data makes more tasks, not larger ones.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -28,6 +29,27 @@ def partition_series(rows: DataFrame, by: Sequence[str], n_rows: int) -> DataFra
     return rows.repartition(max(ceil(n_rows / ROWS_PER_TASK), cores, 2), *by)
 
 
+def partition_blocks(
+    rows: DataFrame, block: Column, by: Sequence[str], sizes: Mapping[int, int]
+) -> DataFrame:
+    """Partition blocks of weeks, of about the given ``sizes``, into even tasks; add the ``task``.
+
+    The blocks are laid end to end and cut into tasks. Small ones share a task, and a large one is
+    spread by series over as many as it fills. The calendar bounds the list that is broadcast.
+    """
+    spark, n_rows = rows.sparkSession, sum(sizes.values())
+    cores = min(spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_CORE)
+    n_tasks = max(ceil(n_rows / ROWS_PER_TASK), cores, 1)
+    blocks, lengths = zip(*sorted(sizes.items()))
+    starts = list(accumulate(lengths[:-1], initial=0))
+    layout = spark.createDataFrame(pa.table({"_block": blocks, "_start": starts, "_size": lengths}))
+    place = F.col("_start") + F.pmod(F.xxhash64(*by), F.col("_size"))
+    task = F.coalesce((place * n_tasks / n_rows).cast("int"), F.lit(0)).alias("task")
+    senders = _in_shares(rows, F.xxhash64(*by), n_rows)
+    placed = senders.join(F.broadcast(layout), block == F.col("_block"), "left")
+    return placed.select(*rows.columns, task).repartitionById(n_tasks, "task")
+
+
 def gather_series(
     rows: DataFrame,
     by: Sequence[str],

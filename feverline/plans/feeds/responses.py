@@ -1,6 +1,7 @@
 """Saved feed responses: their records, their failures, and merging them into stored tables."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from feverline.concurrency import together
 from feverline.functions.selectors import any_of
 from feverline.operators.feeds import REVISION_ORDER
-from feverline.operators.records import latest
+from feverline.operators.joins import has_hot_key
+from feverline.operators.partitioning import partition_blocks
+from feverline.operators.records import latest, union_chunks
 from feverline.plans.inputs import Inputs, current_counts
 from feverline.sources.archive import read_archive
 from feverline.sources.responses import (
@@ -56,13 +59,13 @@ def merge_views(spark: SparkSession, responses: str, target: str, history: str)
         lambda: table.start_with(current_views),
         lambda: _complete_records(spark, responses, target, VIEW_FEED, [*VIEW_KEY, "view_count"]),
     )
-    incoming = latest(records, VIEW_KEY, FETCH_ORDER).select(*VIEW_KEY, "view_count")
+    incoming = records.drop("feed", "ili", "wili")
 
     def decide(old: Column, new: Column) -> tuple[Column, Column]:
         outcome = F.when(old.isNull(), "inserted").when(new != old, "updated")
         return F.coalesce(new, old), outcome
 
-    return _upsert(table, incoming, VIEW_KEY, decide, otherwise="unchanged")
+    return _upsert(table, incoming, VIEW_KEY, ["view_count"], FETCH_ORDER, decide, "unchanged")
 
 
 def merge_ili(spark: SparkSession, responses: str, target: str, history: str) -> DataFrame:
@@ -82,14 +85,14 @@ def merge_ili(spark: SparkSession, responses: str, target: str, history: str) ->
         lambda: table.start_with(current_ili),
         lambda: _complete_records(spark, responses, target, ILI_FEED, [*ILI_KEY, "issue"]),
     )
-    incoming = latest(records, ILI_KEY, ["issue", *FETCH_ORDER]).select(*ILI_KEY, *ILI_VALUES)
+    incoming, order = records.drop("feed"), ["issue", *FETCH_ORDER]
 
     def decide(old: Column, new: Column) -> tuple[Column, Column]:
         stale = new["issue"] < old["issue"]
         outcome = F.when(old.isNull(), "inserted").when(stale, "stale").when(~stale, "replaced")
         return F.when(stale, old).otherwise(F.coalesce(new, old)), outcome
 
-    return _upsert(table, incoming, ILI_KEY, decide, otherwise="untouched")
+    return _upsert(table, incoming, ILI_KEY, ILI_VALUES, order, decide, "untouched")
 
 
 def _complete_records(
@@ -112,26 +115,57 @@ def _upsert(
     table: WeeklyTable,
     incoming: DataFrame,
     key: list[str],
+    values: list[str],
+    order: Sequence[str],
     decide: Callable[[Column, Column], tuple[Column, Column]],
     otherwise: str,
 ) -> DataFrame:
-    """Merge by ``decide``, which maps a key's old and new values to those kept and an outcome."""
-    values = F.struct(*(name for name in incoming.columns if name not in key))
-    kept, outcome = decide(F.col("old"), F.col("new"))
+    """Merge by ``decide``, which maps a key's old and new ``values`` to those kept and an outcome.
+
+    The new ones are from the key's last incoming record in ``order``. Stored and incoming rows are
+    shuffled together, straight to the tasks that write their blocks.
+    """
+    block, series = table.partition_value(), table.cluster_by
+    is_new, own = F.col("is_new"), F.struct(*values)
+    old = F.max(F.when(~is_new, own)).alias("old")
+    kept, outcome = decide(F.col("old"), F.when(is_new, own))
 
     def combine(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        both = stored.select(*key, values.alias("old")).join(
-            fetched.select(*key, values.alias("new")), key, "full"
+        fetched, sizes = _thinned(fetched, table, key, order)
+        sizes.update(dict(stored.groupBy(block).count().collect()))
+        both = union_chunks(
+            fetched.withColumn("is_new", F.lit(True)),
+            stored.select(*key, *values, F.lit(False).alias("is_new")),
         )
-        return both.withColumn("kept", kept).select(*key, "kept.*", outcome.alias("outcome"))
+        placed = partition_blocks(both, block, series, sizes).withColumn("block", block)
+        pairs = latest(placed, ["block", *key, "task"], ["is_new", *order], old)
+        merged = pairs.withColumn("kept", kept).select(*key, "kept.*", outcome.alias("outcome"))
+        return merged.sortWithinPartitions(block, *series)
 
-    touched = table.merge(incoming, combine)
+    touched = table.unclustered().merge(incoming, combine)
     # Partitions that this merge did not touch still carry the outcomes of an earlier one.
     in_touched = table.partition_value().isin(touched)
     current = F.when(in_touched, F.col("outcome")) if touched else F.lit(None)
     return table.read().withColumn("outcome", F.coalesce(current, F.lit(otherwise)))
 
 
+def _thinned(
+    records: DataFrame, table: WeeklyTable, key: list[str], order: Sequence[str]
+) -> tuple[DataFrame, Counter]:
+    """The records to send to a merge, and about how many fall in each of the table's blocks.
+
+    Dropping superseded ones first takes a shuffle of its own. That pays only if they are the
+    majority, or if one series has enough of them to swamp a task.
+    """
+    n_keys = F.approx_count_distinct(F.xxhash64(*key))
+    blocks = records.groupBy(table.partition_value()).agg(F.count("*"), n_keys).collect()
+    rows = Counter({block: size for block, size, _ in blocks})
+    keys = Counter({block: size for block, _, size in blocks})
+    if rows.total() > 2 * keys.total() or has_hot_key(records, table.cluster_by):
+        return latest(records, key, order), keys
+    return records, rows
+
+
 def weekly_views_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly view feed after the saved responses are merged in, with each row's outcome."""
     inputs, target = Inputs(spark, data_dir), new_folder(spark, "views")

@@ -18,8 +18,10 @@ import logging
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,6 +197,12 @@ class WeeklyTable(StoredTable):
         is_week = epiweek.between(1000_01, 9999_53) & week.between(1, WEEKS_IN_LONGEST_YEAR)
         return F.when(is_week, epiweek - (week - 1) % self._weeks).otherwise(0)
 
+    def unclustered(self) -> Self:
+        """The same table, for rows that already lie sorted in the tasks that should write them."""
+        table = copy(self)
+        table.cluster_by = ()
+        return table
+
 
 class FileTable(StoredTable):
     """A table whose rows are loaded, and replaced, by whole files."""
