Shuffle the weeks of realtime_nowcast_backtest only once

Symptom: realtime_nowcast_backtest wrote and read 185 MB of shuffle for 0.02 GB of input.
Evidence: Spark forgets the partitioning by article after the Python step, so the rolling windows behind it shuffled 4.3 million weekly rows a second time, which made 121 MB.
Fix: The rolling refit now runs before the Python step, where the counts already lie, so only one row of sums per article moves afterwards. Its windows share one sort to keep that joint stage small; rolling_recalibration and combined_weekly_nowcast use the same windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 667 -> 583 s, shuffle 1.86 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 739 -> 160 MB; at 6 GB of input CPU 3177 -> 2916 s, shuffle 11.22 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 711 -> 688 s, shuffle 1.86 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 739 -> 160 MB.

@@ -57,18 +57,26 @@ def cross_validate(
 
 
 def rolling_predictions(
-    pairs: DataFrame, by: Sequence[str], count: str, weeks: int, min_pairs: int, y: str = "ili"
+    pairs: DataFrame,
+    by: Sequence[str],
+    count: str,
+    weeks: int,
+    min_pairs: int,
+    y: str = "ili",
+    keep_unfitted: bool = False,
 ) -> DataFrame:
     """Add ``predicted`` from a line refitted to the ``weeks`` calendar weeks before each count.
 
-    The week itself needs no ``y``, but is dropped with under ``min_pairs`` pairs in its window. A
-    window's sums are differences of running sums, so its length costs nothing. ``count`` must hold
-    integers: all large terms are summed as whole numbers, which keeps the differences exact after
-    a spike has left the window.
+    The week itself needs no ``y``. With under ``min_pairs`` pairs in its window it is dropped, or
+    gets null with ``keep_unfitted``. A window's sums are differences of running sums, so its length
+    costs nothing. ``count`` must hold integers: all large terms are summed as whole numbers, which
+    keeps the differences exact after a spike has left the window.
     """
     in_order = Window.partitionBy(*by).orderBy("week_no")
+    # Ordered like the running sums, so that one sort serves both.
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weekly = pairs.dropna(subset=[count]).withColumn("week_no", week_number())
-    weekly = weekly.withColumn("dx", F.col(count) - F.min(count).over(Window.partitionBy(*by)))
+    weekly = weekly.withColumn("dx", F.col(count) - F.min(count).over(whole))
 
     def windowed(value: Column) -> Column:
         paired = F.when(F.isnotnull(y), value)
@@ -92,7 +100,10 @@ def rolling_predictions(
     spread = (sxx * n - sx.cast("decimal(19, 0)") * sx).cast("double")
     slope = F.coalesce(F.try_divide(sxy * n - sy * sx, spread), F.lit(0.0))
     predicted = (sy + slope * (dx * n - sx)) / n
-    return sums.where(n >= max(min_pairs, 1)).select(*pairs.columns, predicted.alias("predicted"))
+    fitted = n >= max(min_pairs, 1)
+    if keep_unfitted:
+        return sums.select(*pairs.columns, F.when(fitted, predicted).alias("predicted"))
+    return sums.where(fitted).select(*pairs.columns, predicted.alias("predicted"))
 
 
 def rank_models(

@@ -40,6 +40,9 @@ def realtime_predictions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
 
     It is null with under a year of usable weeks in the past two. Every week sees other values of
     the same past weeks, so running sums don't apply; an article's lines are fitted as one matrix.
+
+    Spark forgets how rows are partitioned once they pass through Python. Windows over an article
+    should therefore come before this step, which carries their columns along.
     """
     context = counts.sparkSession.sparkContext
     published = context.broadcast(published_by_age(revisions, RECALIBRATION_WEEKS))
@@ -68,12 +71,14 @@ def realtime_predictions(counts: DataFrame, revisions: DataFrame) -> DataFrame:
         found = [nowcasts_of(weeks, own.astype(float)) for weeks, own in series]
         return pa.array(found, pa.list_(pa.float64()), from_pandas=True)
 
-    cell = F.struct("epiweek", week_number().alias("week_no"), "view_count")
+    values = [name for name in counts.columns if name not in ("article", "epiweek")]
+    cell = F.struct("epiweek", week_number().alias("week_no"), *values)
     in_order = F.sort_array(F.collect_list(cell)).alias("cell")
-    series = counts.dropna().groupBy("article").agg(in_order)
+    complete = counts.dropna(subset=["article", "epiweek", "view_count"])
+    series = complete.groupBy("article").agg(in_order)
     series = series.withColumn("realtime", nowcasts("cell.week_no", "cell.view_count"))
     weekly = series.select("article", F.inline(F.arrays_zip("cell", "realtime")))
-    return weekly.select("article", "cell.epiweek", "cell.view_count", "realtime")
+    return weekly.select("article", "cell.*", "realtime").drop("week_no")
 
 
 def realtime_nowcast_backtest(
@@ -86,9 +91,11 @@ def realtime_nowcast_backtest(
     """
     inputs = Inputs(spark, data_dir)
     revisions = inputs.table("ili_records").where(F.col("region_code") == NATION)
-    counts = realtime_predictions(inputs.weekly_counts(), revisions)
-    pairs = align_with_target(counts, inputs.national_ili())
-    both = rolling_predictions(pairs, ["article"], "view_count", RECALIBRATION_WEEKS, MIN_WEEKS)
+    pairs = align_with_target(inputs.weekly_counts().dropna(), inputs.national_ili())
+    refits = rolling_predictions(
+        pairs, ["article"], "view_count", RECALIBRATION_WEEKS, MIN_WEEKS, keep_unfitted=True
+    )
+    both = realtime_predictions(refits, revisions)
     both = both.dropna().withColumnsRenamed({"predicted": "revised", "ili": "actual"})
     if weekly:
         return both.select("article", "epiweek", "actual", "realtime", "revised")

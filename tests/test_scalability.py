@@ -51,6 +51,11 @@ def test_dense_rows_are_never_shuffled(spark, small_dir, build):
     assert "Exchange" not in plan[: plan.index("array_except")]
 
 
+def test_both_backtests_share_one_shuffle_and_sort_of_the_counts(spark, small_dir):
+    plan = final_plan(reports()["realtime_nowcast_backtest"](spark, small_dir, weekly=True))
+    assert plan.count("Exchange hashpartitioning(article#") == plan.count("Sort [article#") == 1
+
+
 def test_selectors_reach_the_scan(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
         plan = final_plan(reports()["feed_by_issue"](spark, small_dir))

@@ -153,6 +153,16 @@ def test_a_later_issue_changes_no_realtime_prediction(report):
     assert_rows(report("realtime_nowcast_backtest", **tables), [("a", 1, 201101, 4.0, 1.0, 4.0)])
 
 
+def test_the_realtime_backtest_passes_over_nulls_and_repeats(report):
+    own = [10, 20] * 26 + [30, None, 40]
+    cells = [(article, *cell) for article in ("a", None) for cell in zip(WEEKS, own)]
+    cells += [("a", None, -(10**18)), ("short", WEEKS[52], 30)]
+    tables = {"weekly_views": numbered(cells) * 2, "ili_records": illness(WEEKS, [1, 2] * 27)}
+    weekly = report("realtime_nowcast_backtest", weekly=True, **tables)
+    assert_rows(weekly, [("a", 201101, 1.0, 3.0, 3.0)])
+    assert_rows(report("realtime_nowcast_backtest", weekly_views=numbered(cells)), [])
+
+
 def test_the_combined_nowcast_reaches_a_week_without_illness(report):
     tables = {
         "weekly_views": views(WEEKS, exact=[10, 20] * 52 + [50], flat=[7] * 105),
